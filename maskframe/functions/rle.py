@@ -53,18 +53,22 @@ def mask_reason(rle: Column, n_pixels: int = N_PIXELS) -> Column:
     )
 
 
+_PAIR = r"([0-9]+) ([0-9]+)"
+
+
 def decoded_runs(rle: Column, n_pixels: int = N_PIXELS) -> Column:
     """Array of ``struct(run_no, start, len, end)`` of a valid RLE string, as written.
 
-    A run passing the raster end is clipped there; lengths too large for a long are
-    clipped the same way.
+    Pairs are read with one left-to-right regex scan per field, so decoding is linear in the
+    string length. A run passing the raster end is clipped there; lengths too large for a
+    long are clipped the same way.
     """
-    toks = tokens(rle)
-    n_runs = (F.size(toks) / 2).cast("int")
+    starts = F.regexp_extract_all(rle, F.lit(_PAIR), 1)
+    lengths = F.regexp_extract_all(rle, F.lit(_PAIR), 2)
 
-    def one_run(i: Column) -> Column:
-        start = F.get(toks, i * 2).cast("bigint")
-        length = F.coalesce(F.get(toks, i * 2 + 1).try_cast("bigint"), F.lit(n_pixels).cast("bigint"))
+    def one_run(pair: Column, i: Column) -> Column:
+        start = pair["s"].cast("bigint")
+        length = F.coalesce(pair["l"].try_cast("bigint"), F.lit(n_pixels).cast("bigint"))
         end = F.least(start + F.least(length, F.lit(n_pixels)) - 1, F.lit(n_pixels))
         return F.struct(
             (i + 1).alias("run_no"),
@@ -73,10 +77,8 @@ def decoded_runs(rle: Column, n_pixels: int = N_PIXELS) -> Column:
             end.cast("int").alias("end"),
         )
 
-    return F.when(
-        rle.isNotNull(),
-        F.transform(F.sequence(F.lit(0), n_runs - 1), one_run),
-    )
+    zipped = F.arrays_zip(starts.alias("s"), lengths.alias("l"))
+    return F.when(rle.isNotNull(), F.transform(zipped, one_run))
 
 
 def runs_to_string(runs: Column) -> Column:

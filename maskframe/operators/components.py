@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import HEIGHT
 from maskframe.operators.geometry import component_table, runs_to_segments
+from maskframe.session import ship_package
 
 COMPONENT_SCHEMA = (
     "image_id string, class_id int, component_id int, size bigint, "
@@ -43,6 +44,7 @@ def mask_components(masks: DataFrame, height: int = HEIGHT) -> DataFrame:
 
     component_id is the smallest flat position of the component; size its pixel count.
     """
+    ship_package(masks.sparkSession)
     rows = masks.select(
         "image_id",
         "class_id",

@@ -21,6 +21,7 @@ from maskframe.operators.geometry import (
     runs_text,
     segments_to_runs,
 )
+from maskframe.session import ship_package
 
 
 @lru_cache(maxsize=64)
@@ -114,6 +115,7 @@ def _predict(batches: Iterator[pd.DataFrame], out_h: int, out_w: int) -> Iterato
 
 def predict_masks(maps: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH) -> DataFrame:
     """Maps with their class ``threshold`` and ``min_size`` to kept masks and filter counts."""
+    ship_package(maps.sparkSession)
     cols = maps.select("image_id", "class_idx", "height", "width", "logits", "threshold", "min_size")
     return cols.mapInPandas(lambda it: _predict(it, out_h, out_w), PREDICTED_MASK_SCHEMA)
 
@@ -139,6 +141,7 @@ def resize_maps(maps: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH, rows_p
 
     Output rows are large (out_h * out_w doubles), so they leave the task in small batches.
     """
+    ship_package(maps.sparkSession)
     cols = maps.select("image_id", "class_idx", "height", "width", "logits")
     return cols.mapInPandas(lambda it: _resize(it, out_h, out_w, rows_per_batch), RESIZED_SCHEMA)
 

@@ -53,3 +53,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Arrow UDFs run in worker processes that may not share the driver's ``sys.path``; the
+    package is zipped once and distributed with ``addPyFile``, as on any cluster.
+    """
+    sc = spark.sparkContext
+    token = sc.applicationId
+    if token in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="maskframe-pkg-")
+    archive = os.path.join(out_dir, "maskframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(token)
