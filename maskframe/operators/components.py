@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import HEIGHT
 from maskframe.operators.geometry import component_table, runs_to_segments
-from maskframe.session import ship_package
+from maskframe.session import ship_package, spread_for_python
 
 COMPONENT_SCHEMA = (
     "image_id string, class_id int, component_id int, size bigint, "
@@ -51,5 +51,6 @@ def mask_components(masks: DataFrame, height: int = HEIGHT) -> DataFrame:
         F.transform("runs", lambda r: r["start"]).alias("starts"),
         F.transform("runs", lambda r: r["len"]).alias("lens"),
     )
+    rows = spread_for_python(rows, ["image_id", "class_id"])
     return rows.mapInPandas(lambda it: _components(it, height), COMPONENT_SCHEMA)
 

@@ -21,7 +21,7 @@ from maskframe.operators.geometry import (
     runs_text,
     segments_to_runs,
 )
-from maskframe.session import ship_package
+from maskframe.session import ship_package, spread_for_python
 
 
 @lru_cache(maxsize=64)
@@ -35,34 +35,40 @@ def _axis_weights(n_src: int, n_dst: int):
     return i0, i1, f
 
 
-def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
-    """Upsample a (height, width) map to (out_h, out_w) in double precision.
-
-    Any NaN among the four source cells with non-zero weight makes the output NaN.
-    """
-    src = np.asarray(values, dtype=np.float64).reshape(height, width)
+@lru_cache(maxsize=16)
+def _plan(height: int, width: int, out_h: int, out_w: int):
+    """Flat gather indices of the four neighbours and their weights, per map shape."""
     y0, y1, fy = _axis_weights(height, out_h)
     x0, x1, fx = _axis_weights(width, out_w)
     fy = fy[:, None]
     fx = fx[None, :]
-    w00 = (1 - fx) * (1 - fy)
-    w10 = fx * (1 - fy)
-    w01 = (1 - fx) * fy
-    w11 = fx * fy
+    corners = (
+        (y0[:, None] * width + x0[None, :], (1 - fx) * (1 - fy)),
+        (y0[:, None] * width + x1[None, :], fx * (1 - fy)),
+        (y1[:, None] * width + x0[None, :], (1 - fx) * fy),
+        (y1[:, None] * width + x1[None, :], fx * fy),
+    )
+    return tuple((idx.ravel(), wt.ravel()) for idx, wt in corners)
+
+
+def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
+    """Upsample a (height, width) map to (out_h, out_w) in double precision.
+
+    The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Any NaN among
+    the four source cells with non-zero weight makes the output NaN.
+    """
+    src = np.asarray(values, dtype=np.float64).reshape(-1)
     nan = np.isnan(src)
-    clean = np.where(nan, 0.0, src)
-    a, b = clean[y0][:, x0], clean[y0][:, x1]
-    c, d = clean[y1][:, x0], clean[y1][:, x1]
-    out = w00 * a + w10 * b + w01 * c + w11 * d
+    clean = np.where(nan, 0.0, src) if nan.any() else src
+    (i00, w00), (i10, w10), (i01, w01), (i11, w11) = _plan(height, width, out_h, out_w)
+    out = w00 * clean[i00]
+    out += w10 * clean[i10]
+    out += w01 * clean[i01]
+    out += w11 * clean[i11]
     if nan.any():
-        bad = (
-            (nan[y0][:, x0] & (w00 != 0))
-            | (nan[y0][:, x1] & (w10 != 0))
-            | (nan[y1][:, x0] & (w01 != 0))
-            | (nan[y1][:, x1] & (w11 != 0))
-        )
+        bad = (nan[i00] & (w00 != 0)) | (nan[i10] & (w10 != 0)) | (nan[i01] & (w01 != 0)) | (nan[i11] & (w11 != 0))
         out[bad] = np.nan
-    return out
+    return out.reshape(out_h, out_w)
 
 
 def probability_on(values: np.ndarray, threshold: float) -> np.ndarray:
@@ -117,6 +123,7 @@ def predict_masks(maps: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH) -> D
     """Maps with their class ``threshold`` and ``min_size`` to kept masks and filter counts."""
     ship_package(maps.sparkSession)
     cols = maps.select("image_id", "class_idx", "height", "width", "logits", "threshold", "min_size")
+    cols = spread_for_python(cols, ["image_id", "class_idx"])
     return cols.mapInPandas(lambda it: _predict(it, out_h, out_w), PREDICTED_MASK_SCHEMA)
 
 
@@ -142,7 +149,7 @@ def resize_maps(maps: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH, rows_p
     Output rows are large (out_h * out_w doubles), so they leave the task in small batches.
     """
     ship_package(maps.sparkSession)
-    cols = maps.select("image_id", "class_idx", "height", "width", "logits")
+    cols = spread_for_python(maps.select("image_id", "class_idx", "height", "width", "logits"), ["image_id", "class_idx"])
     return cols.mapInPandas(lambda it: _resize(it, out_h, out_w, rows_per_batch), RESIZED_SCHEMA)
 
 

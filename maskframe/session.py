@@ -15,6 +15,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -81,3 +82,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(token)
+
+
+def spread_for_python(df, keys):
+    """Hash-repartition rows by ``keys`` before a CPU-heavy Arrow stage.
+
+    Adaptive execution coalesces small shuffles into few tasks, which is right for cheap JVM
+    work but starves a stage that spends milliseconds of Python per row. An explicit
+    partition count (the larger of the shuffle partitions and the cluster's cores) is kept
+    as is; moving a row costs far less than processing it.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
