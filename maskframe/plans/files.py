@@ -220,3 +220,22 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
         dice(o, a, b).alias("dice"),
         (F.col("file_rle") == F.coalesce("label_rle", F.lit(""))).alias("same_runs"),
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+IMAGE_FILE_QUALITY_SQL = """
+WITH f AS (
+    SELECT CASE WHEN contains(origin, '/train_images/') THEN 'train'
+                WHEN contains(origin, '/test_images/') THEN 'test' ELSE 'other' END AS split,
+           mode = -1 AS unreadable,
+           n_channels IN (1, 3) AND octet_length(data) = height * width * n_channels AS sized,
+           n_channels
+    FROM image_files
+)
+SELECT split, count(*) AS n_files,
+       count(*) FILTER (WHERE unreadable) AS n_unreadable,
+       count(*) FILTER (WHERE NOT unreadable AND NOT coalesce(sized, false)) AS n_bad_size,
+       count(*) FILTER (WHERE NOT unreadable AND coalesce(sized, false) AND n_channels = 1) AS n_grey,
+       count(*) FILTER (WHERE NOT unreadable AND coalesce(sized, false) AND n_channels = 3) AS n_colour
+FROM f GROUP BY split"""

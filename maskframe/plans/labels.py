@@ -200,3 +200,118 @@ __all__ = [
     "defect_free_images",
     "pick_current",
 ]
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------
+
+LABEL_INGEST_CTE = """
+label_parts AS (
+    SELECT image_class_id, batch, labelled_at,
+           string_split(image_class_id, '_') AS pcs,
+           nullif(encoded_pixels, '') AS ep
+    FROM defect_annotations
+),
+label_keyed AS (
+    SELECT *, coalesce(len(pcs) = 2 AND pcs[1] <> '' AND pcs[2] IN ('1', '2', '3', '4'), false) AS key_ok,
+           string_split(ep, ' ') AS toks
+    FROM label_parts
+),
+ing AS (
+    SELECT image_class_id,
+           CASE WHEN key_ok THEN pcs[1] END AS image_id,
+           CASE WHEN key_ok THEN CAST(pcs[2] AS INTEGER) END AS class_id,
+           ep AS encoded_pixels, batch, labelled_at,
+           CASE WHEN NOT key_ok THEN 'bad_key'
+                WHEN ep IS NULL THEN 'ok'
+                WHEN len(toks) % 2 = 1 THEN 'odd_tokens'
+                WHEN NOT regexp_full_match(ep, '[0-9]+( [0-9]+)*') THEN 'bad_token'
+                WHEN len(list_filter(toks, lambda t, i: i % 2 = 1 AND coalesce(try_cast(t AS HUGEINT) NOT BETWEEN 1 AND 409600, true))) > 0
+                     THEN 'start_out_of_range'
+                WHEN len(list_filter(toks, lambda t, i: i % 2 = 0 AND try_cast(t AS HUGEINT) = 0)) > 0 THEN 'zero_length'
+                ELSE 'ok' END AS status
+    FROM label_keyed
+)"""
+
+CURRENT_LABELS_CTE = LABEL_INGEST_CTE + """,
+ok_versions AS (
+    SELECT DISTINCT image_id, class_id, encoded_pixels, batch, labelled_at FROM ing WHERE status = 'ok'
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY image_id, class_id
+                                 ORDER BY labelled_at DESC, batch DESC, encoded_pixels DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY image_id, class_id) AS n_versions
+    FROM ok_versions
+),
+cur AS (
+    SELECT image_id, class_id, encoded_pixels, batch, labelled_at,
+           encoded_pixels IS NOT NULL AS has_defect, n_versions
+    FROM ranked WHERE rn = 1
+)"""
+
+LABEL_INGEST_SQL = "WITH " + LABEL_INGEST_CTE + "\nSELECT * FROM ing"
+
+CURRENT_LABELS_SQL = "WITH " + CURRENT_LABELS_CTE + "\nSELECT * FROM cur"
+
+LABELS_AS_OF_SQL = "WITH " + CURRENT_LABELS_CTE.replace(
+    "FROM ing WHERE status = 'ok'", "FROM ing WHERE status = 'ok' AND labelled_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+) + "\nSELECT * FROM cur"
+
+SPLIT_KEY_SQL = "WITH " + LABEL_INGEST_CTE + """
+SELECT DISTINCT image_class_id, image_id, class_id, status <> 'bad_key' AS valid FROM ing"""
+
+RLE_REJECTS_SQL = "WITH " + LABEL_INGEST_CTE + """
+SELECT image_id, class_id, encoded_pixels, batch, labelled_at, status AS reason,
+       CAST(len(string_split(encoded_pixels, ' ')) AS INTEGER) AS n_tokens
+FROM ing WHERE status IN ('odd_tokens', 'bad_token', 'start_out_of_range', 'zero_length')"""
+
+HAS_MASK_SQL = "WITH " + CURRENT_LABELS_CTE + """
+SELECT image_id, class_id, coalesce(encoded_pixels, '') <> '' AS has_mask FROM cur"""
+
+DEFECT_FREE_IMAGES_SQL = "WITH " + CURRENT_LABELS_CTE + """
+SELECT image_id, CAST(count(*) AS INTEGER) AS n_classes, count(*) = 4 AS complete
+FROM cur GROUP BY image_id HAVING NOT bool_or(has_defect)"""
+
+LABEL_GRID_SQL = "WITH " + CURRENT_LABELS_CTE + """,
+images AS (SELECT DISTINCT image_id FROM ing WHERE status <> 'bad_key'),
+grid AS (SELECT image_id, c AS class_id FROM images, (VALUES (1), (2), (3), (4)) v(c))
+SELECT g.image_id, g.class_id, cur.encoded_pixels, cur.image_id IS NOT NULL AS labelled
+FROM grid g LEFT JOIN cur ON g.image_id = cur.image_id AND g.class_id = cur.class_id"""
+
+KEY_VIOLATIONS_SQL = "WITH " + LABEL_INGEST_CTE + """,
+shape AS (
+    SELECT image_class_id, count(*) AS n_rows,
+           CASE WHEN len(any_value(pcs)) = 1 THEN 'no_underscore'
+                WHEN len(any_value(pcs)) > 2 THEN 'extra_underscore'
+                WHEN any_value(pcs)[1] = '' THEN 'empty_image'
+                WHEN any_value(pcs)[2] NOT IN ('1', '2', '3', '4') THEN 'bad_class' END AS shape_reason
+    FROM label_keyed GROUP BY image_class_id
+),
+top AS (
+    SELECT image_class_id, labelled_at, batch, count(DISTINCT coalesce(encoded_pixels, chr(0))) AS n_values,
+           row_number() OVER (PARTITION BY image_class_id ORDER BY labelled_at DESC, batch DESC) AS rn
+    FROM ing WHERE status = 'ok' GROUP BY image_class_id, labelled_at, batch
+)
+SELECT s.image_class_id,
+       coalesce(s.shape_reason, CASE WHEN t.n_values > 1 THEN 'conflicting_versions' END) AS reason,
+       s.n_rows
+FROM shape s LEFT JOIN top t ON s.image_class_id = t.image_class_id AND t.rn = 1
+WHERE coalesce(s.shape_reason, CASE WHEN t.n_values > 1 THEN 'conflicting_versions' END) IS NOT NULL"""
+
+LABEL_QUALITY_BY_BATCH_SQL = "WITH " + CURRENT_LABELS_CTE + """,
+raw AS (
+    SELECT a.batch, count(*) AS n_rows,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT image_class_id, encoded_pixels, batch, labelled_at
+                                             FROM defect_annotations d WHERE d.batch = a.batch)) AS n_repeats,
+           min(labelled_at) AS first_at, max(labelled_at) AS last_at
+    FROM defect_annotations a GROUP BY a.batch
+),
+st AS (
+    SELECT batch, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+           count(*) FILTER (WHERE status = 'bad_key') AS n_bad_key,
+           count(*) FILTER (WHERE status NOT IN ('ok', 'bad_key')) AS n_bad_mask
+    FROM ing GROUP BY batch
+),
+supplied AS (SELECT batch, count(*) AS n_current FROM cur GROUP BY batch)
+SELECT r.batch, r.n_rows, st.n_ok, st.n_bad_key, st.n_bad_mask, r.n_repeats,
+       coalesce(s.n_current, 0) AS n_current, r.first_at, r.last_at
+FROM raw r JOIN st ON r.batch = st.batch LEFT JOIN supplied s ON r.batch = s.batch"""

@@ -19,7 +19,7 @@ from maskframe.operators.runs import (
     merge_intervals,
     segments_to_runs,
 )
-from maskframe.plans.labels import current, raw_labels, versions_with_first_and_current
+from maskframe.plans.labels import CURRENT_LABELS_CTE, current, raw_labels, versions_with_first_and_current
 
 
 def defect_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -259,3 +259,121 @@ def relabel_dice(spark: SparkSession, root: str) -> DataFrame:
     a = F.coalesce("area_first", F.lit(0))
     b = F.coalesce("area_current", F.lit(0))
     return joined.select(*MASK_KEY, overlap.alias("overlap"), dice(overlap, a, b).alias("dice"))
+
+
+# ---- reference SQL (DuckDB): computed from distinct pixels, not from merged runs -------
+
+
+CANONICAL_MASKS_CTE = CURRENT_LABELS_CTE + """,
+pairs AS (
+    SELECT image_id, class_id,
+           regexp_extract_all(encoded_pixels, '([0-9]+) ([0-9]+)', 1) AS ss,
+           regexp_extract_all(encoded_pixels, '([0-9]+) ([0-9]+)', 2) AS ls
+    FROM cur WHERE has_defect
+),
+pair_idx AS (SELECT image_id, class_id, ss, ls, unnest(generate_series(1, len(ss))) AS i FROM pairs),
+raw_runs AS (
+    SELECT image_id, class_id, CAST(i AS INTEGER) AS run_no, CAST(ss[i] AS BIGINT) AS s,
+           least(CAST(ss[i] AS BIGINT) + least(coalesce(try_cast(ls[i] AS BIGINT), 409600), 409600) - 1, 409600) AS e
+    FROM pair_idx
+),
+pix AS (SELECT DISTINCT image_id, class_id, unnest(generate_series(s, e)) AS p FROM raw_runs),
+islands AS (
+    SELECT image_id, class_id, min(p) AS start, count(*) AS len
+    FROM (SELECT *, p - row_number() OVER (PARTITION BY image_id, class_id ORDER BY p) AS g FROM pix)
+    GROUP BY image_id, class_id, g
+),
+canon AS (
+    SELECT image_id, class_id,
+           string_agg(CAST(start AS VARCHAR) || ' ' || CAST(len AS VARCHAR), ' ' ORDER BY start) AS encoded_pixels,
+           CAST(count(*) AS INTEGER) AS n_runs, CAST(sum(len) AS BIGINT) AS area
+    FROM islands GROUP BY image_id, class_id
+)"""
+
+RLE_TO_RUNS_SQL = "WITH " + CANONICAL_MASKS_CTE + """
+SELECT image_id, class_id, run_no, CAST(s AS INTEGER) AS start, CAST(e - s + 1 AS INTEGER) AS len,
+       CAST(e AS INTEGER) AS "end"
+FROM raw_runs"""
+
+MERGE_RUNS_SQL = "WITH " + CANONICAL_MASKS_CTE + """
+SELECT image_id, class_id, CAST(row_number() OVER (PARTITION BY image_id, class_id ORDER BY start) AS INTEGER) AS ordinal,
+       CAST(start AS INTEGER) AS start, CAST(len AS INTEGER) AS len
+FROM islands"""
+
+RUNS_TO_PIXELS_SQL = "WITH " + CANONICAL_MASKS_CTE + """
+SELECT image_id, class_id, CAST((p - 1) // 256 AS INTEGER) AS x, CAST((p - 1) % 256 AS INTEGER) AS y FROM pix"""
+
+CANONICAL_RLE_SQL = "WITH " + CANONICAL_MASKS_CTE + "\nSELECT * FROM canon"
+
+MASK_AREA_SQL = "WITH " + CANONICAL_MASKS_CTE + """
+SELECT cur.image_id, cur.class_id, CAST(coalesce(canon.area, 0) AS BIGINT) AS area,
+       coalesce(canon.area, 0) / 409600.0 AS share
+FROM cur LEFT JOIN canon ON cur.image_id = canon.image_id AND cur.class_id = canon.class_id"""
+
+RLE_ROUNDTRIP_CHECK_SQL = "WITH " + CANONICAL_MASKS_CTE + """,
+raw_len AS (SELECT image_id, class_id, CAST(count(*) AS INTEGER) AS raw_runs, CAST(sum(e - s + 1) AS BIGINT) AS raw_length
+            FROM raw_runs GROUP BY image_id, class_id)
+SELECT cur.image_id, cur.class_id, cur.encoded_pixels = canon.encoded_pixels AS is_canonical,
+       raw_len.raw_runs, raw_len.raw_length, canon.area
+FROM cur JOIN canon USING (image_id, class_id) JOIN raw_len USING (image_id, class_id)"""
+
+FLIP_MASKS_SQL = "WITH " + CANONICAL_MASKS_CTE + """,
+flipped AS (SELECT image_id, class_id, (1599 - (p - 1) // 256) * 256 + (p - 1) % 256 + 1 AS p FROM pix),
+f_islands AS (
+    SELECT image_id, class_id, min(p) AS start, count(*) AS len
+    FROM (SELECT *, p - row_number() OVER (PARTITION BY image_id, class_id ORDER BY p) AS g FROM flipped)
+    GROUP BY image_id, class_id, g
+)
+SELECT image_id, class_id,
+       string_agg(CAST(start AS VARCHAR) || ' ' || CAST(len AS VARCHAR), ' ' ORDER BY start) AS encoded_pixels,
+       CAST(sum(len) AS BIGINT) AS area
+FROM f_islands GROUP BY image_id, class_id"""
+
+SHIFT_SCALE_MASKS_SQL = "WITH " + CANONICAL_MASKS_CTE + """,
+draw AS (
+    SELECT DISTINCT image_id,
+           CAST(('0x' || substr(md5('42:' || image_id), 1, 8))::UBIGINT % 1000003 AS BIGINT) AS h
+    FROM cur WHERE has_defect
+),
+params AS (
+    SELECT image_id, h % 2 = 0 AS changed,
+           CASE WHEN h % 2 = 0 THEN 0.5 + ((h // 2) % 1001) / 1000.0 ELSE 1.0 END::DOUBLE AS s,
+           CASE WHEN h % 2 = 0 THEN floor(((h // 7) % 201 - 100) / 1000.0 * 1600) ELSE 0 END::DOUBLE AS dx,
+           CASE WHEN h % 2 = 0 THEN floor(((h // 11) % 201 - 100) / 1000.0 * 256) ELSE 0 END::DOUBLE AS dy
+    FROM draw
+),
+xs AS (SELECT image_id, x, floor((x + 0.5 - 800 - dx) / s + 800) AS sx FROM params, range(1600) r(x)),
+ys AS (SELECT image_id, y, floor((y + 0.5 - 128 - dy) / s + 128) AS sy FROM params, range(256) r(y)),
+src AS (SELECT image_id, class_id, (p - 1) // 256 AS sx, (p - 1) % 256 AS sy FROM pix),
+moved AS (
+    SELECT src.image_id, src.class_id, xs.x * 256 + ys.y + 1 AS p
+    FROM src JOIN xs ON src.image_id = xs.image_id AND src.sx = xs.sx
+             JOIN ys ON src.image_id = ys.image_id AND src.sy = ys.sy
+),
+m_islands AS (
+    SELECT image_id, class_id, min(p) AS start, count(*) AS len
+    FROM (SELECT *, p - row_number() OVER (PARTITION BY image_id, class_id ORDER BY p) AS g FROM moved)
+    GROUP BY image_id, class_id, g
+),
+m_canon AS (
+    SELECT image_id, class_id,
+           string_agg(CAST(start AS VARCHAR) || ' ' || CAST(len AS VARCHAR), ' ' ORDER BY start) AS encoded_pixels,
+           CAST(sum(len) AS BIGINT) AS area
+    FROM m_islands GROUP BY image_id, class_id
+)
+SELECT cur.image_id, cur.class_id, params.changed, coalesce(m.encoded_pixels, '') AS encoded_pixels,
+       CAST(coalesce(m.area, 0) AS BIGINT) AS area
+FROM cur JOIN params ON cur.image_id = params.image_id
+LEFT JOIN m_canon m ON cur.image_id = m.image_id AND cur.class_id = m.class_id
+WHERE cur.has_defect"""
+
+CLASS_OVERLAP_SQL = "WITH " + CANONICAL_MASKS_CTE + """,
+shared AS (
+    SELECT a.image_id, a.class_id AS class_a, b.class_id AS class_b, count(*) AS overlap
+    FROM pix a JOIN pix b ON a.image_id = b.image_id AND a.p = b.p AND a.class_id < b.class_id
+    GROUP BY ALL
+)
+SELECT s.image_id, s.class_a, s.class_b, CAST(s.overlap AS BIGINT) AS overlap,
+       (2.0 * s.overlap + 1) / (ca.area + cb.area + 1) AS dice
+FROM shared s JOIN canon ca ON s.image_id = ca.image_id AND s.class_a = ca.class_id
+              JOIN canon cb ON s.image_id = cb.image_id AND s.class_b = cb.class_id"""

@@ -124,7 +124,7 @@ def keys_without_map(spark: SparkSession, root: str) -> DataFrame:
     return keys.join(maps, ["image_id", "class_idx"], "left_anti").select("line_no", "image_class_id")
 
 
-def concat_pool_job(spark: SparkSession, root: str) -> DataFrame:
+def pooled_features(spark: SparkSession, root: str) -> DataFrame:
     return concat_pool(read_table(spark, root, "feature_tiles"))
 
 
@@ -162,7 +162,7 @@ def classify_logits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compose_key_job(spark: SparkSession, root: str) -> DataFrame:
+def model_output_keys(spark: SparkSession, root: str) -> DataFrame:
     seg = read_table(spark, root, "seg_logits").select("image_id", "class_idx")
     cls = read_table(spark, root, "cls_logits").select("image_id", "class_idx")
     keys = seg.unionByName(cls).where(F.col("class_idx").between(0, 3) & F.col("image_id").isNotNull()).distinct()
@@ -293,3 +293,115 @@ def submission_write(spark: SparkSession, root: str, folder: str | None = None)
     folder = folder or fresh_folder(spark, "submission")
     path = write_submission(segmentation_table(spark, root), folder)
     return read_submission_lines(spark, path)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+_PARAMS_CTE = """
+params AS (
+    SELECT d.class_idx, CAST(coalesce(s.threshold, 0.5) AS DOUBLE) AS threshold,
+           CAST(coalesce(s.min_size, d.dm) AS INTEGER) AS min_size,
+           CAST(coalesce(c.threshold, 0.5) AS DOUBLE) AS cls_threshold
+    FROM (VALUES (0, 600), (1, 600), (2, 1000), (3, 2000)) d(class_idx, dm)
+    LEFT JOIN seg_params s ON s.class_idx = d.class_idx
+    LEFT JOIN cls_params c ON c.class_idx = d.class_idx
+)"""
+
+_KEYS_CTE = """
+keys AS (
+    SELECT line_no, image_class_id,
+           CASE WHEN len(pcs) = 2 AND pcs[1] <> '' AND pcs[2] IN ('1', '2', '3', '4') THEN pcs[1] END AS image_id,
+           CASE WHEN len(pcs) = 2 AND pcs[1] <> '' AND pcs[2] IN ('1', '2', '3', '4') THEN CAST(pcs[2] AS INTEGER) - 1 END AS class_idx
+    FROM (SELECT *, string_split(image_class_id, '_') AS pcs FROM submission_keys)
+)"""
+
+_KEPT_CTE = """
+valid_maps AS (
+    SELECT * FROM seg_logits
+    WHERE class_idx BETWEEN 0 AND 3 AND height >= 1 AND width >= 1 AND len(logits) = height * width
+),
+ranked_maps AS (
+    SELECT *, row_number() OVER (PARTITION BY image_id, class_idx ORDER BY produced_at DESC, run_id DESC, logits DESC) AS rn,
+           count(*) OVER (PARTITION BY image_id, class_idx) AS n_rows
+    FROM valid_maps
+),
+kept AS (
+    SELECT image_id, class_idx, height, width, logits, run_id, produced_at,
+           CAST(len(list_filter(logits, lambda v: isnan(v))) AS INTEGER) AS n_nan, n_rows
+    FROM ranked_maps WHERE rn = 1
+)"""
+
+_POOL_CTE = """
+tiles AS (SELECT DISTINCT image_id, tile, features FROM feature_tiles),
+bad_images AS (SELECT image_id FROM tiles GROUP BY image_id HAVING bool_or(features IS NULL OR len(features) <> 32)),
+elems AS (
+    SELECT image_id, tile, features, unnest(generate_series(1, 32)) AS i
+    FROM tiles WHERE image_id NOT IN (SELECT image_id FROM bad_images)
+),
+per_elem AS (SELECT image_id, i, max(features[i]) AS mx, avg(features[i]) AS av FROM elems GROUP BY image_id, i),
+n_tiles AS (SELECT image_id, count(*) AS n FROM tiles GROUP BY image_id),
+pooled AS (
+    SELECT p.image_id, CAST(n.n AS INTEGER) AS n_tiles,
+           list(CAST(mx AS DOUBLE) ORDER BY i) || list(CAST(av AS DOUBLE) ORDER BY i) AS pooled
+    FROM per_elem p JOIN n_tiles n ON p.image_id = n.image_id GROUP BY p.image_id, n.n
+),
+head AS (SELECT class_idx, bias, weights FROM head_weights WHERE class_idx BETWEEN 0 AND 3 AND len(weights) = 64),
+scores AS (
+    SELECT p.image_id, h.class_idx,
+           h.bias + list_sum(list_transform(generate_series(1, 64), lambda i: h.weights[i] * p.pooled[i])) AS score
+    FROM pooled p, head h
+)"""
+
+CLASS_PARAMS_LOAD_SQL = "WITH " + _PARAMS_CTE + "\nSELECT * FROM params ORDER BY class_idx"
+
+SEG_LOGITS_INGEST_SQL = "WITH " + _KEPT_CTE + "\nSELECT * FROM kept"
+
+THRESHOLD_CELLS_SQL = "WITH " + _PARAMS_CTE + "," + _KEPT_CTE + """
+SELECT k.image_id, k.class_idx, CAST(k.height * k.width AS INTEGER) AS n_cells, k.n_nan,
+       CAST(len(list_filter(k.logits, lambda v: NOT isnan(v) AND 1.0 / (1.0 + exp(-CAST(v AS DOUBLE))) > p.threshold)) AS INTEGER) AS n_on
+FROM kept k JOIN params p ON k.class_idx = p.class_idx"""
+
+CLASSIFY_LOGITS_SQL = "WITH " + _PARAMS_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY image_id, class_idx
+                                 ORDER BY produced_at DESC, (logit IS NOT NULL AND NOT isnan(logit)) DESC, logit DESC) AS rn
+    FROM cls_logits
+),
+newest AS (SELECT image_id, class_idx, CASE WHEN NOT isnan(logit) THEN logit END AS logit FROM ranked WHERE rn = 1)
+SELECT n.image_id, n.class_idx, n.image_id || '_' || CAST(n.class_idx + 1 AS VARCHAR) AS image_class_id,
+       1.0 / (1.0 + exp(-CAST(n.logit AS DOUBLE))) AS probability,
+       CAST(CASE WHEN 1.0 / (1.0 + exp(-CAST(n.logit AS DOUBLE))) > coalesce(p.cls_threshold, 0.5) THEN 1 ELSE 0 END AS INTEGER) AS flag
+FROM newest n LEFT JOIN params p ON n.class_idx = p.class_idx"""
+
+COMPOSE_KEY_SQL = """
+SELECT DISTINCT image_id, class_idx, image_id || '_' || CAST(class_idx + 1 AS VARCHAR) AS image_class_id
+FROM (SELECT image_id, class_idx FROM seg_logits UNION ALL SELECT image_id, class_idx FROM cls_logits)
+WHERE class_idx BETWEEN 0 AND 3 AND image_id IS NOT NULL"""
+
+TEST_IDS_SQL = "WITH " + _KEYS_CTE + """
+SELECT image_id, min(line_no) AS first_line, row_number() OVER (ORDER BY min(line_no), image_id) AS position
+FROM keys WHERE image_id IS NOT NULL GROUP BY image_id"""
+
+PREDICTION_KEY_ALIGNMENT_SQL = "WITH " + _KEYS_CTE + """,
+k AS (SELECT DISTINCT image_id, class_idx FROM keys WHERE image_id IS NOT NULL),
+s AS (SELECT DISTINCT image_id, class_idx FROM seg_logits),
+c AS (SELECT DISTINCT image_id, class_idx FROM cls_logits),
+u AS (SELECT * FROM k UNION SELECT * FROM s UNION SELECT * FROM c)
+SELECT u.image_id, u.class_idx,
+       EXISTS (SELECT 1 FROM k WHERE k.image_id = u.image_id AND k.class_idx = u.class_idx) AS in_keys,
+       EXISTS (SELECT 1 FROM s WHERE s.image_id = u.image_id AND s.class_idx = u.class_idx) AS in_seg,
+       EXISTS (SELECT 1 FROM c WHERE c.image_id = u.image_id AND c.class_idx = u.class_idx) AS in_cls
+FROM u
+WHERE NOT (in_keys AND in_seg AND in_cls)"""
+
+CONCAT_POOL_SQL = "WITH " + _POOL_CTE + "\nSELECT * FROM pooled"
+
+LINEAR_SCORE_SQL = "WITH " + _POOL_CTE + """
+SELECT image_id, class_idx, score, 1.0 / (1.0 + exp(-score)) AS probability FROM scores"""
+
+CLASSIFICATION_SUBMISSION_SQL = "WITH " + _PARAMS_CTE + "," + _KEYS_CTE + "," + _POOL_CTE + """
+SELECT k.line_no, k.image_class_id,
+       CASE WHEN 1.0 / (1.0 + exp(-s.score)) > coalesce(p.cls_threshold, 0.5) THEN '1' ELSE '' END AS encoded_pixels
+FROM keys k
+LEFT JOIN scores s ON k.image_id = s.image_id AND k.class_idx = s.class_idx
+LEFT JOIN params p ON k.class_idx = p.class_idx"""

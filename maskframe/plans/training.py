@@ -9,8 +9,8 @@ from maskframe.constants import CLASSES, SPLIT_FRACTION, SPLIT_SEED
 from maskframe.functions.draws import seeded_md5
 from maskframe.operators.labels import ingest_labels
 from maskframe.operators.ranking import with_global_row_number
-from maskframe.plans.labels import current, raw_labels
-from maskframe.plans.masks import CLASS_PAIRS, canonical_of
+from maskframe.plans.labels import CURRENT_LABELS_CTE, current, raw_labels
+from maskframe.plans.masks import CANONICAL_MASKS_CTE, CLASS_PAIRS, canonical_of
 
 COUNTS = [1, 2, 3, 4]
 
@@ -49,13 +49,14 @@ def stratum_quotas(counts: DataFrame, fraction: float = SPLIT_FRACTION) -> DataF
     smaller stratum) until ``ceil(fraction * N)`` seats are filled.
 
     Works on one row per stratum (at most four), so the un-partitioned windows are tiny.
-    Remainders are compared as integers ``(n_test * n_i) mod N`` to avoid float ties.
+    The seat count uses exact decimal arithmetic (0.1 * 300 is 30, not 30.000000000000004),
+    and remainders are compared as integers ``(n_test * n_i) mod N`` to avoid float ties.
     """
     strata = counts.groupBy("count").agg(F.count(F.lit(1)).alias("n_i"))
     whole = Window.partitionBy()
     n_total = F.sum("n_i").over(whole)
     with_n = strata.select("count", "n_i", n_total.alias("N")).select(
-        "count", "n_i", "N", F.ceil(F.lit(fraction) * F.col("N")).cast("bigint").alias("n_test")
+        "count", "n_i", "N", F.ceil(F.lit(str(fraction)).cast("decimal(20,10)") * F.col("N")).cast("bigint").alias("n_test")
     )
     base = with_n.select(
         "*",
@@ -244,3 +245,98 @@ def channel_position_check(spark: SparkSession, root: str) -> DataFrame:
         "has_defect",
         F.col("n_rows").cast("int").alias("n_rows"),
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+
+_DC_SUFFIX = """,
+dc AS (
+    SELECT image_id, CAST(count(*) FILTER (WHERE has_defect) AS INTEGER) AS count
+    FROM cur GROUP BY image_id HAVING count(*) FILTER (WHERE has_defect) > 0
+)"""
+
+_COUNTS_CTE = CURRENT_LABELS_CTE + _DC_SUFFIX
+
+_SPLIT_SUFFIX = """,
+strata AS (SELECT count AS c, count(*) AS n_i FROM dc GROUP BY count),
+tot AS (SELECT sum(n_i) AS n_all, CAST(ceil(0.1 * sum(n_i)) AS BIGINT) AS n_test FROM strata),
+base AS (SELECT c, n_i, n_all, n_test, (n_test * n_i) // n_all AS b, (n_test * n_i) % n_all AS rem FROM strata, tot),
+quota AS (
+    SELECT c, n_i, b + CASE WHEN row_number() OVER (ORDER BY rem DESC, c) <= n_test - sum(b) OVER () THEN 1 ELSE 0 END AS quota
+    FROM base
+),
+ordered AS (
+    SELECT image_id, count, row_number() OVER (PARTITION BY count ORDER BY md5('42:' || image_id), image_id) AS rn FROM dc
+),
+split AS (
+    SELECT o.image_id, o.count AS defect_count, CASE WHEN o.rn <= q.quota THEN 'valid' ELSE 'train' END AS split
+    FROM ordered o JOIN quota q ON o.count = q.c
+)"""
+
+_SPLIT_CTE = _COUNTS_CTE + _SPLIT_SUFFIX
+
+DEFECT_COUNT_SQL = "WITH " + _COUNTS_CTE + """
+SELECT image_id, count, row_number() OVER (ORDER BY count DESC, image_id) AS rank FROM dc"""
+
+DEFECT_COUNT_DISTRIBUTION_SQL = "WITH " + _COUNTS_CTE + """,
+per AS (SELECT count, count(*) AS n FROM dc GROUP BY count)
+SELECT v.c AS count, CAST(coalesce(per.n, 0) AS BIGINT) AS n_images,
+       CASE WHEN (SELECT count(*) FROM dc) > 0 THEN coalesce(per.n, 0) / (SELECT count(*) FROM dc)::DOUBLE ELSE 0.0 END AS share
+FROM (VALUES (1), (2), (3), (4)) v(c) LEFT JOIN per ON per.count = v.c ORDER BY 1"""
+
+STRATIFIED_SPLIT_SQL = "WITH " + _SPLIT_CTE + "\nSELECT * FROM split"
+
+SPLIT_PARTITION_CHECK_SQL = "WITH " + _SPLIT_CTE + """,
+per AS (
+    SELECT defect_count AS c, count(*) FILTER (WHERE split = 'valid') AS n_valid,
+           count(*) FILTER (WHERE split = 'train') AS n_train
+    FROM split GROUP BY defect_count
+)
+SELECT v.c AS count, CAST(coalesce(q.n_i, 0) AS BIGINT) AS n_images, CAST(coalesce(per.n_valid, 0) AS BIGINT) AS n_valid,
+       CAST(coalesce(per.n_train, 0) AS BIGINT) AS n_train, CAST(coalesce(q.quota, 0) AS BIGINT) AS quota,
+       coalesce(per.n_valid, 0) = coalesce(q.quota, 0) AND coalesce(per.n_valid, 0) + coalesce(per.n_train, 0) = coalesce(q.n_i, 0) AS ok
+FROM (VALUES (1), (2), (3), (4)) v(c) LEFT JOIN quota q ON q.c = v.c LEFT JOIN per ON per.c = v.c ORDER BY 1"""
+
+MULTI_HOT_SQL = "WITH " + CURRENT_LABELS_CTE + """
+SELECT image_id,
+       [CAST(bool_or(class_id = 1 AND has_defect) AS FLOAT), CAST(bool_or(class_id = 2 AND has_defect) AS FLOAT),
+        CAST(bool_or(class_id = 3 AND has_defect) AS FLOAT), CAST(bool_or(class_id = 4 AND has_defect) AS FLOAT)] AS label
+FROM cur GROUP BY image_id"""
+
+CLASS_COOCCURRENCE_SQL = "WITH " + CURRENT_LABELS_CTE + """,
+d AS (SELECT image_id, class_id FROM cur WHERE has_defect),
+pairs AS (
+    SELECT a.class_id AS class_a, b.class_id AS class_b, count(*) AS n
+    FROM d a JOIN d b ON a.image_id = b.image_id AND a.class_id < b.class_id GROUP BY ALL
+)
+SELECT x.a AS class_a, x.b AS class_b, CAST(coalesce(pairs.n, 0) AS BIGINT) AS n_images
+FROM (VALUES (1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)) x(a, b)
+LEFT JOIN pairs ON pairs.class_a = x.a AND pairs.class_b = x.b"""
+
+ANNOTATIONS_OF_SPLIT_SQL = "WITH " + _SPLIT_CTE + """
+SELECT cur.image_id, cur.class_id, cur.encoded_pixels, cur.batch, cur.labelled_at, cur.has_defect
+FROM cur WHERE cur.image_id IN (SELECT image_id FROM split WHERE split = 'valid')"""
+
+STACK_MASKS_SQL = "WITH " + CANONICAL_MASKS_CTE + """
+SELECT cur.image_id,
+       [max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 1), max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 2),
+        max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 3), max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 4)] AS masks,
+       [CAST(coalesce(max(canon.area) FILTER (WHERE cur.class_id = 1), 0) AS BIGINT),
+        CAST(coalesce(max(canon.area) FILTER (WHERE cur.class_id = 2), 0) AS BIGINT),
+        CAST(coalesce(max(canon.area) FILTER (WHERE cur.class_id = 3), 0) AS BIGINT),
+        CAST(coalesce(max(canon.area) FILTER (WHERE cur.class_id = 4), 0) AS BIGINT)] AS area
+FROM cur LEFT JOIN canon ON cur.image_id = canon.image_id AND cur.class_id = canon.class_id
+GROUP BY cur.image_id"""
+
+TRAINING_TABLE_BUILD_SQL = "WITH " + CANONICAL_MASKS_CTE + _DC_SUFFIX + _SPLIT_SUFFIX + """
+SELECT split.image_id, split.defect_count, split.split,
+       [CAST(bool_or(cur.class_id = 1 AND cur.has_defect) AS FLOAT), CAST(bool_or(cur.class_id = 2 AND cur.has_defect) AS FLOAT),
+        CAST(bool_or(cur.class_id = 3 AND cur.has_defect) AS FLOAT), CAST(bool_or(cur.class_id = 4 AND cur.has_defect) AS FLOAT)] AS label,
+       max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 1) AS rle_1,
+       max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 2) AS rle_2,
+       max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 3) AS rle_3,
+       max(canon.encoded_pixels) FILTER (WHERE cur.class_id = 4) AS rle_4
+FROM split JOIN cur ON split.image_id = cur.image_id
+LEFT JOIN canon ON cur.image_id = canon.image_id AND cur.class_id = canon.class_id
+GROUP BY split.image_id, split.defect_count, split.split"""
