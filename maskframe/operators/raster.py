@@ -51,31 +51,70 @@ def _plan(height: int, width: int, out_h: int, out_w: int):
     return tuple((idx.ravel(), wt.ravel()) for idx, wt in corners)
 
 
+@lru_cache(maxsize=16)
+def _axis_matrix(n_src: int, n_dst: int) -> np.ndarray:
+    """Dense (n_dst, n_src) interpolation matrix of one axis: rows hold 1 - f and f."""
+    i0, i1, f = _axis_weights(n_src, n_dst)
+    m = np.zeros((n_dst, n_src))
+    rows = np.arange(n_dst)
+    np.add.at(m, (rows, i0), 1 - f)
+    np.add.at(m, (rows, i1), f)
+    return m
+
+
 def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
     """Upsample a (height, width) map to (out_h, out_w) in double precision.
 
-    The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Any NaN among
-    the four source cells with non-zero weight makes the output NaN.
+    The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Maps without NaN
+    use two small matrix products (rows, then columns); maps with NaN use explicit gathers so
+    that any NaN among the four source cells with non-zero weight makes the output NaN.
     """
     src = np.asarray(values, dtype=np.float64).reshape(-1)
     nan = np.isnan(src)
-    clean = np.where(nan, 0.0, src) if nan.any() else src
+    if not nan.any():
+        grid = src.reshape(height, width)
+        return _axis_matrix(height, out_h) @ grid @ _axis_matrix(width, out_w).T
+    clean = np.where(nan, 0.0, src)
     (i00, w00), (i10, w10), (i01, w01), (i11, w11) = _plan(height, width, out_h, out_w)
     out = w00 * clean[i00]
     out += w10 * clean[i10]
     out += w01 * clean[i01]
     out += w11 * clean[i11]
-    if nan.any():
-        bad = (nan[i00] & (w00 != 0)) | (nan[i10] & (w10 != 0)) | (nan[i01] & (w01 != 0)) | (nan[i11] & (w11 != 0))
-        out[bad] = np.nan
+    bad = (nan[i00] & (w00 != 0)) | (nan[i10] & (w10 != 0)) | (nan[i01] & (w01 != 0)) | (nan[i11] & (w11 != 0))
+    out[bad] = np.nan
     return out.reshape(out_h, out_w)
 
 
+def _sigmoid(v):
+    with np.errstate(over="ignore"):
+        return 1.0 / (1.0 + np.exp(-v))
+
+
+@lru_cache(maxsize=64)
+def _passing_logit(threshold: float) -> float:
+    """Smallest double v with ``1 / (1 + exp(-v)) > threshold`` in float arithmetic.
+
+    Rounded sigmoid is monotone in v, so the cells that pass are exactly those >= this value;
+    it is found by bisection down to adjacent doubles.
+    """
+    if _sigmoid(-np.inf) > threshold:
+        return -np.inf
+    if not _sigmoid(np.inf) > threshold:
+        return np.inf
+    lo, hi = -1e308, 1e308
+    while True:
+        mid = lo / 2 + hi / 2
+        if mid <= lo or mid >= hi:
+            return hi
+        if _sigmoid(mid) > threshold:
+            hi = mid
+        else:
+            lo = mid
+
+
 def probability_on(values: np.ndarray, threshold: float) -> np.ndarray:
     """Strict ``sigmoid(v) > threshold``; NaN cells are off."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        prob = 1.0 / (1.0 + np.exp(-values))
-        return prob > threshold
+    return values >= _passing_logit(float(threshold))
 
 
 def post_process(values: np.ndarray, threshold: float, min_size: int):

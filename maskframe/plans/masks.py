@@ -98,16 +98,23 @@ def _source_coord(out: Column, half: float, shift: Column, scale: Column) -> Col
     return F.floor((out + F.lit(0.5) - F.lit(half) - shift) / scale + F.lit(half))
 
 
-def _first_at_least(est: Column, limit: int, target: Column, fn) -> Column:
-    lo = F.greatest(F.lit(0), F.least(F.lit(limit - 1), est - 2))
-    hi = F.greatest(F.lit(0), F.least(F.lit(limit - 1), est + 2))
-    return F.array_min(F.filter(F.sequence(lo, hi), lambda v: fn(v) >= target))
+def _first_at_least(est: Column, target: Column, fn) -> Column:
+    """Least integer v with fn(v) >= target, for non-decreasing fn and an estimate within one
+    of it (null if neither est - 1, est nor est + 1 qualifies)."""
+    return (
+        F.when(fn(est - 1) >= target, est - 1)
+        .when(fn(est) >= target, est)
+        .when(fn(est + 1) >= target, est + 1)
+    )
 
 
-def _last_at_most(est: Column, limit: int, target: Column, fn) -> Column:
-    lo = F.greatest(F.lit(0), F.least(F.lit(limit - 1), est - 2))
-    hi = F.greatest(F.lit(0), F.least(F.lit(limit - 1), est + 2))
-    return F.array_max(F.filter(F.sequence(lo, hi), lambda v: fn(v) <= target))
+def _last_at_most(est: Column, target: Column, fn) -> Column:
+    """Greatest integer v with fn(v) <= target, for non-decreasing fn, est within one of it."""
+    return (
+        F.when(fn(est + 1) <= target, est + 1)
+        .when(fn(est) <= target, est)
+        .when(fn(est - 1) <= target, est - 1)
+    )
 
 
 def shift_scaled_masks(masks: DataFrame, seed: int = 42, height: int = HEIGHT, width: int = WIDTH) -> DataFrame:
@@ -117,14 +124,22 @@ def shift_scaled_masks(masks: DataFrame, seed: int = 42, height: int = HEIGHT, w
     to a rectangle of output pixels whose corners are found exactly from a few candidates
     around the analytic inverse; no pixel is exploded.
     """
-    h = image_draw(F.col("image_id"), seed)
-    changed = F.pmod(h, F.lit(2)) == 0
-    scale = F.when(changed, F.lit(0.5) + F.pmod(F.floor(h / 2), F.lit(1001)) / F.lit(1000.0)).otherwise(F.lit(1.0))
-    dx = F.when(changed, F.floor((F.pmod(F.floor(h / 7), F.lit(201)) - 100) / F.lit(1000.0) * width)).otherwise(F.lit(0))
-    dy = F.when(changed, F.floor((F.pmod(F.floor(h / 11), F.lit(201)) - 100) / F.lit(1000.0) * height)).otherwise(F.lit(0))
-    segs = column_segments(merge_intervals(explode_runs(masks)), MASK_KEY, height).select(
-        *MASK_KEY, "x", "y0", "y1", scale.alias("s"), dx.alias("dx"), dy.alias("dy")
+    # The draw is computed once per interval and materialised before the explode below, so
+    # md5 is never re-evaluated inside the candidate searches.
+    intervals = merge_intervals(explode_runs(masks))
+    with_h = intervals.select(*MASK_KEY, "start", "end", image_draw(F.col("image_id"), seed).alias("h"))
+    h = F.col("h")
+    changed_h = F.pmod(h, F.lit(2)) == 0
+    drawn = with_h.select(
+        *MASK_KEY,
+        "start",
+        "end",
+        F.when(changed_h, F.lit(0.5) + F.pmod(F.floor(h / 2), F.lit(1001)) / F.lit(1000.0)).otherwise(F.lit(1.0)).alias("s"),
+        F.when(changed_h, F.floor((F.pmod(F.floor(h / 7), F.lit(201)) - 100) / F.lit(1000.0) * width)).otherwise(F.lit(0)).alias("dx"),
+        F.when(changed_h, F.floor((F.pmod(F.floor(h / 11), F.lit(201)) - 100) / F.lit(1000.0) * height)).otherwise(F.lit(0)).alias("dy"),
     )
+    draw_key = MASK_KEY + ["s", "dx", "dy"]
+    segs = column_segments(drawn, draw_key, height)
     s, dxc, dyc = F.col("s"), F.col("dx"), F.col("dy")
     hw, hh = width / 2, height / 2
 
@@ -138,21 +153,27 @@ def shift_scaled_masks(masks: DataFrame, seed: int = 42, height: int = HEIGHT, w
         return F.ceil((c - F.lit(half)) * s + F.lit(half) + shift - F.lit(0.5)).cast("int")
 
     cx, y0, y1 = F.col("x"), F.col("y0"), F.col("y1")
-    rect = segs.select(
-        *MASK_KEY,
-        _first_at_least(est(cx, hw, dxc), width, cx, fx).alias("X0"),
-        _last_at_most(est(cx + 1, hw, dxc) - 1, width, cx, fx).alias("X1"),
-        _first_at_least(est(y0, hh, dyc), height, y0, fy).alias("Y0"),
-        _last_at_most(est(y1 + 1, hh, dyc) - 1, height, y1, fy).alias("Y1"),
-    ).where((F.col("X0") <= F.col("X1")) & (F.col("Y0") <= F.col("Y1")))
-    out_segs = rect.select(
+    # Analytic estimates first, then exact corners from a few evaluations of the forward map
+    # around them; corners are clipped to the raster afterwards.
+    estimated = segs.select(
+        *MASK_KEY, "x", "y0", "y1", "s", "dx", "dy",
+        est(cx, hw, dxc).alias("ex0"),
+        (est(cx + 1, hw, dxc) - 1).alias("ex1"),
+        est(y0, hh, dyc).alias("ey0"),
+        (est(y1 + 1, hh, dyc) - 1).alias("ey1"),
+    )
+    rect = estimated.select(
         *MASK_KEY,
-        F.explode(F.sequence("X0", "X1")).alias("x"),
-        F.col("Y0").alias("y0"),
-        F.col("Y1").alias("y1"),
+        F.greatest(_first_at_least(F.col("ex0"), cx, fx), F.lit(0)).alias("X0"),
+        F.least(_last_at_most(F.col("ex1"), cx, fx), F.lit(width - 1)).alias("X1"),
+        F.greatest(_first_at_least(F.col("ey0"), y0, fy), F.lit(0)).alias("Y0"),
+        F.least(_last_at_most(F.col("ey1"), y1, fy), F.lit(height - 1)).alias("Y1"),
     )
+    nonempty = (F.col("X0") <= F.col("X1")) & (F.col("Y0") <= F.col("Y1"))
+    columns = F.when(nonempty, F.sequence("X0", "X1")).otherwise(F.array().cast("array<int>"))
+    out_segs = rect.select(*MASK_KEY, F.explode(columns).alias("x"), F.col("Y0").alias("y0"), F.col("Y1").alias("y1"))
     moved = collect_mask(merge_intervals(segments_to_runs(out_segs, MASK_KEY, height)))
-    keys = masks.select(*MASK_KEY, changed.alias("changed"))
+    keys = masks.select(*MASK_KEY, (F.pmod(image_draw(F.col("image_id"), seed), F.lit(2)) == 0).alias("changed"))
     joined = keys.join(moved.select(*MASK_KEY, "encoded_pixels", "area"), MASK_KEY, "left")
     return joined.select(
         *MASK_KEY,

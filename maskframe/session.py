@@ -92,6 +92,10 @@ def spread_for_python(df, keys):
     partition count (the larger of the shuffle partitions and the cluster's cores) is kept
     as is; moving a row costs far less than processing it.
     """
+    from pyspark.sql import functions as F
+
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, *keys)
+    # Partitioning by a hash expression (not the bare keys) keeps the optimizer from treating
+    # this as redundant with an upstream aggregate on the same keys and removing it.
+    return df.repartition(n, F.xxhash64(*keys))
