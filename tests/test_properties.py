@@ -118,3 +118,24 @@ def test_labels_as_of_far_future_equals_current(spark, sf001):
 
     late = labels.labels_as_of(spark, sf001, dt.datetime(2100, 1, 1))
     assert rows(late) == rows(labels.current_labels(spark, sf001))
+
+
+def test_label_and_map_tables_are_written(spark, sf001, tmp_path):
+    from maskframe.operators.labels import ingest_labels, write_label_tables
+    from maskframe.sources.logits import write_map_tables
+    from maskframe.sources.tables import read_table
+
+    ing = ingest_labels(read_table(spark, sf001, "defect_annotations"))
+    write_label_tables(ing, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    total = spark.read.parquet(str(tmp_path / "clean")).count() + spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert total == ing.count()
+    write_map_tables(read_table(spark, sf001, "seg_logits"), str(tmp_path / "maps"), str(tmp_path / "bad_maps"))
+    assert spark.read.parquet(str(tmp_path / "maps")).count() == prediction.seg_logits_ingest(spark, sf001).count()
+
+
+def test_training_table_written_by_split(spark, sf001, tmp_path):
+    table = training.training_table_build(spark, sf001)
+    training.write_training_table(table, str(tmp_path / "train"))
+    back = spark.read.parquet(str(tmp_path / "train"))
+    assert back.where(F.col("split") == "valid").count() == table.where(F.col("split") == "valid").count()
+    assert back.count() == table.count()
