@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.constants import CLASSES, HEIGHT, WIDTH
+from maskframe.functions.rle import decoded_runs
 from maskframe.operators.images import channel_first, mask_file_rle, normalized, rgb_and_means
 from maskframe.operators.overlap import dice, overlap_by_sets
-from maskframe.operators.runs import collect_mask, column_segments, merge_intervals, segments_to_runs
+from maskframe.operators.runs import collect_mask, column_segments, merge_intervals
 from maskframe.plans.labels import current
-from maskframe.plans.masks import canonical_of
 from maskframe.session import ship_package
 from maskframe.sources.tables import read_table
-from maskframe.functions.rle import decoded_runs
 
 
 def split_of(origin: Column) -> Column:

@@ -9,27 +9,7 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import SUBMISSION_COLUMNS
 from maskframe.operators.ranking import with_file_position
-
-
-def _jvm_path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _replace_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` over ``dst`` in one step (an earlier ``dst`` is replaced)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src_path = _jvm_path(spark, src)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src_path.toUri(), conf)
-    gateway = spark.sparkContext._gateway
-    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(src_path, _jvm_path(spark, dst), options)
-
-
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    p = _jvm_path(spark, path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+from maskframe.sources.storage import delete_own_folder, file_system, hadoop_path, replace_file
 
 
 def write_submission(submission: DataFrame, folder: str, file_name: str = "submission.csv") -> str:
@@ -46,12 +26,11 @@ def write_submission(submission: DataFrame, folder: str, file_name: str = "submi
     )
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     ordered.coalesce(1).write.option("header", True).option("emptyValue", "").option("nullValue", "").csv(staging)
-    jvm_staging = _jvm_path(spark, staging)
-    fs = jvm_staging.getFileSystem(spark._jsc.hadoopConfiguration())
-    parts = [s.getPath().toString() for s in fs.listStatus(jvm_staging) if s.getPath().getName().startswith("part-")]
+    listing = file_system(spark, staging).listStatus(hadoop_path(spark, staging))
+    parts = [s.getPath().toString() for s in listing if s.getPath().getName().startswith("part-")]
     target = f"{folder.rstrip('/')}/{file_name}"
-    _replace_file(spark, parts[0], target)
-    _delete_own_folder(spark, staging)
+    replace_file(spark, parts[0], target)
+    delete_own_folder(spark, staging)
     return target
 
 

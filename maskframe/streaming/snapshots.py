@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from maskframe.sources.submission import _replace_file
+from maskframe.sources.storage import read_small_text, replace_file, write_small_text
 
 _POINTER = "_COMMITTED"
 
@@ -23,20 +23,9 @@ class SnapshotTable:
         self.key = key
         self.schema = schema
 
-    def _fs(self, path: str):
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def committed_batch(self):
-        p, fs = self._fs(f"{self.folder}/{_POINTER}")
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        text = read_small_text(self.spark, f"{self.folder}/{_POINTER}")
+        return None if text is None else int(text.strip())
 
     def _snapshot(self, batch_id: int) -> str:
         return f"{self.folder}/snapshot-{batch_id:012d}"
@@ -49,11 +38,8 @@ class SnapshotTable:
 
     def _commit(self, batch_id: int) -> None:
         tmp = f"{self.folder}/_pointer-{batch_id:012d}.tmp"
-        p, fs = self._fs(tmp)
-        out = fs.create(p, True)
-        out.write(bytearray(f"{batch_id}\n".encode()))
-        out.close()
-        _replace_file(self.spark, tmp, f"{self.folder}/{_POINTER}")
+        write_small_text(self.spark, tmp, f"{batch_id}\n")
+        replace_file(self.spark, tmp, f"{self.folder}/{_POINTER}")
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert ``updates`` (one row per key) as the snapshot of ``batch_id``."""
@@ -61,7 +47,13 @@ class SnapshotTable:
         if committed is not None and committed >= batch_id:
             return
         cols = [f.name for f in self.schema.fields]
-        kept = self.read().join(updates.select(*self.key), self.key, "left_anti")
-        merged = kept.select(*cols).unionByName(updates.select(*cols))
-        merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
+        # The batch feeds both the anti-join and the union; keep it so the stateful plan that
+        # produced it runs once.
+        updates = updates.persist()
+        try:
+            kept = self.read().join(updates.select(*self.key), self.key, "left_anti")
+            merged = kept.select(*cols).unionByName(updates.select(*cols))
+            merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
+        finally:
+            updates.unpersist()
         self._commit(batch_id)

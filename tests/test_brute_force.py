@@ -3,7 +3,6 @@
 from collections import deque
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from maskframe.operators.components import mask_components
