@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from maskframe.sources.storage import read_small_text, replace_file, write_small_text
+from maskframe.sources.storage import delete_own_folder, read_small_text, replace_file, write_small_text
 
 _POINTER = "_COMMITTED"
 
@@ -47,13 +47,13 @@ class SnapshotTable:
         if committed is not None and committed >= batch_id:
             return
         cols = [f.name for f in self.schema.fields]
-        # The batch feeds both the anti-join and the union; keep it so the stateful plan that
-        # produced it runs once.
-        updates = updates.persist()
-        try:
-            kept = self.read().join(updates.select(*self.key), self.key, "left_anti")
-            merged = kept.select(*cols).unionByName(updates.select(*cols))
-            merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
-        finally:
-            updates.unpersist()
+        # The batch feeds both the anti-join and the union: write it once to a staging folder of
+        # this batch, so the stateful plan that produced it runs once, then merge from there.
+        staging = f"{self.folder}/_updates-{batch_id:012d}"
+        updates.select(*cols).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(self.schema).parquet(staging)
+        kept = self.read().join(staged.select(*self.key), self.key, "left_anti")
+        merged = kept.select(*cols).unionByName(staged)
+        merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
         self._commit(batch_id)
+        delete_own_folder(self.spark, staging)
