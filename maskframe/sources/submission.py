@@ -25,7 +25,15 @@ def write_submission(submission: DataFrame, folder: str, file_name: str = "submi
         F.coalesce(F.col("encoded_pixels"), F.lit("")).alias(rle_col),
     )
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    ordered.coalesce(1).write.option("header", True).option("emptyValue", "").option("nullValue", "").csv(staging)
+    (
+        ordered.coalesce(1)
+        .write.option("header", True)
+        .option("emptyValue", "")
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(staging)
+    )
     listing = file_system(spark, staging).listStatus(hadoop_path(spark, staging))
     parts = [s.getPath().toString() for s in listing if s.getPath().getName().startswith("part-")]
     target = f"{folder.rstrip('/')}/{file_name}"
