@@ -75,11 +75,26 @@ def pick_current(versions: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(moment) -> Column:
+    """A timestamp literal for an aware (or UTC-naive) datetime, independent of time zones."""
+    import datetime as dt
+
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = int(round(moment.timestamp() * 1_000_000))
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def current_labels_from_raw(raw: DataFrame, before=None) -> DataFrame:
     """Current label per key from raw label rows; only rows labelled before ``before`` if given."""
     clean = clean_labels(ingest_labels(raw))
     if before is not None:
-        clean = clean.where(F.col("labelled_at") < F.lit(before).cast("timestamp"))
+        clean = clean.where(F.col("labelled_at") < utc_instant(before))
     return pick_current(label_versions_of(clean))
 
 

@@ -23,7 +23,7 @@ from maskframe.operators.labels import (
 from maskframe.sources.tables import read_table
 
 # Instant at which labels_as_of reproduces the current-label table.
-AS_OF_DEFAULT = dt.datetime(2026, 4, 1, 0, 0, 0)
+AS_OF_DEFAULT = dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 MASK_REASONS = ["odd_tokens", "bad_token", "start_out_of_range", "zero_length"]
 

@@ -19,7 +19,13 @@ from maskframe.operators.runs import (
     merge_intervals,
     segments_to_runs,
 )
-from maskframe.plans.labels import CURRENT_LABELS_CTE, current, raw_labels, versions_with_first_and_current
+from maskframe.plans.labels import (
+    CURRENT_LABELS_CTE,
+    LABEL_INGEST_CTE,
+    current,
+    raw_labels,
+    versions_with_first_and_current,
+)
 
 
 def defect_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -398,3 +404,61 @@ SELECT s.image_id, s.class_a, s.class_b, CAST(s.overlap AS BIGINT) AS overlap,
        (2.0 * s.overlap + 1) / (ca.area + cb.area + 1) AS dice
 FROM shared s JOIN canon ca ON s.image_id = ca.image_id AND s.class_a = ca.class_id
               JOIN canon cb ON s.image_id = cb.image_id AND s.class_b = cb.class_id"""
+
+_VERSION_PIXELS_CTE = LABEL_INGEST_CTE + """,
+ok_versions AS (
+    SELECT DISTINCT image_id, class_id, encoded_pixels, batch, labelled_at FROM ing WHERE status = 'ok'
+),
+ordered_versions AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY image_id, class_id ORDER BY labelled_at, batch, encoded_pixels NULLS FIRST) AS rf,
+           row_number() OVER (PARTITION BY image_id, class_id
+                              ORDER BY labelled_at DESC, batch DESC, encoded_pixels DESC NULLS LAST) AS rc,
+           count(*) OVER (PARTITION BY image_id, class_id) AS n_versions
+    FROM ok_versions
+),
+ends AS (
+    SELECT image_id, class_id, n_versions,
+           max(labelled_at) FILTER (WHERE rf = 1) AS first_at, max(labelled_at) FILTER (WHERE rc = 1) AS current_at,
+           max(encoded_pixels) FILTER (WHERE rf = 1) AS first_ep, max(encoded_pixels) FILTER (WHERE rc = 1) AS current_ep
+    FROM ordered_versions WHERE n_versions >= 2 GROUP BY image_id, class_id, n_versions
+),
+sides AS (
+    SELECT image_id, class_id, 'first' AS side, first_ep AS ep FROM ends WHERE first_ep IS NOT NULL
+    UNION ALL
+    SELECT image_id, class_id, 'current' AS side, current_ep AS ep FROM ends WHERE current_ep IS NOT NULL
+),
+side_pairs AS (
+    SELECT image_id, class_id, side,
+           regexp_extract_all(ep, '([0-9]+) ([0-9]+)', 1) AS ss, regexp_extract_all(ep, '([0-9]+) ([0-9]+)', 2) AS ls
+    FROM sides
+),
+side_idx AS (SELECT *, unnest(generate_series(1, len(ss))) AS i FROM side_pairs),
+side_runs AS (
+    SELECT image_id, class_id, side, CAST(ss[i] AS BIGINT) AS s,
+           least(CAST(ss[i] AS BIGINT) + least(coalesce(try_cast(ls[i] AS BIGINT), 409600), 409600) - 1, 409600) AS e
+    FROM side_idx
+),
+side_pix AS (SELECT DISTINCT image_id, class_id, side, unnest(generate_series(s, e)) AS p FROM side_runs),
+areas AS (
+    SELECT image_id, class_id, count(*) FILTER (WHERE side = 'first') AS a_first,
+           count(*) FILTER (WHERE side = 'current') AS a_current
+    FROM side_pix GROUP BY image_id, class_id
+),
+shared AS (
+    SELECT f.image_id, f.class_id, count(*) AS overlap
+    FROM side_pix f JOIN side_pix c ON f.image_id = c.image_id AND f.class_id = c.class_id AND f.p = c.p
+    WHERE f.side = 'first' AND c.side = 'current' GROUP BY f.image_id, f.class_id
+)"""
+
+LABEL_VERSIONS_SQL = "WITH " + _VERSION_PIXELS_CTE + """
+SELECT e.image_id, e.class_id, CAST(e.n_versions AS BIGINT) AS n_versions, e.first_at, e.current_at,
+       CAST(coalesce(a.a_first, 0) AS BIGINT) AS first_area, CAST(coalesce(a.a_current, 0) AS BIGINT) AS current_area,
+       (e.first_ep IS NULL) <> (e.current_ep IS NULL) AS defect_changed
+FROM ends e LEFT JOIN areas a ON e.image_id = a.image_id AND e.class_id = a.class_id"""
+
+RELABEL_DICE_SQL = "WITH " + _VERSION_PIXELS_CTE + """
+SELECT e.image_id, e.class_id, CAST(coalesce(s.overlap, 0) AS BIGINT) AS overlap,
+       (2.0 * coalesce(s.overlap, 0) + 1) / (coalesce(a.a_first, 0) + coalesce(a.a_current, 0) + 1) AS dice
+FROM ends e LEFT JOIN areas a ON e.image_id = a.image_id AND e.class_id = a.class_id
+LEFT JOIN shared s ON e.image_id = s.image_id AND e.class_id = s.class_id"""

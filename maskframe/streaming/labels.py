@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maskframe.operators.labels import CURRENT_COLUMNS, LABEL_COLUMNS, ingest_labels
+from maskframe.operators.labels import CURRENT_COLUMNS, LABEL_COLUMNS, ingest_labels, utc_day
 from maskframe.session import fresh_folder
 from maskframe.sources.tables import DEFECT_ANNOTATIONS
 from maskframe.streaming.snapshots import SnapshotTable
@@ -105,7 +105,7 @@ def run_daily_label_counts(feed: DataFrame, folder: str) -> SnapshotTable:
     ingested = ingest_labels(feed)
     quarantine = _quarantine_query(ingested, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine")
     ok = ingested.where(F.col("status") == "ok")
-    counts = ok.groupBy(F.to_date(F.col("labelled_at")).alias("day"), "class_id").agg(
+    counts = ok.groupBy(utc_day(F.col("labelled_at")).alias("day"), "class_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.sum(F.col("encoded_pixels").isNotNull().cast("long")).cast("bigint").alias("n_defect"),
     )

@@ -138,3 +138,22 @@ def test_training_table_written_by_split(spark, sf001, tmp_path):
     back = spark.read.parquet(str(tmp_path / "train"))
     assert back.where(F.col("split") == "valid").count() == table.where(F.col("split") == "valid").count()
     assert back.count() == table.count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from maskframe.operators.labels import utc_day
+    from maskframe.sources.tables import read_table
+
+    def snapshot():
+        as_of = rows(labels.labels_as_of(spark, sf001).select("image_id", "class_id", "batch"))
+        days = rows(read_table(spark, sf001, "defect_annotations").select("image_class_id", utc_day(F.col("labelled_at")).alias("d")))
+        return as_of, days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == tokyo

@@ -24,6 +24,8 @@ CASES = [
     (masks.flip_masks, masks.FLIP_MASKS_SQL),
     (masks.shift_scale_masks, masks.SHIFT_SCALE_MASKS_SQL),
     (masks.class_overlap, masks.CLASS_OVERLAP_SQL),
+    (masks.label_versions, masks.LABEL_VERSIONS_SQL),
+    (masks.relabel_dice, masks.RELABEL_DICE_SQL),
     (training.defect_count, training.DEFECT_COUNT_SQL),
     (training.defect_count_distribution, training.DEFECT_COUNT_DISTRIBUTION_SQL),
     (training.stratified_split, training.STRATIFIED_SPLIT_SQL),
