@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maskframe.session import checkpoint_root
+
 _SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
 def _number_in_order(ordered: DataFrame, name: str) -> DataFrame:
+    # The tagged rows feed both the per-partition counts and the numbering. They are written
+    # once to the shared checkpoint folder, so the input is computed once, the ids cannot
+    # change if a partition is recomputed after an executor loss, and lineage is cut.
+    checkpoint_root(ordered.sparkSession)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.shiftright("_mid", _SHIFT)
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -74,20 +74,24 @@ def stratum_quotas(counts: DataFrame, fraction: float = SPLIT_FRACTION) -> DataF
 
 
 def split_images(counts: DataFrame, fraction: float = SPLIT_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
-    """image_id, defect_count, split ('valid' or 'train'), exact per stratum.
+    """image_id, defect_count, split ('valid' or 'train'), exact per stratum; other columns of
+    ``counts`` are carried along.
 
     Images are sorted globally by (stratum, md5('<seed>:' || image_id), image_id); an image's
-    place inside its stratum is its global position minus the sizes of smaller strata.
+    place inside its stratum is its global position minus the sizes of smaller strata. The
+    sorted rows are materialised once, and the quotas come from that same copy.
     """
-    quotas = stratum_quotas(counts, fraction)
-    keyed = counts.select("image_id", "count", seeded_md5(F.col("image_id"), seed).alias("_h"))
+    extra = [c for c in counts.columns if c not in ("image_id", "count")]
+    keyed = counts.select("image_id", "count", seeded_md5(F.col("image_id"), seed).alias("_h"), *extra)
     ranked = with_global_row_number(keyed, ["count", "_h", "image_id"], "_rn")
+    quotas = stratum_quotas(ranked.select("image_id", "count"), fraction)
     joined = ranked.join(F.broadcast(quotas.select("count", "quota", "offset")), "count")
     inside = F.col("_rn") - F.col("offset")
     return joined.select(
         "image_id",
         F.col("count").alias("defect_count"),
         F.when(inside <= F.col("quota"), F.lit("valid")).otherwise(F.lit("train")).alias("split"),
+        *extra,
     )
 
 
@@ -157,11 +161,18 @@ def stack_masks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_table(cur: DataFrame) -> DataFrame:
-    """One row per defective image: count, split, multi-hot label and the four class masks."""
-    split = split_images(defect_counts(cur))
-    masks = _masks_by_class(cur)
-    joined = split.join(masks, "image_id")
-    return joined.select(
+    """One row per defective image: count, split, multi-hot label and the four class masks.
+
+    The per-image table (canonical mask of each class) is built once; the defect count is the
+    number of its non-null masks, and the masks travel through the split's sort.
+    """
+    per_image = _masks_by_class(cur)
+    n_defect = sum(F.col(f"rle_{c}").isNotNull().cast("int") for c in CLASSES)
+    counts = per_image.select("image_id", n_defect.alias("count"), *[F.col(f"rle_{c}") for c in CLASSES]).where(
+        F.col("count") > 0
+    )
+    split = split_images(counts)
+    return split.select(
         "image_id",
         F.col("defect_count").cast("int").alias("defect_count"),
         "split",
