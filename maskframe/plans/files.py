@@ -10,7 +10,7 @@ from maskframe.functions.rle import decoded_runs
 from maskframe.operators.images import channel_first, mask_file_rle, normalized, rgb_and_means
 from maskframe.operators.overlap import dice, overlap_by_sets
 from maskframe.operators.runs import collect_mask, column_segments, merge_intervals
-from maskframe.plans.labels import current
+from maskframe.plans.labels import CURRENT_LABELS_CTE, current
 from maskframe.session import ship_package
 from maskframe.sources.tables import read_table
 
@@ -238,3 +238,91 @@ SELECT split, count(*) AS n_files,
        count(*) FILTER (WHERE NOT unreadable AND coalesce(sized, false) AND n_channels = 1) AS n_grey,
        count(*) FILTER (WHERE NOT unreadable AND coalesce(sized, false) AND n_channels = 3) AS n_colour
 FROM f GROUP BY split"""
+
+# Usable image files as in image_file_ingest, with the stored bytes as upper-case hex digits.
+_USABLE_IMAGES_CTE = """
+usable AS (
+    SELECT regexp_extract(origin, '([^/]*)$', 1) AS image_id,
+           CASE WHEN contains(origin, '/train_images/') THEN 'train' ELSE 'test' END AS split,
+           height, width, n_channels, hex(data) AS hx
+    FROM image_files
+    WHERE (contains(origin, '/train_images/') OR contains(origin, '/test_images/'))
+      AND mode <> -1 AND n_channels IN (1, 3) AND octet_length(data) = height * width * n_channels
+)"""
+
+# Byte k (0-based) of the hex string h as an integer.
+_BYTE = "CAST('0x' || substr({h}, 2 * ({k}) + 1, 2) AS INTEGER)"
+
+IMAGE_FILE_INGEST_SQL = "WITH " + _USABLE_IMAGES_CTE + """
+SELECT image_id, split, height, width, n_channels,
+       CASE WHEN n_channels = 3
+            THEN unhex(array_to_string(list_transform(range(height * width),
+                     lambda i: substr(hx, 6 * i + 5, 2) || substr(hx, 6 * i + 3, 2) || substr(hx, 6 * i + 1, 2)), ''))
+            ELSE unhex(hx) END AS data_rgb,
+       CASE WHEN n_channels = 3 THEN list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="3 * i + 2") + """))
+            ELSE list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="i") + """)) END AS mean_r,
+       CASE WHEN n_channels = 3 THEN list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="3 * i + 1") + """))
+            ELSE list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="i") + """)) END AS mean_g,
+       CASE WHEN n_channels = 3 THEN list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="3 * i") + """))
+            ELSE list_avg(list_transform(range(height * width), lambda i: """ + _BYTE.format(h="hx", k="i") + """)) END AS mean_b
+FROM usable"""
+
+# Channel-first floats: element k is channel c = k // (H*W) (0 red, 1 green, 2 blue) of pixel
+# k % (H*W); the stored order is blue, green, red, so red is stored byte 2 of a pixel.
+_CHANNEL_FIRST = "list_transform(range(3 * height * width), lambda k: CAST(" + _BYTE.format(
+    h="hx", k="3 * (k % (height * width)) + 2 - k // (height * width)"
+) + " AS FLOAT))"
+
+LAYOUT_TRANSPOSE_SQL = "WITH " + _USABLE_IMAGES_CTE + """
+SELECT image_id, split, height, width, """ + _CHANNEL_FIRST + """ AS values
+FROM usable WHERE n_channels = 3"""
+
+NORMALIZE_CHANNELS_SQL = "WITH " + _USABLE_IMAGES_CTE + """,
+chw AS (SELECT image_id, split, height, width, """ + _CHANNEL_FIRST + """ AS v FROM usable WHERE n_channels = 3)
+SELECT image_id, split, height, width,
+       list_transform(v, lambda x, k: CAST((CAST(x AS DOUBLE) / 255.0 - [0.485, 0.456, 0.406][(k - 1) // (height * width) + 1])
+                                           / [0.229, 0.224, 0.225][(k - 1) // (height * width) + 1] AS FLOAT)) AS values
+FROM chw"""
+
+IMAGE_LABEL_LOOKUP_SQL = "WITH " + CURRENT_LABELS_CTE + "," + _USABLE_IMAGES_CTE + """,
+train AS (SELECT DISTINCT image_id FROM usable WHERE split = 'train'),
+grid AS (SELECT image_id, c AS class_id FROM train, (VALUES (1), (2), (3), (4)) v(c)),
+labelled AS (SELECT DISTINCT image_id FROM cur)
+SELECT g.image_id, g.class_id, cur.encoded_pixels, g.image_id IN (SELECT image_id FROM labelled) AS has_file_labels
+FROM grid g LEFT JOIN cur ON g.image_id = cur.image_id AND g.class_id = cur.class_id"""
+
+# Usable mask files, their on pixels (byte 255) as column-major positions, and their runs.
+_MASK_FILES_CTE = """
+named AS (SELECT *, regexp_extract(origin, '([^/]*)$', 1) AS fname FROM mask_files),
+usable_masks AS (
+    SELECT origin, regexp_extract(fname, '^([1-4])(.+)\\.png$', 2) || '.jpg' AS image_id,
+           CAST(regexp_extract(fname, '^([1-4])(.+)\\.png$', 1) AS INTEGER) AS class_id,
+           height, width, hex(data) AS hx
+    FROM named
+    WHERE regexp_matches(fname, '^([1-4])(.+)\\.png$') AND n_channels = 1 AND octet_length(data) = height * width
+),
+mask_px AS (SELECT origin, height, width, hx, unnest(range(height * width)) AS i FROM usable_masks),
+mask_on AS (
+    SELECT origin, (i % width) * height + i // width + 1 AS p FROM mask_px WHERE substr(hx, 2 * i + 1, 2) = 'FF'
+),
+mask_islands AS (SELECT origin, p, p - row_number() OVER (PARTITION BY origin ORDER BY p) AS g FROM mask_on),
+mask_runs AS (SELECT origin, min(p) AS s, count(*) AS n FROM mask_islands GROUP BY origin, g),
+mask_rle AS (
+    SELECT origin, string_agg(CAST(s AS VARCHAR) || ' ' || CAST(n AS VARCHAR), ' ' ORDER BY s) AS rle, sum(n) AS area
+    FROM mask_runs GROUP BY origin
+),
+ingested_masks AS (
+    SELECT m.origin, m.image_id, m.class_id, m.height, m.width, coalesce(r.rle, '') AS encoded_pixels,
+           CAST(coalesce(r.area, 0) AS BIGINT) AS area
+    FROM usable_masks m LEFT JOIN mask_rle r ON m.origin = r.origin
+)"""
+
+MASK_FILE_INGEST_SQL = "WITH " + _MASK_FILES_CTE + "\nSELECT * FROM ingested_masks"
+
+MASK_FILE_ORPHANS_SQL = "WITH " + CURRENT_LABELS_CTE + "," + _MASK_FILES_CTE + """
+SELECT m.origin, m.image_id, m.class_id,
+       CASE WHEN cur.image_id IS NULL THEN 'no_label'
+            WHEN NOT cur.has_defect THEN 'label_empty'
+            WHEN m.area = 0 THEN 'file_empty' END AS problem
+FROM ingested_masks m LEFT JOIN cur ON m.image_id = cur.image_id AND m.class_id = cur.class_id
+WHERE cur.image_id IS NULL OR NOT cur.has_defect OR m.area = 0"""

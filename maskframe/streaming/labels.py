@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskframe.operators.labels import CURRENT_COLUMNS, LABEL_COLUMNS, ingest_labels, utc_day
+from maskframe.plans.labels import CURRENT_LABELS_SQL, LABEL_INGEST_CTE
 from maskframe.session import fresh_folder
 from maskframe.sources.tables import DEFECT_ANNOTATIONS
 from maskframe.streaming.snapshots import SnapshotTable
@@ -125,3 +126,15 @@ def run_daily_label_counts(feed: DataFrame, folder: str) -> SnapshotTable:
 def daily_label_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "daily-label-counts")
     return run_daily_label_counts(label_feed(spark, root), folder).read()
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# Once the whole feed has been processed, the streamed tables equal these batch results.
+
+LABEL_UPSERT_STREAM_SQL = CURRENT_LABELS_SQL
+
+DAILY_LABEL_COUNTS_SQL = "WITH " + LABEL_INGEST_CTE + """
+SELECT CAST(timezone('UTC', labelled_at) AS DATE) AS day, class_id,
+       count(*) AS n_rows, count(encoded_pixels) AS n_defect
+FROM ing WHERE status = 'ok'
+GROUP BY ALL"""

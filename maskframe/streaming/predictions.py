@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskframe.operators.raster import cells_nan
+from maskframe.plans.prediction import SEG_LOGITS_INGEST_SQL
 from maskframe.session import fresh_folder
 from maskframe.sources.logits import KEPT_MAP_COLUMNS, with_map_reason
 from maskframe.sources.tables import SEG_LOGITS
@@ -80,3 +81,9 @@ def run_map_upsert(feed: DataFrame, folder: str) -> SnapshotTable:
 def prediction_stream_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "map-upsert")
     return run_map_upsert(map_feed(spark, root), folder).read().select(*KEPT_MAP_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# Once every map has arrived, the streamed table equals the batch ingest of the same maps.
+
+PREDICTION_STREAM_UPSERT_SQL = SEG_LOGITS_INGEST_SQL

@@ -3,6 +3,8 @@
 import pytest
 
 from maskframe.plans import files, labels, masks, prediction, training
+from maskframe.streaming import labels as label_streams
+from maskframe.streaming import predictions as map_streams
 from tests.compare import assert_same
 
 CASES = [
@@ -65,3 +67,22 @@ def test_pixels_match_reference_sql_small(spark, sf0001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_odd_tables_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+FILE_AND_STREAM_CASES = [
+    (files.image_file_ingest, files.IMAGE_FILE_INGEST_SQL),
+    (files.layout_transpose, files.LAYOUT_TRANSPOSE_SQL),
+    (files.normalize_channels, files.NORMALIZE_CHANNELS_SQL),
+    (files.image_label_lookup, files.IMAGE_LABEL_LOOKUP_SQL),
+    (files.mask_file_ingest, files.MASK_FILE_INGEST_SQL),
+    (files.mask_file_orphans, files.MASK_FILE_ORPHANS_SQL),
+    (label_streams.label_upsert_stream, label_streams.LABEL_UPSERT_STREAM_SQL),
+    (label_streams.daily_label_counts_stream, label_streams.DAILY_LABEL_COUNTS_SQL),
+    (map_streams.prediction_stream_upsert, map_streams.PREDICTION_STREAM_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FILE_AND_STREAM_CASES, ids=[c[0].__name__ for c in FILE_AND_STREAM_CASES])
+def test_files_and_streams_match_reference_sql(spark, odd, job, sql):
+    """File scans byte by byte, and streamed tables once the whole feed has been processed."""
+    assert_same(job(spark, odd), odd, sql)
