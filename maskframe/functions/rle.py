@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import N_PIXELS
 
-# A well-formed token list: non-empty runs of ASCII digits separated by single spaces.
-_DIGIT_TOKENS = r"^[0-9]+( [0-9]+)*$"
+# A string that is not a list of digit tokens separated by single spaces: a character other
+# than an ASCII digit or space, two spaces in a row, or a leading or trailing space. The
+# pattern is flat on purpose: a repeated group such as "( [0-9]+)*" makes Java's regex engine
+# recurse once per token and overflow the stack on masks of a few hundred thousand runs.
+_NOT_DIGIT_TOKENS = r"[^0-9 ]|  |^ | $"
 
 
 def blank_to_null(rle: Column) -> Column:
@@ -47,7 +50,7 @@ def mask_reason(rle: Column, n_pixels: int = N_PIXELS) -> Column:
     return (
         F.when(rle.isNull(), F.lit(None).cast("string"))
         .when(F.size(toks) % 2 == 1, F.lit("odd_tokens"))
-        .when(~rle.rlike(_DIGIT_TOKENS), F.lit("bad_token"))
+        .when(rle.rlike(_NOT_DIGIT_TOKENS), F.lit("bad_token"))
         .when(start_bad, F.lit("start_out_of_range"))
         .when(zero_len, F.lit("zero_length"))
     )

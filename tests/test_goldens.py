@@ -192,3 +192,36 @@ def test_segments_and_components_of_raster():
     x, y0, y1 = mask_to_segments(mask)
     table = component_table(x, y0, y1, 3)
     assert sorted(zip(table["component_id"].tolist(), table["size"].tolist())) == [(1, 4), (12, 1)]
+
+
+def test_mask_with_many_runs_validates_and_encodes(spark):
+    # A made-up mask of 150,000 one-pixel runs (every second pixel, about 1.7 MB of text):
+    # validation must not recurse per token, and the canonical form keeps every run.
+    text = " ".join(f"{p} 1" for p in range(1, 300001, 2))
+    df = masks_df(spark, [("a", 1, text)])
+    assert df.select(mask_reason(F.col("encoded_pixels")).alias("r")).first().r is None
+    out = collect_mask(merge_intervals(explode_runs(df))).select("n_runs", "area", "encoded_pixels").first()
+    assert (out.n_runs, out.area) == (150000, 150000)
+    assert out.encoded_pixels == text
+
+
+@pytest.mark.parametrize(
+    "text,reason",
+    [
+        ("1 2 3", "odd_tokens"),
+        ("1  2 3", "bad_token"),
+        ("1 2 3 4 ", "odd_tokens"),
+        (" 1 2 3", "bad_token"),
+        ("1 2  3 4 5", "bad_token"),
+        ("1 2 3 x", "bad_token"),
+        ("1 2\t3 4 5", "bad_token"),
+        ("0 2", "start_out_of_range"),
+        ("409601 1", "start_out_of_range"),
+        ("1 1 99999999999999999999999 1", "start_out_of_range"),
+        ("5 0", "zero_length"),
+        ("007 3 409600 99999999999999999999999", None),
+    ],
+)
+def test_mask_rules_in_order(spark, text, reason):
+    df = masks_df(spark, [("a", 1, text)])
+    assert df.select(mask_reason(F.col("encoded_pixels")).alias("r")).first().r == reason
