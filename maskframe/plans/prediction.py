@@ -202,9 +202,11 @@ def prediction_tables_mismatch(seg: DataFrame, cls: DataFrame) -> DataFrame:
     return both.where(F.col("in_seg").isNull() | F.col("in_cls").isNull())
 
 
-def cascade_removed(spark: SparkSession, root: str) -> DataFrame:
-    table = cascade_table(spark, root).where(F.col("class_idx").isNotNull())
-    per_class = table.groupBy((F.col("class_idx") + 1).alias("class_id")).agg(
+def removed_per_class(table: DataFrame) -> DataFrame:
+    """Per class 1..4 of a cascade table: masks the classifier blanks and masks it keeps."""
+    spark = table.sparkSession
+    rows = table.where(F.col("class_idx").isNotNull())
+    per_class = rows.groupBy((F.col("class_idx") + 1).alias("class_id")).agg(
         F.sum(((F.col("seg") != "") & (F.col("cls") == "")).cast("int")).alias("removed"),
         F.sum(((F.col("seg") != "") & (F.col("cls") != "")).cast("int")).alias("kept"),
     )
@@ -216,6 +218,10 @@ def cascade_removed(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("class_id")
 
 
+def cascade_removed(spark: SparkSession, root: str) -> DataFrame:
+    return removed_per_class(cascade_table(spark, root))
+
+
 def cascade_confusion(spark: SparkSession, root: str) -> DataFrame:
     table = cascade_table(spark, root).where(F.col("class_idx").isNotNull())
     cells = table.groupBy(

@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "maskframe") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, Arrow on, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "maskframe") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, adaptive execution, Arrow on, no UI.
+
+    ``master=None`` leaves the master to ``spark-submit`` (the usual case on a cluster).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
