@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import N_PIXELS
 
-# A string that is not a list of digit tokens separated by single spaces: a character other
-# than an ASCII digit or space, two spaces in a row, or a leading or trailing space. The
-# pattern is flat on purpose: a repeated group such as "( [0-9]+)*" makes Java's regex engine
-# recurse once per token and overflow the stack on masks of a few hundred thousand runs.
-_NOT_DIGIT_TOKENS = r"[^0-9 ]|  |^ | $"
+# A character that is neither an ASCII digit nor a space.
+_NOT_DIGIT_OR_SPACE = r"[^0-9 ]"
+
+
+def _not_digit_tokens(rle: Column) -> Column:
+    """True unless the string is digit tokens separated by single spaces: it has a character
+    other than a digit or space, two spaces in a row, or a leading or trailing space.
+
+    Flat tests on purpose: a repeated group such as ``( [0-9]+)*`` makes Java's regex engine
+    recurse once per token and overflow the stack on masks of a few hundred thousand runs.
+    """
+    return rle.rlike(_NOT_DIGIT_OR_SPACE) | (F.instr(rle, "  ") > 0) | rle.startswith(" ") | rle.endswith(" ")
 
 
 def blank_to_null(rle: Column) -> Column:
@@ -50,7 +57,7 @@ def mask_reason(rle: Column, n_pixels: int = N_PIXELS) -> Column:
     return (
         F.when(rle.isNull(), F.lit(None).cast("string"))
         .when(F.size(toks) % 2 == 1, F.lit("odd_tokens"))
-        .when(rle.rlike(_NOT_DIGIT_TOKENS), F.lit("bad_token"))
+        .when(_not_digit_tokens(rle), F.lit("bad_token"))
         .when(start_bad, F.lit("start_out_of_range"))
         .when(zero_len, F.lit("zero_length"))
     )
