@@ -56,3 +56,19 @@ def test_map_upsert_equals_batch(spark, sf001, tmp_path):
     got = table.read().select("image_id", "class_idx", "run_id", "produced_at", "n_nan", "n_rows")
     expected = prediction.seg_logits_ingest(spark, sf001).select("image_id", "class_idx", "run_id", "produced_at", "n_nan", "n_rows")
     assert rows(got) == rows(expected)
+
+
+def test_snapshot_merge_skips_a_replayed_batch(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from maskframe.streaming.snapshots import SnapshotTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = SnapshotTable(spark, str(tmp_path / "t"), ["k"], schema)
+    table.merge(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    # A batch replayed after a failure arrives with the same id: it must not be applied twice.
+    table.merge(spark.createDataFrame([("a", 99)], schema), 0)
+    assert rows(table.read()) == [("a", 1), ("b", 1)]
+    table.merge(spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
+    assert rows(table.read()) == [("a", 1), ("b", 2), ("c", 2)]
+    assert table.committed_batch() == 1
