@@ -351,3 +351,13 @@ SELECT split.image_id, split.defect_count, split.split,
 FROM split JOIN cur ON split.image_id = cur.image_id
 LEFT JOIN canon ON cur.image_id = canon.image_id AND cur.class_id = canon.class_id
 GROUP BY split.image_id, split.defect_count, split.split"""
+
+CHANNEL_POSITION_CHECK_SQL = "WITH " + CURRENT_LABELS_CTE + """,
+placed AS (
+    SELECT image_id, class_id, has_defect,
+           CAST(row_number() OVER (PARTITION BY image_id ORDER BY class_id) - 1 AS INTEGER) AS position,
+           CAST(count(*) OVER (PARTITION BY image_id) AS INTEGER) AS n_rows
+    FROM cur
+)
+SELECT image_id, class_id, position, class_id - 1 AS expected_channel, has_defect, n_rows
+FROM placed WHERE position <> class_id - 1"""

@@ -37,6 +37,7 @@ CASES = [
     (training.annotations_of_split, training.ANNOTATIONS_OF_SPLIT_SQL),
     (training.stack_masks, training.STACK_MASKS_SQL),
     (training.training_table_build, training.TRAINING_TABLE_BUILD_SQL),
+    (training.channel_position_check, training.CHANNEL_POSITION_CHECK_SQL),
     (prediction.class_params_load, prediction.CLASS_PARAMS_LOAD_SQL),
     (prediction.seg_logits_ingest, prediction.SEG_LOGITS_INGEST_SQL),
     (prediction.threshold_cells, prediction.THRESHOLD_CELLS_SQL),
