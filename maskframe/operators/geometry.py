@@ -33,14 +33,21 @@ def runs_to_segments(starts: np.ndarray, lens: np.ndarray, height: int):
 
 
 def mask_to_segments(mask: np.ndarray):
-    """Segments of a boolean raster of shape (height, width), sorted by (x, y0)."""
-    padded = np.zeros((mask.shape[0] + 2, mask.shape[1]), dtype=np.int8)
-    padded[1:-1] = mask
-    step = np.diff(padded, axis=0)
-    # Transposing makes nonzero() return positions ordered by column, then row.
-    sx, sy = np.nonzero(step.T == 1)
-    ex, ey = np.nonzero(step.T == -1)
-    return sx.astype(np.int64), sy.astype(np.int64), (ey - 1).astype(np.int64)
+    """Segments of a boolean raster of shape (height, width), sorted by (x, y0).
+
+    The raster is copied column by column into a contiguous array padded with an off pixel at
+    both ends of every column, so one scan of the row-to-row changes finds every segment start
+    (+1) and end (-1) in column, then row order; within a column they alternate.
+    """
+    h = mask.shape[0]
+    cols = np.zeros((mask.shape[1], h + 2), dtype=np.int8)
+    cols[:, 1:-1] = mask.T
+    step = np.diff(cols, axis=1)
+    changes = np.flatnonzero(step)
+    kind = step.ravel()[changes]
+    starts = changes[kind == 1]
+    ends = changes[kind == -1]
+    return (starts // (h + 1)).astype(np.int64), (starts % (h + 1)).astype(np.int64), (ends % (h + 1) - 1).astype(np.int64)
 
 
 def component_roots(x: np.ndarray, y0: np.ndarray, y1: np.ndarray) -> np.ndarray:

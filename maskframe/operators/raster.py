@@ -51,29 +51,23 @@ def _plan(height: int, width: int, out_h: int, out_w: int):
     return tuple((idx.ravel(), wt.ravel()) for idx, wt in corners)
 
 
-@lru_cache(maxsize=16)
-def _axis_matrix(n_src: int, n_dst: int) -> np.ndarray:
-    """Dense (n_dst, n_src) interpolation matrix of one axis: rows hold 1 - f and f."""
-    i0, i1, f = _axis_weights(n_src, n_dst)
-    m = np.zeros((n_dst, n_src))
-    rows = np.arange(n_dst)
-    np.add.at(m, (rows, i0), 1 - f)
-    np.add.at(m, (rows, i1), f)
-    return m
-
-
 def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
     """Upsample a (height, width) map to (out_h, out_w) in double precision.
 
     The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Maps without NaN
-    use two small matrix products (rows, then columns); maps with NaN use explicit gathers so
-    that any NaN among the four source cells with non-zero weight makes the output NaN.
+    are interpolated separably: rows first (two source rows per output row), then columns
+    (two gathered columns per output column), about four operations per output value. Maps
+    with NaN use explicit gathers so that any NaN among the four source cells with non-zero
+    weight makes the output NaN.
     """
     src = np.asarray(values, dtype=np.float64).reshape(-1)
     nan = np.isnan(src)
     if not nan.any():
         grid = src.reshape(height, width)
-        return _axis_matrix(height, out_h) @ grid @ _axis_matrix(width, out_w).T
+        y0, y1, fy = _axis_weights(height, out_h)
+        x0, x1, fx = _axis_weights(width, out_w)
+        rows = grid[y0] * (1 - fy)[:, None] + grid[y1] * fy[:, None]
+        return rows[:, x0] * (1 - fx) + rows[:, x1] * fx
     clean = np.where(nan, 0.0, src)
     (i00, w00), (i10, w10), (i01, w01), (i11, w11) = _plan(height, width, out_h, out_w)
     out = w00 * clean[i00]
