@@ -33,15 +33,20 @@ def runs_to_segments(starts: np.ndarray, lens: np.ndarray, height: int):
 
 
 def mask_to_segments(mask: np.ndarray):
-    """Segments of a boolean raster of shape (height, width), sorted by (x, y0).
+    """Segments of a boolean raster of shape (height, width), sorted by (x, y0)."""
+    return column_mask_to_segments(mask.T)
 
-    The raster is copied column by column into a contiguous array padded with an off pixel at
-    both ends of every column, so one scan of the row-to-row changes finds every segment start
-    (+1) and end (-1) in column, then row order; within a column they alternate.
+
+def column_mask_to_segments(columns: np.ndarray):
+    """Segments of a boolean raster given column by column, shape (width, height).
+
+    The columns are copied into a contiguous array padded with an off pixel at both ends of
+    every column, so one scan of the row-to-row changes finds every segment start (+1) and end
+    (-1) in column, then row order; within a column they alternate.
     """
-    h = mask.shape[0]
-    cols = np.zeros((mask.shape[1], h + 2), dtype=np.int8)
-    cols[:, 1:-1] = mask.T
+    h = columns.shape[1]
+    cols = np.zeros((columns.shape[0], h + 2), dtype=np.int8)
+    cols[:, 1:-1] = columns
     step = np.diff(cols, axis=1)
     changes = np.flatnonzero(step)
     kind = step.ravel()[changes]

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import HEIGHT, WIDTH
 from maskframe.operators.geometry import (
+    column_mask_to_segments,
     component_table,
-    mask_to_segments,
     runs_text,
     segments_to_runs,
 )
@@ -51,23 +51,23 @@ def _plan(height: int, width: int, out_h: int, out_w: int):
     return tuple((idx.ravel(), wt.ravel()) for idx, wt in corners)
 
 
-def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
-    """Upsample a (height, width) map to (out_h, out_w) in double precision.
+def _upsample_columns(grid: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Separable bilinear upsampling of a NaN-free (height, width) grid, returned column by
+    column as an (out_w, out_h) array: rows first (two source rows per output row), then two
+    gathered columns per output column, about four operations per output value."""
+    height, width = grid.shape
+    y0, y1, fy = _axis_weights(height, out_h)
+    x0, x1, fx = _axis_weights(width, out_w)
+    rows_t = np.ascontiguousarray((grid[y0] * (1 - fy)[:, None] + grid[y1] * fy[:, None]).T)
+    out = rows_t[x0]
+    out *= (1 - fx)[:, None]
+    right = rows_t[x1]
+    right *= fx[:, None]
+    out += right
+    return out
 
-    The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Maps without NaN
-    are interpolated separably: rows first (two source rows per output row), then columns
-    (two gathered columns per output column), about four operations per output value. Maps
-    with NaN use explicit gathers so that any NaN among the four source cells with non-zero
-    weight makes the output NaN.
-    """
-    src = np.asarray(values, dtype=np.float64).reshape(-1)
-    nan = np.isnan(src)
-    if not nan.any():
-        grid = src.reshape(height, width)
-        y0, y1, fy = _axis_weights(height, out_h)
-        x0, x1, fx = _axis_weights(width, out_w)
-        rows = grid[y0] * (1 - fy)[:, None] + grid[y1] * fy[:, None]
-        return rows[:, x0] * (1 - fx) + rows[:, x1] * fx
+
+def _upsample_with_nan(src: np.ndarray, nan: np.ndarray, height: int, width: int, out_h: int, out_w: int) -> np.ndarray:
     clean = np.where(nan, 0.0, src)
     (i00, w00), (i10, w10), (i01, w01), (i11, w11) = _plan(height, width, out_h, out_w)
     out = w00 * clean[i00]
@@ -79,6 +79,25 @@ def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, o
     return out.reshape(out_h, out_w)
 
 
+def bilinear(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
+    """Upsample a (height, width) map to (out_h, out_w) in double precision.
+
+    The value is w00*a + w10*b + w01*c + w11*d over the four neighbours. Maps without NaN
+    are interpolated separably; maps with NaN use explicit gathers so that any NaN among the
+    four source cells with non-zero weight makes the output NaN.
+    """
+    return bilinear_columns(values, height, width, out_h, out_w).T
+
+
+def bilinear_columns(values: np.ndarray, height: int, width: int, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
+    """Same values as ``bilinear``, laid out column by column: shape (out_w, out_h)."""
+    src = np.asarray(values, dtype=np.float64).reshape(-1)
+    nan = np.isnan(src)
+    if not nan.any():
+        return _upsample_columns(src.reshape(height, width), out_h, out_w)
+    return np.ascontiguousarray(_upsample_with_nan(src, nan, height, width, out_h, out_w).T)
+
+
 def _sigmoid(v):
     with np.errstate(over="ignore"):
         return 1.0 / (1.0 + np.exp(-v))
@@ -112,13 +131,16 @@ def probability_on(values: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def post_process(values: np.ndarray, threshold: float, min_size: int):
-    """Threshold a full-size map, keep 8-connected components larger than ``min_size``.
+    """Threshold a full-size (height, width) map, keep 8-connected components larger than
+    ``min_size``. Returns the canonical RLE of kept pixels and the counts of the filter."""
+    return post_process_columns(np.ascontiguousarray(values.T), threshold, min_size)
 
-    Returns the canonical RLE of kept pixels and the counts of the filter.
-    """
-    on = probability_on(values, threshold)
-    height = on.shape[0]
-    x, y0, y1 = mask_to_segments(on)
+
+def post_process_columns(columns: np.ndarray, threshold: float, min_size: int):
+    """``post_process`` of a map given column by column, shape (width, height)."""
+    on = probability_on(columns, threshold)
+    height = on.shape[1]
+    x, y0, y1 = column_mask_to_segments(on)
     on_area = int((y1 - y0 + 1).sum()) if x.size else 0
     if x.size == 0:
         return "", 0, 0, 0, 0
@@ -144,8 +166,8 @@ def _predict(batches: Iterator[pd.DataFrame], out_h: int, out_w: int) -> Iterato
     for pdf in batches:
         rows = []
         for rec in pdf.itertuples(index=False):
-            full = bilinear(rec.logits, rec.height, rec.width, out_h, out_w)
-            rle, n_comp, n_kept, on_area, kept_area = post_process(full, rec.threshold, rec.min_size)
+            columns = bilinear_columns(rec.logits, rec.height, rec.width, out_h, out_w)
+            rle, n_comp, n_kept, on_area, kept_area = post_process_columns(columns, rec.threshold, rec.min_size)
             rows.append((rec.image_id, rec.class_idx, rle, n_comp, n_kept, on_area, kept_area))
         yield pd.DataFrame(
             rows, columns=["image_id", "class_idx", "encoded_pixels", "n_components", "n_kept", "on_area", "kept_area"]
