@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskframe.llm.graph import connected_components, stored
@@ -25,15 +25,18 @@ MIN_SIMILARITY_PERCENT = 75
 
 #: Hashes of a signature, sorted orders over it, and equal leading hashes that make a region.
 #: A pair at the threshold shares no region with probability (1 - 0.75 ** 3) ** 24, about 2 in a million.
-HASHES = 128
+HASHES = 256
 ORDERS = 24
 DEPTH = 3
 
 #: Neighbours in an order that a document is compared with, and links it proposes in the first pass.
-NEIGHBOURS = 512
+NEIGHBOURS = 2048
 FIRST_LINKS = 3
-#: Signatures that agree less than this are not worth confirming: over three standard errors below the threshold.
-LEAST_AGREEMENT = 0.62
+#: Signatures that agree less than this are not worth confirming: three standard errors below the threshold.
+LEAST_AGREEMENT = 0.67
+
+#: So many document ids are broadcast at most (some tens of megabytes); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _RANDOM = np.random.default_rng(77)
 _FACTORS = _RANDOM.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -101,11 +104,12 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
 
     ``rows`` hold ``region``, ``place`` (the order within the region), ``node``, ``n_shingles``, ``signature``
     and ``component``, sorted within partitions. Pairs inside one component are left out. With ``most``,
-    a pair is kept only if it is among that many best ones of either document.
+    a pair is kept only if it is among that many best ones of either document. Without, all pairs are
+    given, each by the first order whose region for both was compared whole (``whole`` has a bit for each such order).
     """
     ship_package(rows.sparkSession)
 
-    def pairs_of(region: np.ndarray, node: np.ndarray, size: np.ndarray, signature: np.ndarray, component: np.ndarray, old: int) -> pa.RecordBatch:
+    def pairs_of(region: np.ndarray, node: np.ndarray, size: np.ndarray, component: np.ndarray, turn: np.ndarray, whole: np.ndarray, signature: np.ndarray, old: int) -> pa.RecordBatch:
         found, at = [], np.arange(len(region))
         for ahead in range(1, NEIGHBOURS + 1):
             at = at[at + ahead < len(region)]
@@ -125,6 +129,11 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
             first = np.searchsorted(ends, ends)
             keep = np.unique(which[order[np.arange(len(ends)) - first < most]])
             a, b = a[keep], b[keep]
+        elif len(a):
+            meet = (signature[a, : ORDERS * DEPTH] == signature[b, : ORDERS * DEPTH]).reshape(-1, ORDERS, DEPTH).all(2)
+            meet &= (whole[a][:, None] >> np.arange(ORDERS)) & 1 > 0
+            ours = ~meet.any(1) | (meet.argmax(1) == turn[a])
+            a, b = a[ours], b[ours]
         low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
         return pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
@@ -133,14 +142,13 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            own = [batch.column(c).to_numpy() for c in ("region", "node", "n_shingles", "component")]
+            own = [batch.column(c).to_numpy() for c in ("region", "node", "n_shingles", "component", "turn", "whole")]
             own.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES))
             old = 0
             if last is not None:
                 old = len(last[0])
                 own = [np.concatenate(x) for x in zip(last, own)]
-            region, node, size, component, signature = own
-            yield pairs_of(region, node, size, signature, component, old)
+            yield pairs_of(*own, old)
             last = [x[-NEIGHBOURS:] for x in own]
 
     return rows.mapInArrow(run, "a long, b long").distinct()
@@ -179,9 +187,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowded = placed.join(shared, "region").join(nodes.select("node", "n_shingles", "signature"), "node")
     place = _prefix(DEPTH, 8)
     # A region of few documents stays in one partition; a larger one is dealt by the rest of the order.
-    crowded = stored(crowded.select("region", "node", "n_shingles", "signature", place.alias("place"), F.when(F.col("n") > NEIGHBOURS, place).alias("part")), "regions")
-
-    wanted = crowded.select(F.col("node").alias("doc_id")).distinct()
+    large = F.col("n") > NEIGHBOURS
+    whole = F.bit_or(F.when(large, F.lit(0)).otherwise(F.expr("shiftleft(1, turn)"))).over(Window.partitionBy("node"))
+    crowded = crowded.select("region", "turn", "node", "n_shingles", "signature", whole.alias("whole"), place.alias("place"), F.when(large, place).alias("part"))
+    crowded = stored(crowded, "regions")
+
+    wanted = stored(crowded.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)  # the texts then stay where they are
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
     sets = stored(map_slices(texts, ["doc_id"], _set_rows, "shingles array<bigint>").withColumnRenamed("doc_id", "node"), "sets")
 
