@@ -141,7 +141,7 @@ def token_graph(texts: list[str], found: list[list[Span]]) -> TokenGraph:
                     far.append((seen[key], node))
                 seen[key] = node
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
-    return TokenGraph(np.array(text, np.int64), pairs(spans), np.array(features, float).reshape(len(text), -1), np.array(labels, np.int64), pairs(near), pairs(far))
+    return TokenGraph(np.array(text, np.int64), pairs(spans), np.array(features, float).reshape(len(text), len(token_features(""))), np.array(labels, np.int64), pairs(near), pairs(far))
 
 
 @dataclass

@@ -35,57 +35,40 @@ def longest_repeats(words: np.ndarray, text: np.ndarray, least: int) -> np.ndarr
     """For each word, the length of the longest passage that starts there and occurs again in its text.
 
     ``words`` are word hashes and ``text`` the ascending text number of each word. Lengths below
-    ``least`` count as 0. Only suffixes whose first ``least`` words repeat are sorted: prefix
-    doubling refines their order until all are distinct, and the LCP of neighbours in the final
-    order follows from the ranks kept at each doubling step.
+    ``least`` count as 0. The suffix array is built by prefix doubling, which goes on only for suffixes
+    that are still equal; the ranks kept at each step then give the LCP of neighbours.
     """
     n = len(words)
     longest = np.zeros(n, np.int64)
-    if n < least + 1:
-        return longest
-    gram = np.zeros(n - least + 1, np.uint64)
-    for k in range(least):
-        gram = mix(gram + words[k : n - least + 1 + k])
-    whole = text[: n - least + 1] == text[least - 1 :]
-    gram = mix(gram ^ (text[: len(gram)].astype(np.uint64) * _ODD[0]))
-    at = np.flatnonzero(whole)
-    rank, count = _groups(gram[at])
-    at, rank = at[count > 1], rank[count > 1]
-    if not len(at):
-        return longest
-    # slot maps a word position to its place among the sorted suffixes; the last slot stands for "not repeated".
-    m = len(at)
-    slot = np.full(n + 1, m)
-    slot[at] = np.arange(m)
-    rank = np.unique(rank, return_inverse=True)[1]
-    levels, step = [rank], least
-    while len(np.unique(rank)) < m:
-        after = slot[np.minimum(at + step, n)]
-        # A suffix that is not repeated beyond here differs from all others: it gets a negative rank of its own.
-        follow = np.where(after < m, rank[np.minimum(after, m - 1)], -1 - np.arange(m))
-        order = np.lexsort((follow, rank))
-        r, f = rank[order], follow[order]
-        fresh = np.concatenate([[True], (r[1:] != r[:-1]) | (f[1:] != f[:-1])])
-        rank = np.empty(m, np.int64)
-        rank[order] = np.cumsum(fresh) - 1
+    # A suffix's rank is its place in the order so far; suffixes that are equal so far share the first place.
+    _, rank, counts = np.unique(mix(words ^ (text.astype(np.uint64) * _ODD[0])), return_inverse=True, return_counts=True)
+    rank = np.append((np.cumsum(counts) - counts)[rank], -1)
+    equal = np.flatnonzero(np.append(counts, 0)[np.searchsorted(np.cumsum(counts), rank[:n], side="right")] > 1)
+    levels, step = [rank], 1
+    while len(equal):
+        after = np.minimum(equal + step, n)
+        follow = np.where(text[np.minimum(after, n - 1)] == text[equal], rank[after], -1)
+        order = np.lexsort((follow, rank[equal]))
+        equal, follow = equal[order], follow[order]
+        old = rank[equal]
+        place = np.arange(len(equal))
+        group = np.append(True, old[1:] != old[:-1])
+        part = group | np.append(True, follow[1:] != follow[:-1])
+        begins = np.maximum.accumulate(np.where(part, place, 0))
+        rank = rank.copy()
+        rank[equal] = old + begins - np.maximum.accumulate(np.where(group, place, 0))
         levels.append(rank)
+        equal = equal[~(part & np.append(part[1:], True))]
         step *= 2
-    order = np.argsort(rank)
-    a, b = at[order[:-1]], at[order[1:]]
-    lcp = np.zeros(m - 1, np.int64)
+    order = np.argsort(rank[:n])
+    a, b = order[:-1], order[1:]
+    # Only neighbours that agree in the largest power of two up to `least` can reach it.
+    near = levels[min(least.bit_length(), len(levels)) - 1]
+    a, b = a[near[a] == near[b]], b[near[a] == near[b]]
+    lcp = np.zeros(len(a), np.int64)
     for k in range(len(levels) - 1, -1, -1):
-        sa, sb = slot[np.minimum(a + lcp, n)], slot[np.minimum(b + lcp, n)]
-        both = (sa < m) & (sb < m)
-        ranks = levels[k]
-        same = both & (ranks[np.minimum(sa, m - 1)] == ranks[np.minimum(sb, m - 1)])
-        lcp += same * (least << k)
-    open_ = np.flatnonzero(lcp > 0)
-    for _ in range(least):  # fewer than `least` words can still match: compare them one by one
-        i, j = a[open_] + lcp[open_], b[open_] + lcp[open_]
-        fits = np.maximum(i, j) < n
-        i, j = np.minimum(i, n - 1), np.minimum(j, n - 1)
-        open_ = open_[fits & (words[i] == words[j]) & (text[i] == text[a[open_]]) & (text[j] == text[b[open_]])]
-        lcp[open_] += 1
+        lcp += (levels[k][np.minimum(a + lcp, n)] == levels[k][np.minimum(b + lcp, n)]).astype(np.int64) << k
+    lcp[lcp < least] = 0
     np.maximum.at(longest, a, lcp)
     np.maximum.at(longest, b, lcp)
     return longest

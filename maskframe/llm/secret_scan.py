@@ -1,6 +1,6 @@
 """Secret scans: candidate strings, and a random forest that removes false positives.
 
-Candidates are long unbroken strings with a digit. Each is described by its length, how often its
+Candidates are long unbroken strings that have a digit or a known format. Each is described by its length, how often its
 characters change class, how much of it is covered by dictionary words, whether it is part of
 a path or address, and the words before it. The forest is trained from labelled findings.
 """
@@ -32,6 +32,8 @@ REPLACEMENT = "[SECRET]"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 #: Public formats of credentials, and names that credentials are assigned to.
 _FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9A-Za-z]{24,}|eyJ[A-Za-z0-9_-]{10,}")
+#: A text without any of these has no candidate.
+_MAY_HOLD = "[0-9]|AKIA|gh[pousr]_|xox|AIza|sk_live_|eyJ"
 _ASSIGNED = re.compile(r"(?:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
 _NAMED = re.compile(r"password|passwd|secret|token|key|credential|auth", re.IGNORECASE)
 FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "assigned", "named", "plain_words")
@@ -93,7 +95,7 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for m in _CANDIDATE.finditer(text):
-                    if any(c.isdigit() for c in m[0]):
+                    if any(c.isdigit() for c in m[0]) or _FORMATS.fullmatch(m[0]):
                         rows.append(row)
                         digest = hashlib.sha256(m[0].encode()).hexdigest()
                         found.append([*m.span(), digest, float(known_secret(text, *m.span())), *describe(text, *m.span(), shared.value)])
@@ -104,7 +106,7 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start int, end int, digest string, " + ", ".join(f"{c} double" for c in ("known", *FEATURES))
-    return docs.select("doc_id", "text").where(F.col("text").rlike("[0-9]")).mapInArrow(run, schema)
+    return docs.select("doc_id", "text").where(F.col("text").rlike(_MAY_HOLD)).mapInArrow(run, schema)
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
