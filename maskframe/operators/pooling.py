@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskframe.constants import CLASS_INDICES, N_FEATURES, N_POOLED
+from maskframe.constants import N_FEATURES, N_POOLED
 from maskframe.operators.raster import sigmoid
 
 
@@ -33,19 +33,20 @@ def concat_pool(tiles: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
 
 
 def usable_head(weights: DataFrame, n_pooled: int = N_POOLED) -> DataFrame:
-    """Head rows of classes 0..3 with a full weight vector; at most four rows (broadcast-safe)."""
-    ok = weights.where(F.col("class_idx").between(0, 3) & (F.size("weights") == n_pooled))
+    """Head rows with a full weight vector, one per class."""
+    ok = weights.where(F.size("weights") == n_pooled)
     return ok.groupBy("class_idx").agg(F.first("bias").alias("bias"), F.first("weights").alias("weights"))
 
 
 def linear_scores(pooled: DataFrame, head: DataFrame) -> DataFrame:
     """score = bias + weights . pooled and its sigmoid, per (image_id, class_idx).
 
-    Each image is paired with the class indices by a generator and then equi-joined with
-    the broadcast head, so no cross join is planned.
+    Each image is paired with the head's class indices by a generator and then equi-joined with
+    the head, so no cross join is planned. The head's classes (a model's outputs) are read first.
     """
-    per_class = pooled.select("image_id", "pooled", F.explode(F.array(*[F.lit(c) for c in CLASS_INDICES])).alias("class_idx"))
-    joined = per_class.join(F.broadcast(head), "class_idx")
+    classes = sorted(r[0] for r in head.select("class_idx").collect())
+    listed = F.array(*map(F.lit, classes)).cast("array<int>")
+    joined = pooled.select("image_id", "pooled", F.explode(listed).alias("class_idx")).join(head, "class_idx")
     dot = F.aggregate(
         F.zip_with("weights", "pooled", lambda w, v: w * v), F.lit(0.0).cast("double"), lambda acc, x: acc + x
     )

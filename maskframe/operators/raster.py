@@ -113,7 +113,7 @@ def _passing_logit(threshold: float) -> float:
     if _sigmoid(-np.inf) > threshold:
         return -np.inf
     if not _sigmoid(np.inf) > threshold:
-        return np.inf
+        return np.nan  # no cell passes, not even an infinite one
     lo, hi = -1e308, 1e308
     while True:
         mid = lo / 2 + hi / 2

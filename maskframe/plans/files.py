@@ -28,7 +28,7 @@ def file_name(origin: Column) -> Column:
 
 
 def _size_ok(n_channels_ok: Column) -> Column:
-    return n_channels_ok & (F.octet_length("data") == F.col("height") * F.col("width") * F.col("n_channels"))
+    return n_channels_ok & (F.octet_length("data") == F.col("height").cast("decimal(10,0)") * F.col("width") * F.col("n_channels"))
 
 
 def image_file_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +123,7 @@ def _mask_reason() -> Column:
     return (
         F.when(~name.rlike(_MASK_NAME), F.lit("bad_name"))
         .when(F.col("n_channels") != 1, F.lit("bad_channels"))
-        .when(F.octet_length("data") != F.col("height") * F.col("width"), F.lit("bad_size"))
+        .when(F.octet_length("data") != F.col("height").cast("bigint") * F.col("width"), F.lit("bad_size"))
     )
 
 
@@ -167,7 +167,9 @@ def _centre_source(index: Column, n_src: int, n_dst: Column) -> Column:
 def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
     """Stored mask files against label masks sampled down to each file's grid.
 
-    Per (image_id, class_id) with a usable file and a current label: areas at file scale,
+    Per (image_id, class_id) with a usable file or a current defect; the side that is missing is an
+    empty mask, and ``in_files`` / ``in_labels`` tell which are there. Labels without a file are
+    measured on the full raster. Given are: areas at file scale,
     shared pixels, mismatched pixels, Dice, and whether the two canonical RLE strings are
     equal. Label runs are split into column segments; a file column takes the label column
     under its centre and a file row range the label rows under their centres, so no pixel of
@@ -176,7 +178,7 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
     files = mask_file_ingest(spark, root)
     labels = current(spark, root).where(F.col("has_defect")).select("image_id", "class_id", "encoded_pixels")
     sizes = files.select("image_id", "class_id", F.col("height").alias("fh"), F.col("width").alias("fw"))
-    labelled = labels.join(sizes, ["image_id", "class_id"])
+    labelled = labels.join(sizes, ["image_id", "class_id"], "left").fillna({"fh": HEIGHT, "fw": WIDTH})
     key = ["image_id", "class_id", "fh", "fw"]
     runs = labelled.select(*key, F.inline(decoded_runs(F.col("encoded_pixels"))))
     segs = column_segments(merge_intervals(runs, key), key, HEIGHT)
@@ -201,8 +203,14 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
     both = label_small.unionByName(file_runs)
     ov = overlap_by_sets(both, ["image_id", "class_id"], "side", ["file", "label"], [("file", "label")])
     label_rle = collect_mask(label_small.drop("side"), key).select("image_id", "class_id", F.col("encoded_pixels").alias("label_rle"))
-    pairs = files.join(labels.select("image_id", "class_id"), ["image_id", "class_id"]).select(
-        "image_id", "class_id", "origin", F.col("encoded_pixels").alias("file_rle")
+    present = labels.select("image_id", "class_id", F.lit(True).alias("in_labels"))
+    pairs = files.join(present, ["image_id", "class_id"], "full_outer").select(
+        "image_id",
+        "class_id",
+        "origin",
+        F.coalesce("encoded_pixels", F.lit("")).alias("file_rle"),
+        F.col("origin").isNotNull().alias("in_files"),
+        F.coalesce("in_labels", F.lit(False)).alias("in_labels"),
     )
     out = pairs.join(ov, ["image_id", "class_id"], "left").join(label_rle, ["image_id", "class_id"], "left")
     a = F.coalesce("area_file", F.lit(0))
@@ -218,6 +226,8 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
         (a + b - 2 * o).cast("bigint").alias("mismatched"),
         dice(o, a, b).alias("dice"),
         (F.col("file_rle") == F.coalesce("label_rle", F.lit(""))).alias("same_runs"),
+        "in_files",
+        "in_labels",
     )
 
 

@@ -139,7 +139,7 @@ def classification_table(spark: SparkSession, root: str) -> DataFrame:
     thresholds = class_params(spark, root).select("class_idx", "cls_threshold")
     joined = keys.join(scores, ["image_id", "class_idx"], "left").join(F.broadcast(thresholds), "class_idx", "left")
     threshold = F.coalesce("cls_threshold", F.lit(0.5))
-    flag = F.when(F.col("probability") > threshold, F.lit("1")).otherwise(F.lit(""))
+    flag = F.when(~F.isnan("probability") & (F.col("probability") > threshold), F.lit("1")).otherwise(F.lit(""))
     return joined.select("line_no", "image_class_id", flag.alias("encoded_pixels"))
 
 
@@ -149,8 +149,10 @@ def classification_submission(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_logits(spark: SparkSession, root: str) -> DataFrame:
     newest = newest_class_logits(read_table(spark, root, "cls_logits"))
-    thresholds = class_params(spark, root).select("class_idx", "cls_threshold")
-    joined = newest.join(F.broadcast(thresholds), "class_idx", "left")
+    # Every class of the parameter table counts here, also one that has no segmentation parameters.
+    params = read_table(spark, root, "cls_params")
+    thresholds = params.groupBy("class_idx").agg(F.first("threshold", ignorenulls=True).alias("cls_threshold"))
+    joined = newest.join(thresholds, "class_idx", "left")
     prob = F.when(F.col("logit").isNotNull(), sigmoid(F.col("logit")))
     flag = F.when(prob > F.coalesce("cls_threshold", F.lit(0.5)), 1).otherwise(0)
     return joined.select(
@@ -351,7 +353,7 @@ pooled AS (
            list(CAST(mx AS DOUBLE) ORDER BY i) || list(CAST(av AS DOUBLE) ORDER BY i) AS pooled
     FROM per_elem p JOIN n_tiles n ON p.image_id = n.image_id GROUP BY p.image_id, n.n
 ),
-head AS (SELECT class_idx, bias, weights FROM head_weights WHERE class_idx BETWEEN 0 AND 3 AND len(weights) = 64),
+head AS (SELECT class_idx, bias, weights FROM head_weights WHERE len(weights) = 64),
 scores AS (
     SELECT p.image_id, h.class_idx,
            h.bias + list_sum(list_transform(generate_series(1, 64), lambda i: h.weights[i] * p.pooled[i])) AS score
@@ -367,7 +369,7 @@ SELECT k.image_id, k.class_idx, CAST(k.height * k.width AS INTEGER) AS n_cells,
        CAST(len(list_filter(k.logits, lambda v: NOT isnan(v) AND 1.0 / (1.0 + exp(-CAST(v AS DOUBLE))) > p.threshold)) AS INTEGER) AS n_on
 FROM kept k JOIN params p ON k.class_idx = p.class_idx"""
 
-CLASSIFY_LOGITS_SQL = "WITH " + _PARAMS_CTE + """,
+CLASSIFY_LOGITS_SQL = "WITH " + """
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY image_id, class_idx
                                  ORDER BY produced_at DESC, (logit IS NOT NULL AND NOT isnan(logit)) DESC, logit DESC) AS rn
@@ -376,8 +378,8 @@ ranked AS (
 newest AS (SELECT image_id, class_idx, CASE WHEN NOT isnan(logit) THEN logit END AS logit FROM ranked WHERE rn = 1)
 SELECT n.image_id, n.class_idx, n.image_id || '_' || CAST(n.class_idx + 1 AS VARCHAR) AS image_class_id,
        1.0 / (1.0 + exp(-CAST(n.logit AS DOUBLE))) AS probability,
-       CAST(CASE WHEN 1.0 / (1.0 + exp(-CAST(n.logit AS DOUBLE))) > coalesce(p.cls_threshold, 0.5) THEN 1 ELSE 0 END AS INTEGER) AS flag
-FROM newest n LEFT JOIN params p ON n.class_idx = p.class_idx"""
+       CAST(CASE WHEN 1.0 / (1.0 + exp(-CAST(n.logit AS DOUBLE))) > coalesce(p.threshold, 0.5) THEN 1 ELSE 0 END AS INTEGER) AS flag
+FROM newest n LEFT JOIN cls_params p ON n.class_idx = p.class_idx"""
 
 COMPOSE_KEY_SQL = """
 SELECT DISTINCT image_id, class_idx, image_id || '_' || CAST(class_idx + 1 AS VARCHAR) AS image_class_id

@@ -36,6 +36,11 @@ def dice_per_key(submission: DataFrame, truth: DataFrame, smooth: float = DICE_S
     sub = submission.select(
         key_image_id(k).alias("image_id"), key_class_id(k).alias("class_id"), blank_to_null(F.col("encoded_pixels")).alias("pred")
     ).where(F.col("image_id").isNotNull())
+    return dice_of_masks(sub, truth, smooth)
+
+
+def dice_of_masks(sub: DataFrame, truth: DataFrame, smooth: float = DICE_SMOOTH) -> DataFrame:
+    """``dice_per_key`` for predictions given as image_id, class_id and ``pred`` (RLE, null = blank)."""
     tru = truth.select(*KEY, F.col("encoded_pixels").alias("truth"), F.lit(True).alias("scored"))
     pairs = sub.join(tru, KEY, "left")
     sides = pairs.select(

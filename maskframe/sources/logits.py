@@ -16,7 +16,7 @@ def map_reason(class_idx: Column, height: Column, width: Column, logits: Column)
     return (
         F.when(class_idx.isNull() | ~class_idx.between(0, 3), F.lit("bad_class"))
         .when(height.isNull() | width.isNull() | (height < 1) | (width < 1), F.lit("bad_size"))
-        .when(logits.isNull() | (F.size(logits) != height * width), F.lit("bad_length"))
+        .when(logits.isNull() | (F.size(logits) != height.cast("bigint") * width), F.lit("bad_length"))
     )
 
 

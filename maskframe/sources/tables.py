@@ -91,6 +91,7 @@ SCHEMAS = {
     "defect_annotations": DEFECT_ANNOTATIONS,
     "submission_keys": SUBMISSION_KEYS,
     "seg_logits": SEG_LOGITS,
+    "holdout_logits": SEG_LOGITS,
     "cls_logits": CLS_LOGITS,
     "feature_tiles": FEATURE_TILES,
     "image_files": FILE_SCAN,

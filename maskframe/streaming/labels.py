@@ -35,11 +35,11 @@ DAILY_SCHEMA = T.StructType(
 
 
 def label_feed(spark: SparkSession, folder: str, glob: str = "defect_annotations.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw label rows of ``folder`` (files matching ``glob``) read as a stream."""
-    reader = spark.readStream.schema(DEFECT_ANNOTATIONS).option("pathGlobFilter", glob)
+    """Raw label rows read as a stream from what matches ``glob`` in ``folder``: files, or table folders of part files."""
+    reader = spark.readStream.schema(DEFECT_ANNOTATIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{glob}}}")
 
 
 def _quarantine_query(ingested: DataFrame, out: str, checkpoint: str):

@@ -29,10 +29,10 @@ KEPT_SCHEMA = T.StructType(
 
 
 def map_feed(spark: SparkSession, folder: str, glob: str = "seg_logits.parquet", files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SEG_LOGITS).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SEG_LOGITS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{glob}}}")
 
 
 def run_map_upsert(feed: DataFrame, folder: str) -> SnapshotTable:

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 TABLES = [
-    "defect_annotations", "submission_keys", "seg_logits", "cls_logits", "feature_tiles",
+    "defect_annotations", "submission_keys", "seg_logits", "holdout_logits", "cls_logits", "feature_tiles",
     "image_files", "mask_files", "seg_params", "cls_params", "head_weights",
 ]
 
