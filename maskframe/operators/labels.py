@@ -110,6 +110,6 @@ def first_and_current_versions(versions: DataFrame) -> DataFrame:
 
 def write_label_tables(ingested: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write 'ok' rows to the clean label table and every other row, with its status, to the
-    quarantine table (both Parquet, replaced as a whole)."""
-    clean_labels(ingested).write.mode("overwrite").parquet(clean_path)
-    quarantined_labels(ingested).write.mode("overwrite").parquet(quarantine_path)
+    quarantine table (both Parquet, in new folders)."""
+    clean_labels(ingested).write.parquet(clean_path)
+    quarantined_labels(ingested).write.parquet(quarantine_path)

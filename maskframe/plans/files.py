@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import CLASSES, HEIGHT, WIDTH
 from maskframe.functions.rle import decoded_runs
-from maskframe.operators.images import channel_first, mask_file_rle, normalized, rgb_and_means
+from maskframe.operators.images import channel_first, mask_file_rle, model_input, rgb_and_means
 from maskframe.operators.overlap import dice, overlap_by_sets
 from maskframe.operators.runs import collect_mask, column_segments, merge_intervals
 from maskframe.plans.labels import CURRENT_LABELS_CTE, current
@@ -68,42 +68,35 @@ def image_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return files.select("origin", _image_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
-def usable_images(spark: SparkSession, root: str) -> DataFrame:
+def usable_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Image files that pass all checks, with their bytes as stored."""
     ship_package(spark)
     files = read_table(spark, root, "image_files").where(_image_reason().isNull())
-    converted = files.select(
-        file_name(F.col("origin")).alias("image_id"),
-        split_of(F.col("origin")).alias("split"),
-        "height",
-        "width",
-        "n_channels",
-        rgb_and_means(F.col("data"), F.col("n_channels")).alias("c"),
-    )
-    return converted.select(
-        "image_id", "split", "height", "width", "n_channels", "c.data_rgb", "c.mean_r", "c.mean_g", "c.mean_b"
-    )
+    image = file_name(F.col("origin")).alias("image_id")
+    return files.select("origin", image, split_of(F.col("origin")).alias("split"), "height", "width", "n_channels", "data")
 
 
 def image_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return usable_images(spark, root)
+    converted = usable_image_files(spark, root).withColumn("c", rgb_and_means(F.col("data"), F.col("n_channels")))
+    return converted.select(
+        "image_id", "split", "height", "width", "n_channels", "c.data_rgb", "c.mean_r", "c.mean_g", "c.mean_b"
+    )
 
 
 def layout_transpose(spark: SparkSession, root: str) -> DataFrame:
-    colour = usable_images(spark, root).where(F.col("n_channels") == 3)
+    colour = usable_image_files(spark, root).where(F.col("n_channels") == 3)
     return colour.select(
-        "image_id", "split", "height", "width", channel_first(F.col("data_rgb"), F.col("height"), F.col("width")).alias("values")
+        "image_id", "split", "height", "width", channel_first(F.col("data"), F.col("height"), F.col("width")).alias("values")
     )
 
 
 def normalize_channels(spark: SparkSession, root: str) -> DataFrame:
-    chw = layout_transpose(spark, root)
-    return chw.select(
-        "image_id", "split", "height", "width", normalized(F.col("values"), F.col("height") * F.col("width")).alias("values")
-    )
+    colour = usable_image_files(spark, root).where(F.col("n_channels") == 3)
+    return colour.select("image_id", "split", "height", "width", model_input(F.col("data"), F.col("n_channels")).alias("values"))
 
 
 def image_label_lookup(spark: SparkSession, root: str) -> DataFrame:
-    train = usable_images(spark, root).where(F.col("split") == "train").select("image_id").distinct()
+    train = usable_image_files(spark, root).where(F.col("split") == "train").select("image_id").distinct()
     cur = current(spark, root)
     labelled = cur.select("image_id").distinct().withColumn("has_file_labels", F.lit(True))
     grid = train.select("image_id", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("class_id"))
@@ -302,7 +295,7 @@ SELECT g.image_id, g.class_id, cur.encoded_pixels, g.image_id IN (SELECT image_i
 FROM grid g LEFT JOIN cur ON g.image_id = cur.image_id AND g.class_id = cur.class_id"""
 
 # Usable mask files, their on pixels (byte 255) as column-major positions, and their runs.
-_MASK_FILES_CTE = """
+MASK_FILES_CTE = """
 named AS (SELECT *, regexp_extract(origin, '([^/]*)$', 1) AS fname FROM mask_files),
 usable_masks AS (
     SELECT origin, regexp_extract(fname, '^([1-4])(.+)\\.png$', 2) || '.jpg' AS image_id,
@@ -327,9 +320,9 @@ ingested_masks AS (
     FROM usable_masks m LEFT JOIN mask_rle r ON m.origin = r.origin
 )"""
 
-MASK_FILE_INGEST_SQL = "WITH " + _MASK_FILES_CTE + "\nSELECT * FROM ingested_masks"
+MASK_FILE_INGEST_SQL = "WITH " + MASK_FILES_CTE + "\nSELECT * FROM ingested_masks"
 
-MASK_FILE_ORPHANS_SQL = "WITH " + CURRENT_LABELS_CTE + "," + _MASK_FILES_CTE + """
+MASK_FILE_ORPHANS_SQL = "WITH " + CURRENT_LABELS_CTE + "," + MASK_FILES_CTE + """
 SELECT m.origin, m.image_id, m.class_id,
        CASE WHEN cur.image_id IS NULL THEN 'no_label'
             WHEN NOT cur.has_defect THEN 'label_empty'

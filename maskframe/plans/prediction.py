@@ -133,14 +133,19 @@ def linear_score(spark: SparkSession, root: str) -> DataFrame:
     return linear_scores(pooled, usable_head(read_table(spark, root, "head_weights")))
 
 
-def classification_table(spark: SparkSession, root: str) -> DataFrame:
-    keys = parsed_keys(spark, root)
+def class_flags(spark: SparkSession, root: str) -> DataFrame:
+    """'1' or '' per scored image and class, in the column ``encoded_pixels``."""
     scores = linear_score(spark, root).select("image_id", "class_idx", "probability")
     thresholds = class_params(spark, root).select("class_idx", "cls_threshold")
-    joined = keys.join(scores, ["image_id", "class_idx"], "left").join(F.broadcast(thresholds), "class_idx", "left")
+    joined = scores.join(F.broadcast(thresholds), "class_idx", "left")
     threshold = F.coalesce("cls_threshold", F.lit(0.5))
     flag = F.when(~F.isnan("probability") & (F.col("probability") > threshold), F.lit("1")).otherwise(F.lit(""))
-    return joined.select("line_no", "image_class_id", flag.alias("encoded_pixels"))
+    return joined.select("image_id", "class_idx", flag.alias("encoded_pixels"))
+
+
+def classification_table(spark: SparkSession, root: str) -> DataFrame:
+    joined = parsed_keys(spark, root).join(class_flags(spark, root), ["image_id", "class_idx"], "left")
+    return joined.select("line_no", "image_class_id", F.coalesce("encoded_pixels", F.lit("")).alias("encoded_pixels"))
 
 
 def classification_submission(spark: SparkSession, root: str) -> DataFrame:
@@ -171,11 +176,14 @@ def model_output_keys(spark: SparkSession, root: str) -> DataFrame:
     return keys.select("image_id", "class_idx", compose_key(F.col("image_id"), F.col("class_idx")).alias("image_class_id"))
 
 
-def cascade(keys: DataFrame, seg: DataFrame, cls: DataFrame) -> DataFrame:
-    """Blank a segmentation mask wherever the class flag is not '1'; never adds a mask."""
-    s = seg.select("line_no", F.col("encoded_pixels").alias("seg"))
-    c = cls.select("line_no", F.col("encoded_pixels").alias("cls"))
-    joined = keys.select("line_no", "image_class_id", "class_idx").join(s, "line_no", "left").join(c, "line_no", "left")
+def cascade(keys: DataFrame, seg: DataFrame, cls: DataFrame, on: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Blank a segmentation mask wherever the class flag is not '1'; never adds a mask.
+
+    ``seg`` and ``cls`` hold ``encoded_pixels`` by the columns ``on``; ``in_seg`` and ``in_cls`` tell which have the key.
+    """
+    s = seg.select(*on, F.col("encoded_pixels").alias("seg"))
+    c = cls.select(*on, F.col("encoded_pixels").alias("cls"))
+    joined = keys.join(s, list(on), "left").join(c, list(on), "left")
     keep = F.coalesce(F.col("cls"), F.lit("")) == "1"
     return joined.select(
         "line_no",
@@ -184,24 +192,22 @@ def cascade(keys: DataFrame, seg: DataFrame, cls: DataFrame) -> DataFrame:
         F.coalesce("seg", F.lit("")).alias("seg"),
         F.coalesce("cls", F.lit("")).alias("cls"),
         F.when(keep, F.coalesce("seg", F.lit(""))).otherwise(F.lit("")).alias("encoded_pixels"),
+        F.col("seg").isNotNull().alias("in_seg"),
+        F.col("cls").isNotNull().alias("in_cls"),
     )
 
 
 def cascade_table(spark: SparkSession, root: str) -> DataFrame:
-    keys = parsed_keys(spark, root)
-    return cascade(keys, segmentation_table(spark, root), classification_table(spark, root))
+    return cascade(parsed_keys(spark, root), predicted_masks(spark, root), class_flags(spark, root), on=("image_id", "class_idx"))
 
 
 def cascaded_submission(spark: SparkSession, root: str) -> DataFrame:
     return cascade_table(spark, root).select(*SUBMISSION_OUT)
 
 
-def prediction_tables_mismatch(seg: DataFrame, cls: DataFrame) -> DataFrame:
-    """Keys (line_no) present in only one of two prediction tables."""
-    a = seg.select("line_no", F.lit(True).alias("in_seg"))
-    b = cls.select("line_no", F.lit(True).alias("in_cls"))
-    both = a.join(b, "line_no", "full_outer")
-    return both.where(F.col("in_seg").isNull() | F.col("in_cls").isNull())
+def half_predicted_keys(table: DataFrame) -> DataFrame:
+    """Keys of a cascade table that have a segmentation map or a class score, but not both."""
+    return table.where(F.col("in_seg") != F.col("in_cls")).select("line_no", "image_class_id", "in_seg", "in_cls")
 
 
 def removed_per_class(table: DataFrame) -> DataFrame:
@@ -277,19 +283,28 @@ def _not_canonical(rle: Column) -> Column:
 
 def check_submission(submission: DataFrame, keys: DataFrame) -> DataFrame:
     """Problems of a submission (image_class_id, encoded_pixels) against the sample keys."""
-    sub = submission.select("image_class_id", blank_to_null(F.col("encoded_pixels")).alias("rle"))
-    expected = keys.select("image_class_id").distinct()
-    counted = sub.groupBy("image_class_id").agg(F.count(F.lit(1)).alias("n"))
-    missing = expected.join(counted, "image_class_id", "left_anti").select("image_class_id", F.lit("missing_key").alias("problem"))
-    extra = counted.join(expected, "image_class_id", "left_anti").select("image_class_id", F.lit("extra_key").alias("problem"))
-    repeated = counted.where(F.col("n") > 1).select("image_class_id", F.lit("repeated_key").alias("problem"))
-    reason = mask_reason(F.col("rle"))
-    masks = sub.where(F.col("rle").isNotNull()).select("image_class_id", "rle", reason.alias("reason"))
-    bad = masks.where(F.col("reason").isNotNull()).select("image_class_id", F.lit("bad_rle").alias("problem"))
-    noncanon = masks.where(F.col("reason").isNull() & _not_canonical(F.col("rle"))).select(
-        "image_class_id", F.lit("not_canonical").alias("problem")
+    rle = blank_to_null(F.col("encoded_pixels"))
+    bad = rle.isNotNull() & mask_reason(rle).isNotNull()
+    sent = submission.select(
+        "image_class_id",
+        F.lit(1).alias("n"),
+        bad.alias("bad"),
+        F.coalesce(F.when(rle.isNotNull() & ~bad, _not_canonical(rle)), F.lit(False)).alias("loose"),
+        F.lit(False).alias("expected"),
+    )
+    no = F.lit(False)
+    wanted = keys.select("image_class_id", F.lit(0).alias("n"), no.alias("bad"), no.alias("loose"), F.lit(True).alias("expected"))
+    per_key = sent.unionByName(wanted).groupBy("image_class_id").agg(
+        F.sum("n").alias("n"), F.max("bad").alias("bad"), F.max("loose").alias("loose"), F.max("expected").alias("expected")
+    )
+    problems = F.array(
+        F.when(F.col("n") == 0, "missing_key"),
+        F.when(~F.col("expected"), "extra_key"),
+        F.when(F.col("n") > 1, "repeated_key"),
+        F.when(F.col("bad"), "bad_rle"),
+        F.when(F.col("loose"), "not_canonical"),
     )
-    return missing.unionByName(extra).unionByName(repeated).unionByName(bad).unionByName(noncanon).distinct()
+    return per_key.select("image_class_id", F.explode(F.array_compact(problems)).alias("problem"))
 
 
 def submission_check(spark: SparkSession, root: str) -> DataFrame:

@@ -126,12 +126,12 @@ def split_partition_check(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("count")
 
 
-def _class_flags(cur: DataFrame) -> list:
+def class_flag_columns() -> list:
     return [F.max(F.when((F.col("class_id") == c) & F.col("has_defect"), 1).otherwise(0)).alias(f"d{c}") for c in CLASSES]
 
 
 def multi_hot_of(cur: DataFrame) -> DataFrame:
-    flags = cur.groupBy("image_id").agg(*_class_flags(cur))
+    flags = cur.groupBy("image_id").agg(*class_flag_columns())
     return flags.select("image_id", F.array(*[F.col(f"d{c}").cast("float") for c in CLASSES]).alias("label"))
 
 
@@ -166,11 +166,10 @@ def training_table(cur: DataFrame) -> DataFrame:
     The per-image table (canonical mask of each class) is built once; the defect count is the
     number of its non-null masks, and the masks travel through the split's sort.
     """
-    per_image = _masks_by_class(cur)
+    canon = canonical_of(cur.where(F.col("has_defect")))
+    per_image = canon.groupBy("image_id").agg(*[F.max(F.when(F.col("class_id") == c, F.col("encoded_pixels"))).alias(f"rle_{c}") for c in CLASSES])
     n_defect = sum(F.col(f"rle_{c}").isNotNull().cast("int") for c in CLASSES)
-    counts = per_image.select("image_id", n_defect.alias("count"), *[F.col(f"rle_{c}") for c in CLASSES]).where(
-        F.col("count") > 0
-    )
+    counts = per_image.select("image_id", n_defect.alias("count"), *[F.col(f"rle_{c}") for c in CLASSES])
     split = split_images(counts)
     return split.select(
         "image_id",
@@ -186,8 +185,8 @@ def training_table_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_training_table(table: DataFrame, path: str) -> None:
-    """Write the training table as Parquet partitioned by split (a reader picks one folder)."""
-    table.write.mode("overwrite").partitionBy("split").parquet(path)
+    """Write the training table to a new folder, as Parquet partitioned by split (a reader picks one part)."""
+    table.write.partitionBy("split").parquet(path)
 
 
 def annotations_of_split(spark: SparkSession, root: str, split_name: str = "valid") -> DataFrame:
@@ -200,7 +199,7 @@ def annotations_of_split(spark: SparkSession, root: str, split_name: str = "vali
 
 def class_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     cur = current(spark, root)
-    flags = cur.groupBy("image_id").agg(*_class_flags(cur))
+    flags = cur.groupBy("image_id").agg(*class_flag_columns())
     totals = flags.agg(*[F.sum(F.col(f"d{a}") * F.col(f"d{b}")).alias(f"p{a}{b}") for a, b in CLASS_PAIRS])
     pairs = F.array(
         *[F.struct(F.lit(a).alias("class_a"), F.lit(b).alias("class_b"), F.col(f"p{a}{b}").alias("n")) for a, b in CLASS_PAIRS]
@@ -285,7 +284,7 @@ split AS (
     FROM ordered o JOIN quota q ON o.count = q.c
 )"""
 
-_SPLIT_CTE = _COUNTS_CTE + _SPLIT_SUFFIX
+SPLIT_CTE = _COUNTS_CTE + _SPLIT_SUFFIX
 
 DEFECT_COUNT_SQL = "WITH " + _COUNTS_CTE + """
 SELECT image_id, count, row_number() OVER (ORDER BY count DESC, image_id) AS rank FROM dc"""
@@ -296,9 +295,9 @@ SELECT v.c AS count, CAST(coalesce(per.n, 0) AS BIGINT) AS n_images,
        CASE WHEN (SELECT count(*) FROM dc) > 0 THEN coalesce(per.n, 0) / (SELECT count(*) FROM dc)::DOUBLE ELSE 0.0 END AS share
 FROM (VALUES (1), (2), (3), (4)) v(c) LEFT JOIN per ON per.count = v.c ORDER BY 1"""
 
-STRATIFIED_SPLIT_SQL = "WITH " + _SPLIT_CTE + "\nSELECT * FROM split"
+STRATIFIED_SPLIT_SQL = "WITH " + SPLIT_CTE + "\nSELECT * FROM split"
 
-SPLIT_PARTITION_CHECK_SQL = "WITH " + _SPLIT_CTE + """,
+SPLIT_PARTITION_CHECK_SQL = "WITH " + SPLIT_CTE + """,
 per AS (
     SELECT defect_count AS c, count(*) FILTER (WHERE split = 'valid') AS n_valid,
            count(*) FILTER (WHERE split = 'train') AS n_train
@@ -325,7 +324,7 @@ SELECT x.a AS class_a, x.b AS class_b, CAST(coalesce(pairs.n, 0) AS BIGINT) AS n
 FROM (VALUES (1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)) x(a, b)
 LEFT JOIN pairs ON pairs.class_a = x.a AND pairs.class_b = x.b"""
 
-ANNOTATIONS_OF_SPLIT_SQL = "WITH " + _SPLIT_CTE + """
+ANNOTATIONS_OF_SPLIT_SQL = "WITH " + SPLIT_CTE + """
 SELECT cur.image_id, cur.class_id, cur.encoded_pixels, cur.batch, cur.labelled_at, cur.has_defect
 FROM cur WHERE cur.image_id IN (SELECT image_id FROM split WHERE split = 'valid')"""
 

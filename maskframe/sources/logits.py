@@ -67,5 +67,5 @@ def newest_class_logits(cls_logits: DataFrame) -> DataFrame:
 
 def write_map_tables(maps: DataFrame, kept_path: str, quarantine_path: str) -> None:
     """Write the newest valid map per key, and the invalid maps with their reason."""
-    newest_valid_maps(maps).select(*KEPT_MAP_COLUMNS).write.mode("overwrite").parquet(kept_path)
-    quarantined_maps(maps).write.mode("overwrite").parquet(quarantine_path)
+    newest_valid_maps(maps).select(*KEPT_MAP_COLUMNS).write.parquet(kept_path)
+    quarantined_maps(maps).write.parquet(quarantine_path)

@@ -15,25 +15,18 @@ from maskframe.sources.storage import delete_own_folder, file_system, hadoop_pat
 def write_submission(submission: DataFrame, folder: str, file_name: str = "submission.csv") -> str:
     """Write (line_no, image_class_id, encoded_pixels) as one CSV in line_no order.
 
-    Rows are range-sorted in parallel, then concatenated into a single file, written to a
-    staging folder of this run and moved over ``folder/file_name`` in one rename.
+    Lines are formatted in parallel; one task merges them in order into a staging folder of this run,
+    whose file is then moved over ``folder/file_name`` in one rename.
     """
     spark = submission.sparkSession
     name_col, rle_col = SUBMISSION_COLUMNS
-    ordered = submission.orderBy("line_no").select(
-        F.col("image_class_id").alias(name_col),
-        F.coalesce(F.col("encoded_pixels"), F.lit("")).alias(rle_col),
-    )
+    row = F.struct(F.col("image_class_id").alias(name_col), F.coalesce("encoded_pixels", F.lit("")).alias(rle_col))
+    as_written = {"emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = submission.select("line_no", F.to_csv(row, as_written).alias("line"))
+    header = spark.range(1).select(F.lit(None).cast("bigint").alias("line_no"), F.lit(f"{name_col},{rle_col}").alias("line"))
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (
-        ordered.coalesce(1)
-        .write.option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(staging)
-    )
+    merged = header.unionByName(lines).repartition(1).sortWithinPartitions(F.col("line_no").asc_nulls_first())
+    merged.select("line").write.text(staging)
     listing = file_system(spark, staging).listStatus(hadoop_path(spark, staging))
     parts = [s.getPath().toString() for s in listing if s.getPath().getName().startswith("part-")]
     target = f"{folder.rstrip('/')}/{file_name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maskframe.operators.labels import CURRENT_COLUMNS, LABEL_COLUMNS, ingest_labels, utc_day
+from maskframe.operators.labels import CURRENT_COLUMNS, ingest_labels, utc_day
 from maskframe.plans.labels import CURRENT_LABELS_SQL, LABEL_INGEST_CTE
 from maskframe.session import fresh_folder
 from maskframe.sources.tables import DEFECT_ANNOTATIONS
@@ -56,15 +56,16 @@ def _quarantine_query(ingested: DataFrame, out: str, checkpoint: str):
 def run_label_upsert(feed: DataFrame, folder: str) -> SnapshotTable:
     """Keep ``folder/current`` equal to the current-label table of all rows seen so far.
 
-    Distinct versions per key live in the streaming state (deduplication without a
-    watermark, since a late row may still win); the per-key aggregate emits only keys that
+    The streaming state holds a digest of each distinct version (deduplication without a
+    watermark, since a late row may still win) and the mask of the current one; the per-key aggregate emits only keys that
     changed in a micro-batch, and those are merged into the snapshot table. Invalid rows go
     to ``folder/quarantine`` through an exactly-once file sink.
     """
     spark = feed.sparkSession
     ingested = ingest_labels(feed)
     quarantine = _quarantine_query(ingested, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine")
-    versions = ingested.where(F.col("status") == "ok").select(*LABEL_COLUMNS).dropDuplicates(LABEL_COLUMNS)
+    versions = ingested.where(F.col("status") == "ok").withColumn("digest", F.sha2("encoded_pixels", 256))
+    versions = versions.dropDuplicates(["image_id", "class_id", "batch", "labelled_at", "digest"])
     current = versions.groupBy("image_id", "class_id").agg(
         F.max(F.struct("labelled_at", "batch", "encoded_pixels")).alias("v"),
         F.count(F.lit(1)).alias("n_versions"),

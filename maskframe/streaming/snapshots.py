@@ -3,7 +3,8 @@
 Each micro-batch writes a new snapshot folder (old rows whose key is not updated, plus the
 updated rows) and then replaces the pointer file in one rename. Readers only follow the
 pointer, so they never see a half-written snapshot; a replayed batch whose snapshot is
-already committed is skipped, and a half-written one is simply written again.
+already committed is skipped, and a half-written one is simply written again. Of the snapshots that
+a run wrote, the committed one and the one before it (which a reader may still use) are kept.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class SnapshotTable:
         self.folder = folder.rstrip("/")
         self.key = key
         self.schema = schema
+        self._written: list[str] = []
 
     def committed_batch(self):
         text = read_small_text(self.spark, f"{self.folder}/{_POINTER}")
@@ -56,4 +58,7 @@ class SnapshotTable:
         merged = kept.select(*cols).unionByName(staged)
         merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
         self._commit(batch_id)
+        self._written.append(self._snapshot(batch_id))
+        while len(self._written) > 2:
+            delete_own_folder(self.spark, self._written.pop(0))
         delete_own_folder(self.spark, staging)

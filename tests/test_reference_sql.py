@@ -2,7 +2,7 @@
 
 import pytest
 
-from maskframe.plans import files, labels, masks, prediction, training
+from maskframe.plans import examples, files, labels, masks, prediction, training
 from maskframe.streaming import labels as label_streams
 from maskframe.streaming import predictions as map_streams
 from tests.compare import assert_same
@@ -74,6 +74,7 @@ FILE_AND_STREAM_CASES = [
     (files.image_file_ingest, files.IMAGE_FILE_INGEST_SQL),
     (files.layout_transpose, files.LAYOUT_TRANSPOSE_SQL),
     (files.normalize_channels, files.NORMALIZE_CHANNELS_SQL),
+    (examples.training_examples_build, examples.TRAINING_EXAMPLES_BUILD_SQL),
     (files.image_label_lookup, files.IMAGE_LABEL_LOOKUP_SQL),
     (files.mask_file_ingest, files.MASK_FILE_INGEST_SQL),
     (files.mask_file_orphans, files.MASK_FILE_ORPHANS_SQL),

@@ -72,3 +72,7 @@ def test_snapshot_merge_skips_a_replayed_batch(spark, tmp_path):
     table.merge(spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
     assert rows(table.read()) == [("a", 1), ("b", 2), ("c", 2)]
     assert table.committed_batch() == 1
+    # Only the committed snapshot and the one before it stay.
+    table.merge(spark.createDataFrame([("a", 3)], schema), 2)
+    assert rows(table.read()) == [("a", 3), ("b", 2), ("c", 2)]
+    assert sorted(p.name[-1] for p in (tmp_path / "t").glob("snapshot-*")) == ["1", "2"]

@@ -1,5 +1,6 @@
 """Submission runs write the CSV and the reports that the batch jobs compute one by one."""
 
+import csv
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from maskframe.__main__ import main
 from maskframe.plans import prediction
 from maskframe.plans.submit import run_cascaded_submission, run_segmentation_submission
+from maskframe.sources.submission import write_submission
 
 
 def _csv_rows(path):
@@ -37,9 +39,34 @@ def test_cascade_run(spark, sf0001, tmp_path):
     removed = prediction.cascade_removed(spark, sf0001).agg(F.sum("removed")).first()[0]
     assert report.n_removed == removed
     assert report.n_key_mismatch == spark.read.parquet(os.path.join(str(tmp_path), "key_mismatch")).count()
-    seg = prediction.segmentation_submission(spark, sf0001)
-    cls = prediction.classification_submission(spark, sf0001)
-    assert report.n_key_mismatch == prediction.prediction_tables_mismatch(seg, cls).count()
+    key = ["image_id", "class_idx"]
+    maps = {tuple(r) for r in prediction.seg_logits_ingest(spark, sf0001).select(*key).collect()}
+    scores = {tuple(r) for r in prediction.linear_score(spark, sf0001).select(*key).collect()}
+    keys = prediction.parsed_keys(spark, sf0001).select(*key).collect()
+    assert report.n_key_mismatch == sum((tuple(k) in maps) != (tuple(k) in scores) for k in keys)
+
+
+def test_keys_with_only_one_prediction_are_reported(spark):
+    keys = spark.createDataFrame([(n, f"{i}.jpg_1", f"{i}.jpg", 0) for n, i in enumerate("abc", 1)], "line_no long, image_class_id string, image_id string, class_idx int")
+    seg = spark.createDataFrame([("a.jpg", 0, "1 2"), ("b.jpg", 0, "")], "image_id string, class_idx int, encoded_pixels string")
+    cls = spark.createDataFrame([("a.jpg", 0, "1")], seg.schema)
+    table = prediction.cascade(keys, seg, cls, on=("image_id", "class_idx"))
+    assert [tuple(r) for r in prediction.half_predicted_keys(table).collect()] == [(2, "b.jpg_1", True, False)]
+
+
+def test_classification_run(spark, sf0001, tmp_path):
+    report = main(["classification", "--tables", sf0001, "--out", str(tmp_path)])
+    assert _csv_rows(report["csv_path"]) == _expected(prediction.classification_submission(spark, sf0001))
+
+
+def test_csv_keeps_order_and_odd_texts(spark, tmp_path):
+    # Made up for the test: keys with a comma, quotes and outer spaces.
+    keys = ['a,"b".jpg_1', " c.jpg_2 ", "d.jpg_3"]
+    rows = [(n, k, None if n == 2 else f"{n} 1") for n, k in enumerate(keys * 100, 1)]
+    table = spark.createDataFrame(rows, "line_no long, image_class_id string, encoded_pixels string").repartition(7)
+    with open(write_submission(table, str(tmp_path)), newline="") as fh:
+        lines = list(csv.reader(fh, doublequote=False, escapechar="\\"))
+    assert lines == [["ImageId_ClassId", "EncodedPixels"], *([k, rle or ""] for _, k, rle in rows)]
 
 
 def test_command_line_reuses_the_session(spark, sf0001, tmp_path):
