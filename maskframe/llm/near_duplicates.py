@@ -4,11 +4,13 @@ Two texts are linked when their sets of five-word shingles have a Jaccard simila
 0.75. Candidates come from several sorted orders of the signatures: in each order, a document is compared
 with the neighbours that share the longest prefix with it. Where few documents share a prefix,
 three equal hashes are enough to be compared; in crowded regions the nearest neighbours share much longer
-prefixes, so the depth adapts to the region. Every link is confirmed on the full shingle sets.
+prefixes, so the depth adapts to the region. Regions too large to be compared whole are finished by an exact
+join on the rarest shingles of each text. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,13 @@ FIRST_LINKS = 3
 #: Signatures that agree less than this are not worth confirming: three standard errors below the threshold.
 LEAST_AGREEMENT = 0.67
 
+#: Shingles are counted in so many buckets to tell rare ones. Buckets that collide cost time, not links.
+BUCKETS = 1 << 20
+#: Least set size of each size class; a class spans about a tenth.
+_CLASSES = [1]
+while _CLASSES[-1] < 1 << 40:
+    _CLASSES.append(max(_CLASSES[-1] + 1, _CLASSES[-1] * 11 // 10))
+
 #: So many document ids are broadcast at most (some tens of megabytes); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -154,6 +163,63 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long").distinct()
 
 
+def _prefixes(n: int) -> Iterator[tuple[int, int, int, bool]]:
+    """How many of its rarest shingles a set of size ``n`` must show to meet every partner of a size class.
+
+    Gives the classes of the smaller and the larger set, the number of shingles, and whether this set is the larger one.
+    Sets of sizes n and m are linked if they share at least ``needed`` shingles, so they have one in common among
+    the first n - needed + 1 and m - needed + 1 in any order that holds for all sets.
+    """
+    least, most = -(-MIN_SIMILARITY_PERCENT * n // 100), 100 * n // MIN_SIMILARITY_PERCENT
+    low, own, high = (bisect_right(_CLASSES, size) - 1 for size in (least, n, most))
+    for larger, others, smallest in ((True, range(low, own + 1), least), (False, range(own, high + 1), n)):
+        for other in others:
+            needed = -(-MIN_SIMILARITY_PERCENT * (n + max(_CLASSES[other], smallest)) // (100 + MIN_SIMILARITY_PERCENT))
+            yield min(own, other), max(own, other), n - needed + 1, larger
+
+
+def _rare_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs of different components that can reach the threshold, from ``node``, ``component`` and ``shingles``.
+
+    Texts that share a template meet on its shingles only if their sizes allow a link, so pages
+    that are each near the template but not near each other are not paired. Shingles of a single component are
+    left out, and on the others the largest component is joined with the rest only, never with itself.
+    """
+    ship_package(sets.sparkSession)
+    bucket = F.pmod("shingle", F.lit(BUCKETS)).alias("bucket")
+    counted = sets.select("component", F.explode("shingles").alias("shingle")).groupBy(bucket)
+    counted = counted.agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed")).toArrow()
+    rarity, mixed = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, bool)
+    rarity[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    mixed[counted["bucket"].to_numpy()] = counted["mixed"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast((rarity, mixed))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity, mixed = shared.value
+        for batch in batches:
+            keys, rows, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for row, shingles in enumerate(batch.column("shingles")):
+                own = shingles.values.to_numpy()
+                own = own[np.lexsort((own, rarity[own % BUCKETS]))]
+                useful = mixed[own % BUCKETS]
+                for small, large, length, larger in _prefixes(len(own)):
+                    rare = own[:length][useful[:length]].view(np.uint64)
+                    keys.append(mix(rare + np.uint64(small * len(_CLASSES) + large) * _ODD[0]))
+                    rows.append(np.full(len(rare), row))
+                    sides.append(np.full(len(rare), larger))
+            at = pa.array(np.concatenate(rows))
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(at), batch.column("component").take(at), pa.array(np.concatenate(sides))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "component", "larger"])
+
+    shown = stored(sets.select("node", "component", "shingles").mapInArrow(run, "key long, node long, component long, larger boolean"), "rare")
+    parts = shown.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main")).where("components > 1")
+    met = stored(shown.join(main.select("key", "main"), "key"), "met")
+    rest = met.where("component != main").select("key", F.col("node").alias("other"), F.col("component").alias("apart"), F.col("larger").alias("side"))
+    pairs = met.join(rest, "key").where((F.col("component") != F.col("apart")) & (F.col("larger") != F.col("side")))
+    return stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets reach the similarity threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -210,7 +276,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     second = _neighbour_pairs(in_order(grouped), None).join(first, ["a", "b"], "left_anti")
     late = stored(_confirmed(second, sets), "links")
     if not late.isEmpty():
-        groups = connected_components(links.unionByName(late))
+        links = links.unionByName(late)
+        groups = connected_components(links)
+
+    # Regions with ``part`` were larger than what a document is compared with.
+    large = stored(crowded.where("part IS NOT NULL").select("node").distinct(), "large")
+    if not large.isEmpty():
+        apart = sets.join(large, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        late = stored(_confirmed(_rare_pairs(stored(apart, "apart")), sets), "links")
+        if not late.isEmpty():
+            groups = connected_components(links.unionByName(late))
 
     member = nodes.join(groups, "node", "left").select("print_a", "print_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     found = signed.drop("signature").join(member, ["print_a", "print_b", "n_shingles"], "left")

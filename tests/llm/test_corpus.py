@@ -70,6 +70,18 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_pages_of_a_template_beyond_the_window(spark, monkeypatch):
+    """Each page is near the bare template but not near another page, and a document is compared with few others."""
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 8)
+    rng = random.Random(11)
+    template = words(rng, 200, 10**6)
+    made = [" ".join(template + words(rng, 20 + k % 41, 10**6)) for k in range(400)]
+    made.insert(150, " ".join(template))
+    made += [" ".join(template + words(rng, 90, 10**6)) for _ in range(20)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i <= 400 else i for i in range(421)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(500 + k, 300) for k in range(50)]
     found = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
