@@ -34,8 +34,8 @@ DEPTH = 3
 #: Neighbours in an order that a document is compared with, and links it proposes in the first pass.
 NEIGHBOURS = 2048
 FIRST_LINKS = 3
-#: Signatures that agree less than this are not worth confirming: three standard errors below the threshold.
-LEAST_AGREEMENT = 0.67
+#: Signatures that agree less than this are not worth confirming: a pair at the threshold does so about twice in a million.
+LEAST_AGREEMENT = 0.62
 
 #: Shingles are counted in so many buckets to tell rare ones. Buckets that collide cost time, not links.
 BUCKETS = 1 << 20

@@ -82,6 +82,15 @@ def test_pages_of_a_template_beyond_the_window(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i <= 400 else i for i in range(421)}
 
 
+def test_a_pair_whose_signatures_agree_less_than_its_sets(spark):
+    """The sets of this pair are 75% alike, its signatures 64%."""
+    rng = random.Random(3819)
+    base = words(rng, 200, 10**6)
+    made = [" ".join(base + words(rng, n, 10**6)) for n in (33, 32)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [0, 0]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(500 + k, 300) for k in range(50)]
     found = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
