@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from maskframe.llm.graph import stored
 from maskframe.session import ship_package, table_path
 
-#: Bounds of what the forest and its dictionary are fitted on.
-TRAINING_FINDINGS = 20_000
+#: The forest is fitted on about so many known secrets, and as many other findings, at most.
+TRAINING_FINDINGS = 10_000
+#: Bounds of what the dictionary is made from.
 DICTIONARY_TEXTS = 2_000
 DICTIONARY_WORDS = 20_000
 TREES = 30
@@ -110,21 +111,26 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
-    """Add ``score`` and ``is_secret`` to ``findings`` by a forest trained on about ``most`` rows of ``labelled``.
+    """Add ``score`` and ``is_secret`` to ``findings`` by a forest trained on ``labelled``.
 
-    If the labelled findings are all of one kind, there is nothing to learn and that label is the verdict;
-    without any, every candidate counts as a secret.
+    Known secrets and other findings are drawn apart, about ``most`` of each, so rare secrets are learned from too.
+    A known secret always scores 1. If the labelled findings are all of one kind, there is nothing to learn and
+    that label is the verdict; without any, every candidate counts as a secret.
     """
-    n, low, high = labelled.agg(F.count("*"), F.min("known"), F.max("known")).first()
-    if low == high:
-        label = 1.0 if low is None else low
-        return findings.withColumn("score", F.lit(label)).withColumn("is_secret", F.lit(label > 0.5))
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    drawn = labelled.where(F.pmod(F.xxhash64("digest", "start"), F.lit(1 << 30)) <= int(min(1.0, most / n) * (1 << 30)))
-    forest = RandomForestClassifier(labelCol="known", numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(drawn))
-    judged = forest.transform(assemble.transform(findings))
-    score = F.element_at(vector_to_array("probability"), -1)
-    return judged.withColumn("score", score).withColumn("is_secret", score >= 0.5).select(*findings.columns, "score", "is_secret")
+    sizes = {r["known"]: r["count"] for r in labelled.groupBy("known").count().collect()}
+    if len(sizes) < 2:
+        score = F.lit(next(iter(sizes), 1.0))
+        judged = findings
+    else:
+        assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        share = F.when(F.col("known") == 1, min(1.0, most / sizes[1.0])).otherwise(min(1.0, most / sizes[0.0]))
+        drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "digest", "start"), F.lit(1 << 30)) < share * (1 << 30))
+        forest = RandomForestClassifier(labelCol="known", numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(drawn))
+        judged = forest.transform(assemble.transform(findings))
+        # The probability of label 1; a forest that saw only label 0 has none.
+        score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    score = F.greatest(score, F.col("known"))
+    return judged.withColumn("score", score).withColumn("is_secret", F.col("score") >= 0.5).select(*findings.columns, "score", "is_secret")
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

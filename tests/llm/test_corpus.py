@@ -210,6 +210,15 @@ def test_secrets_are_told_from_numbers(spark, nothing):
     assert secret_scan.scan_secrets(nothing).count() == secret_scan.redact_secrets(nothing).count() == 0
 
 
+def test_rare_secrets_are_learned_from(spark):
+    """Three known secrets among 40,000 other findings; the features are made up."""
+    plain = {c: F.lit(0.0) for c in secret_scan.FEATURES}
+    made = spark.range(40_003).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.col("id").cast("string").alias("digest"), (F.col("id") < 3).cast("double").alias("known"), *(v.alias(c) for c, v in plain.items()))
+    made = made.withColumn("length", F.when(F.col("known") == 1, 40.0).otherwise(12.0))
+    judged = secret_scan.judge_findings(made, made, 100)
+    assert sorted(r.doc_id for r in judged.where("is_secret").collect()) == [0, 1, 2]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     data = rng.standard_normal((3000, 24))
