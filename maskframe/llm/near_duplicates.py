@@ -4,7 +4,7 @@ Two texts are linked when their sets of five-word shingles have a Jaccard simila
 0.75. Candidates come from several sorted orders of the signatures: in each order, a document is compared
 with the neighbours that share the longest prefix with it. Where few documents share a prefix,
 three equal hashes are enough to be compared; in crowded regions the nearest neighbours share much longer
-prefixes, so the depth adapts to the region. Regions too large to be compared whole are finished by an exact
+prefixes, so the depth adapts to the region. What these comparisons leave apart is finished by an exact
 join on the rarest shingles of each text. Every link is confirmed on the full shingle sets.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.llm.graph import connected_components, stored
@@ -31,7 +31,7 @@ HASHES = 256
 ORDERS = 24
 DEPTH = 3
 
-#: Neighbours in an order that a document is compared with, and links it proposes in the first pass.
+#: Neighbours in an order that a document is compared with, and links it proposes there.
 NEIGHBOURS = 2048
 FIRST_LINKS = 3
 #: Signatures that agree less than this are not worth confirming: a pair at the threshold does so about twice in a million.
@@ -108,17 +108,15 @@ def _prefix(skip: int, length: int) -> Column:
     return F.expr(f"substring(signature, {2 * DEPTH} * turn + {2 * skip} + 1, {2 * length})")
 
 
-def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
+def _neighbour_pairs(rows: DataFrame, most: int) -> DataFrame:
     """Pairs of documents near each other in a sorted order whose signatures agree well.
 
-    ``rows`` hold ``region``, ``place`` (the order within the region), ``node``, ``n_shingles``, ``signature``
-    and ``component``, sorted within partitions. Pairs inside one component are left out. With ``most``,
-    a pair is kept only if it is among that many best ones of either document. Without, all pairs are
-    given, each by the first order whose region for both was compared whole (``whole`` has a bit for each such order).
+    ``rows`` hold ``region``, ``place`` (the order within the region), ``node``, ``n_shingles`` and
+    ``signature``, sorted within partitions. A pair is kept only if it is among the ``most`` best ones of either document.
     """
     ship_package(rows.sparkSession)
 
-    def pairs_of(region: np.ndarray, node: np.ndarray, size: np.ndarray, component: np.ndarray, turn: np.ndarray, whole: np.ndarray, signature: np.ndarray, old: int) -> pa.RecordBatch:
+    def pairs_of(region: np.ndarray, node: np.ndarray, size: np.ndarray, signature: np.ndarray, old: int) -> pa.RecordBatch:
         found, at = [], np.arange(len(region))
         for ahead in range(1, NEIGHBOURS + 1):
             at = at[at + ahead < len(region)]
@@ -126,23 +124,18 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
             if not len(at):
                 break
             a, b = at, at + ahead
-            fits = (b >= old) & (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= MIN_SIMILARITY_PERCENT * np.maximum(size[a], size[b]))
+            fits = (b >= old) & (100 * np.minimum(size[a], size[b]) >= MIN_SIMILARITY_PERCENT * np.maximum(size[a], size[b]))
             a, b = a[fits], b[fits]
             agree = (signature[a] == signature[b]).mean(1) if len(a) else np.zeros(0)
             found.append((a[agree >= LEAST_AGREEMENT], b[agree >= LEAST_AGREEMENT], agree[agree >= LEAST_AGREEMENT]))
         a, b, agree = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(3))
-        if most is not None and len(a):
+        if len(a):
             ends, which = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
             order = np.lexsort((which, -np.tile(agree, 2), ends))
             ends = ends[order]
             first = np.searchsorted(ends, ends)
             keep = np.unique(which[order[np.arange(len(ends)) - first < most]])
             a, b = a[keep], b[keep]
-        elif len(a):
-            meet = (signature[a, : ORDERS * DEPTH] == signature[b, : ORDERS * DEPTH]).reshape(-1, ORDERS, DEPTH).all(2)
-            meet &= (whole[a][:, None] >> np.arange(ORDERS)) & 1 > 0
-            ours = ~meet.any(1) | (meet.argmax(1) == turn[a])
-            a, b = a[ours], b[ours]
         low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
         return pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
@@ -151,7 +144,7 @@ def _neighbour_pairs(rows: DataFrame, most: int | None) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            own = [batch.column(c).to_numpy() for c in ("region", "node", "n_shingles", "component", "turn", "whole")]
+            own = [batch.column(c).to_numpy() for c in ("region", "node", "n_shingles")]
             own.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES))
             old = 0
             if last is not None:
@@ -197,26 +190,31 @@ def _rare_pairs(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, mixed = shared.value
         for batch in batches:
-            keys, rows, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            keys, rows, sides, sizes, left = ([np.zeros(0, kind)] for kind in (np.uint64, np.int64, bool, np.int64, np.int64))
             for row, shingles in enumerate(batch.column("shingles")):
                 own = shingles.values.to_numpy()
                 own = own[np.lexsort((own, rarity[own % BUCKETS]))]
                 useful = mixed[own % BUCKETS]
                 for small, large, length, larger in _prefixes(len(own)):
-                    rare = own[:length][useful[:length]].view(np.uint64)
-                    keys.append(mix(rare + np.uint64(small * len(_CLASSES) + large) * _ODD[0]))
+                    places = np.flatnonzero(useful[:length])
+                    rare = own[places].view(np.uint64)
+                    keys.append(mix(rare + np.uint64(small * len(_CLASSES) + large) * _ODD[:1]))
+                    sizes.append(np.full(len(rare), len(own)))
+                    left.append(len(own) - places)
                     rows.append(np.full(len(rare), row))
                     sides.append(np.full(len(rare), larger))
             at = pa.array(np.concatenate(rows))
-            columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(at), batch.column("component").take(at), pa.array(np.concatenate(sides))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "component", "larger"])
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(at), batch.column("component").take(at), *(pa.array(np.concatenate(x)) for x in (sides, sizes, left))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "component", "larger", "size", "left"])
 
-    shown = stored(sets.select("node", "component", "shingles").mapInArrow(run, "key long, node long, component long, larger boolean"), "rare")
+    shown = stored(sets.select("node", "component", "shingles").mapInArrow(run, "key long, node long, component long, larger boolean, size long, left long"), "rare")
     parts = shown.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main")).where("components > 1")
     met = stored(shown.join(main.select("key", "main"), "key"), "met")
-    rest = met.where("component != main").select("key", F.col("node").alias("other"), F.col("component").alias("apart"), F.col("larger").alias("side"))
-    pairs = met.join(rest, "key").where((F.col("component") != F.col("apart")) & (F.col("larger") != F.col("side")))
+    rest = met.where("component != main").select("key", F.col("node").alias("other"), F.col("component").alias("apart"), F.col("larger").alias("side"), F.col("size").alias("other_size"), F.col("left").alias("other_left"))
+    # From the first shingle in common on, both sets must have as many left as a link needs.
+    enough = (100 + MIN_SIMILARITY_PERCENT) * F.least("left", "other_left") >= MIN_SIMILARITY_PERCENT * (F.col("size") + F.col("other_size"))
+    pairs = met.join(rest, "key").where((F.col("component") != F.col("apart")) & (F.col("larger") != F.col("side")) & enough)
     return stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
 
 
@@ -254,8 +252,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     place = _prefix(DEPTH, 8)
     # A region of few documents stays in one partition; a larger one is dealt by the rest of the order.
     large = F.col("n") > NEIGHBOURS
-    whole = F.bit_or(F.when(large, F.lit(0)).otherwise(F.expr("shiftleft(1, turn)"))).over(Window.partitionBy("node"))
-    crowded = crowded.select("region", "turn", "node", "n_shingles", "signature", whole.alias("whole"), place.alias("place"), F.when(large, place).alias("part"))
+    crowded = crowded.select("region", "node", "n_shingles", "signature", place.alias("place"), F.when(large, place).alias("part"))
     crowded = stored(crowded, "regions")
 
     wanted = stored(crowded.select(F.col("node").alias("doc_id")).distinct(), "wanted")
@@ -264,28 +261,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
     sets = stored(map_slices(texts, ["doc_id"], _set_rows, "shingles array<bigint>").withColumnRenamed("doc_id", "node"), "sets")
 
-    def in_order(rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange("region", "part").sortWithinPartitions("region", "place", "node")
-
-    first = stored(_neighbour_pairs(in_order(crowded.withColumn("component", F.col("node"))), FIRST_LINKS), "pairs")
-    links = stored(_confirmed(first, sets), "links")
+    in_order = crowded.repartitionByRange("region", "part").sortWithinPartitions("region", "place", "node")
+    links = stored(_confirmed(stored(_neighbour_pairs(in_order, FIRST_LINKS), "pairs"), sets), "links")
     groups = connected_components(links)
 
-    # What the first pass left out can only matter between documents that it did not connect.
-    grouped = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    second = _neighbour_pairs(in_order(grouped), None).join(first, ["a", "b"], "left_anti")
-    late = stored(_confirmed(second, sets), "links")
+    # What the neighbours left out can only matter between documents that they did not connect.
+    apart = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    late = stored(_confirmed(_rare_pairs(stored(apart, "apart")), sets), "links")
     if not late.isEmpty():
-        links = links.unionByName(late)
-        groups = connected_components(links)
-
-    # Regions with ``part`` were larger than what a document is compared with.
-    large = stored(crowded.where("part IS NOT NULL").select("node").distinct(), "large")
-    if not large.isEmpty():
-        apart = sets.join(large, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        late = stored(_confirmed(_rare_pairs(stored(apart, "apart")), sets), "links")
-        if not late.isEmpty():
-            groups = connected_components(links.unionByName(late))
+        groups = connected_components(links.unionByName(late))
 
     member = nodes.join(groups, "node", "left").select("print_a", "print_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     found = signed.drop("signature").join(member, ["print_a", "print_b", "n_shingles"], "left")
