@@ -92,8 +92,10 @@ def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     return stored(_with_place(words, seed), "sizes")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
-    """What the mix takes of every document, one row per row of ``docs``.
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, shard_words: int = SHARD_WORDS, seed: int = SEED
+) -> DataFrame:
+    """What the mix takes of every document, one row per row of ``docs``, from the blocks dealt to its shards.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; further columns are ignored. ``size`` is the number of
     words, ``taken`` the words that the mix takes with repeats counted, ``target`` what its source should give.
@@ -103,10 +105,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     ``doc_id`` are taken together. An empty table gives an empty result.
     """
     sized = sized_documents(docs, seed)
-    plan = _small(plan_sources(sized, weights, most_repeats).withColumnRenamed("source", "own"))
-    found = sized.join(plan, F.col("source").eqNullSafe(F.col("own")))
-    times = F.col("passes") + (F.col("place") <= F.col("cut")).cast("int")
-    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.least(times, F.lit(most_repeats))).alias("taken"))
+    plan = plan_sources(sized, weights, most_repeats)
+    dealt = _deal_blocks(sized.where("size > 0"), plan, shard_words, seed)
+    dealt = _small(dealt.groupBy("unit_source", "unit_block").agg(F.collect_list("pass").alias("dealt")))
+    found = sized.join(_small(plan.withColumnRenamed("source", "own")), F.col("source").eqNullSafe(F.col("own")))
+    found = found.join(dealt, F.col("source").eqNullSafe(F.col("unit_source")) & (F.col("block") == F.col("unit_block")), "left")
+    # Of the block in which the last pass ends, that pass has only the documents up to the cut.
+    times = F.size(F.filter(F.coalesce("dealt", F.array().cast("array<int>")), lambda turn: (turn <= F.col("passes")) | (F.col("place") <= F.col("cut"))))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:

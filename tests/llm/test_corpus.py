@@ -175,6 +175,14 @@ def test_mix_comes_near_targets_and_repeats_exactly(spark, nothing):
     assert mixing.mix_sources(nothing).count() == mixing.mixed_documents(nothing).count() == 0
 
 
+def test_the_mix_takes_what_is_dealt_to_shards(spark, monkeypatch):
+    docs = spark.range(200).selectExpr("id AS doc_id", "'one two' AS text", "'a' AS source")
+    assert mixing.mix_sources(docs).agg(F.sum("taken")).first()[0] == 400
+    deal = mixing._deal_blocks
+    monkeypatch.setattr(mixing, "_deal_blocks", lambda *given: deal(*given).where("false"))
+    assert mixing.mix_sources(docs).agg(F.sum("taken")).first()[0] == 0
+
+
 def test_split_quotas_are_exact():
     quotas = np.array([1000, 3, 0, 77])
     dealt = mixing.split_quotas(quotas, 13, np.random.default_rng(0))
