@@ -1,6 +1,7 @@
 """Secret scans: candidate strings, and a random forest that removes false positives.
 
-Candidates are long unbroken strings that have a digit or a known format. Each is described by its length, how often its
+Candidates are the values that follow a credential's name, and long unbroken strings that have a digit, mixed case
+or a known format. Each is described by its length, how often its
 characters change class, how much of it is covered by dictionary words, whether it is part of
 a path or address, and the words before it. The forest is trained from labelled findings.
 """
@@ -33,9 +34,13 @@ REPLACEMENT = "[SECRET]"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 #: Public formats of credentials, and names that credentials are assigned to.
 _FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9A-Za-z]{24,}|eyJ[A-Za-z0-9_-]{10,}")
+_NAMES = "(?:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)"
 #: A text without any of these has no candidate.
-_MAY_HOLD = "[0-9]|AKIA|gh[pousr]_|xox|AIza|sk_live_|eyJ"
-_ASSIGNED = re.compile(r"(?:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
+_MAY_HOLD = "[A-Za-z0-9+/_-]{12}|(?i:" + _NAMES + ")"
+_ASSIGNED = re.compile(_NAMES + r"[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
+#: A credential's name and its value: all between quotes, or up to a space or bracket without the closing punctuation.
+_VALUE = re.compile(_NAMES + r"""["']?\s*[=:]\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"'<>,;&()\[\]{}]*[^\s"'<>,;&()\[\]{}.:?]))""", re.IGNORECASE)
+_MIXED_CASE = re.compile(r"(?=.*[a-z]).*[A-Za-z][A-Z]")
 _NAMED = re.compile(r"password|passwd|secret|token|key|credential|auth", re.IGNORECASE)
 FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "path", "assigned", "named", "plain_words")
 
@@ -72,9 +77,31 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text are; they do not overlap."""
+    named = [m.span(m.lastindex) for m in _VALUE.finditer(text)]
+    spans, at = list(named), 0
+    for m in _CANDIDATE.finditer(text):
+        while at < len(named) and named[at][1] <= m.start():
+            at += 1
+        apart = at == len(named) or named[at][0] >= m.end()
+        if apart and (any(c.isdigit() for c in m[0]) or _MIXED_CASE.match(m[0]) or _FORMATS.fullmatch(m[0])):
+            spans.append(m.span())
+    return sorted(spans)
+
+
 def known_secret(text: str, start: int, end: int) -> bool:
-    """Whether a finding is labelled a secret: a public credential format, or the value of a credential's name."""
-    return bool(_FORMATS.fullmatch(text[start:end]) or _ASSIGNED.search(text[max(0, start - 40) : start]))
+    """Whether a finding is labelled a secret: a public credential format, or the value of a credential's name.
+
+    After such a name, phrases, bare words and short numbers may be plain prose or code, so they get no label.
+    """
+    value, before = text[start:end], text[max(0, start - 40) : start]
+    if _FORMATS.fullmatch(value):
+        return True
+    if not _ASSIGNED.search(before) or any(c.isspace() for c in value):
+        return False
+    digit = any(c.isdigit() for c in value)
+    return before[-1] in "\"'" or digit and (len(value) >= 12 or any(c.isalpha() for c in value))
 
 
 def frequent_words(docs: DataFrame, texts: int = DICTIONARY_TEXTS, most: int = DICTIONARY_WORDS) -> frozenset[str]:
@@ -95,11 +122,10 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for m in _CANDIDATE.finditer(text):
-                    if any(c.isdigit() for c in m[0]) or _FORMATS.fullmatch(m[0]):
-                        rows.append(row)
-                        digest = hashlib.sha256(m[0].encode()).hexdigest()
-                        found.append([*m.span(), digest, float(known_secret(text, *m.span())), *describe(text, *m.span(), shared.value)])
+                for start, end in candidate_spans(text):
+                    rows.append(row)
+                    digest = hashlib.sha256(text[start:end].encode()).hexdigest()
+                    found.append([start, end, digest, float(known_secret(text, start, end)), *describe(text, start, end, shared.value)])
             names = ["start", "end", "digest", "known", *FEATURES]
             columns = list(zip(*found)) if found else [[] for _ in names]
             kinds = [pa.int32(), pa.int32(), pa.string(), *[pa.float64()] * (len(names) - 3)]

@@ -227,6 +227,15 @@ def test_rare_secrets_are_learned_from(spark):
     assert sorted(r.doc_id for r in judged.where("is_secret").collect()) == [0, 1, 2]
 
 
+def test_secrets_without_digits_and_short_ones(spark):
+    """The credentials are made up."""
+    made = ['password = "correct-horse-battery"', "secret: hunter2.", "see kQzXwVbNmLpRtYsD there", "the secret: patience", "order 1234567890123 came"]
+    assert [[t[a:b] for a, b in secret_scan.candidate_spans(t)] for t in made] == [["correct-horse-battery"], ["hunter2"], ["kQzXwVbNmLpRtYsD"], ["patience"], ["1234567890123"]]
+    docs = spark.createDataFrame(list(enumerate(made[:2] + made[4:] * 40)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert [clean[k] for k in range(3)] == ['password = "[SECRET]"', "secret: [SECRET].", made[4]]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     data = rng.standard_normal((3000, 24))
