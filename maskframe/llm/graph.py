@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.session import fresh_folder
+from maskframe.sources.storage import delete_own_folder
+
+
+def _written(df: DataFrame, purpose: str) -> tuple[str, DataFrame]:
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return folder, df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -13,9 +20,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     What follows no longer depends on executors that hold parts of its inputs.
     """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, purpose)[1]
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     an empty table gives an empty result.
     """
     spark: SparkSession = links.sparkSession
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    folder, links = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -41,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = larger.where("a != b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        links = stored(smaller.where("a != b").distinct(), "links")
+        last, (folder, links) = folder, _written(smaller.where("a != b").distinct(), "links")
+        delete_own_folder(spark, last)  # made by the step before, and no longer read
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

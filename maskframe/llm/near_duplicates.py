@@ -37,8 +37,6 @@ FIRST_LINKS = 3
 #: Signatures that agree less than this are not worth confirming: a pair at the threshold does so about twice in a million.
 LEAST_AGREEMENT = 0.62
 
-#: Shingles are counted in so many buckets to tell rare ones. Buckets that collide cost time, not links.
-BUCKETS = 1 << 20
 #: Least set size of each size class; a class spans about a tenth.
 _CLASSES = [1]
 while _CLASSES[-1] < 1 << 40:
@@ -95,9 +93,13 @@ def _signatures(part: TextSlice) -> dict[str, np.ndarray | list]:
     return {"n_shingles": sizes, "print_a": prints[0].view(np.int64), "print_b": prints[1].view(np.int64), "signature": rows}
 
 
-def _set_rows(part: TextSlice) -> dict[str, pa.Array]:
+def _set_rows(part: TextSlice) -> dict[str, np.ndarray | pa.Array]:
     shingles, sizes = shingle_sets(part)
-    return {"shingles": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(shingles.view(np.int64)))}
+    filled, total = np.flatnonzero(sizes), np.zeros(part.n_texts, np.uint64)
+    if len(filled):
+        total[filled] = np.add.reduceat(shingles, (np.cumsum(sizes) - sizes)[filled])
+    sets = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(shingles.view(np.int64)))
+    return {"shingles": sets, "own_print": total.view(np.int64)}
 
 
 def _prefix(skip: int, length: int) -> Column:
@@ -174,40 +176,36 @@ def _prefixes(n: int) -> Iterator[tuple[int, int, int, bool]]:
 def _rare_pairs(sets: DataFrame) -> DataFrame:
     """All pairs of different components that can reach the threshold, from ``node``, ``component`` and ``shingles``.
 
-    Texts that share a template meet on its shingles only if their sizes allow a link, so pages
-    that are each near the template but not near each other are not paired. Shingles of a single component are
-    left out, and on the others the largest component is joined with the rest only, never with itself.
+    Only shingles that several components hold can link them, and they count as more frequent than all others. So a text
+    mostly of its own words shows none, however much text there is. Texts that share a template meet on its shingles
+    only if their sizes allow a link, so pages that are each near the template but not near each other are not
+    paired. On each shingle the largest component is joined with the rest only, never with itself.
     """
     ship_package(sets.sparkSession)
-    bucket = F.pmod("shingle", F.lit(BUCKETS)).alias("bucket")
-    counted = sets.select("component", F.explode("shingles").alias("shingle")).groupBy(bucket)
-    counted = counted.agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed")).toArrow()
-    rarity, mixed = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, bool)
-    rarity[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    mixed[counted["bucket"].to_numpy()] = counted["mixed"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast((rarity, mixed))
+    each = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed")).where("mixed").drop("mixed")
+    common = each.select("node", "shingle").join(spread, "shingle").groupBy("node")
+    common = common.agg(F.array_sort(F.collect_set(F.struct("n", "shingle")))["shingle"].alias("common"))
+    sized = sets.select("node", "component", F.size("shingles").cast("long").alias("size")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, mixed = shared.value
         for batch in batches:
             keys, rows, sides, sizes, left = ([np.zeros(0, kind)] for kind in (np.uint64, np.int64, bool, np.int64, np.int64))
-            for row, shingles in enumerate(batch.column("shingles")):
-                own = shingles.values.to_numpy()
-                own = own[np.lexsort((own, rarity[own % BUCKETS]))]
-                useful = mixed[own % BUCKETS]
-                for small, large, length, larger in _prefixes(len(own)):
-                    places = np.flatnonzero(useful[:length])
-                    rare = own[places].view(np.uint64)
+            for row, (size, common) in enumerate(zip(batch.column("size").to_pylist(), batch.column("common"))):
+                own = common.values.to_numpy()
+                before = size - len(own)  # shingles of this component alone come first
+                for small, large, length, larger in _prefixes(size):
+                    rare = own[: max(0, length - before)].view(np.uint64)
                     keys.append(mix(rare + np.uint64(small * len(_CLASSES) + large) * _ODD[:1]))
-                    sizes.append(np.full(len(rare), len(own)))
-                    left.append(len(own) - places)
+                    sizes.append(np.full(len(rare), size))
+                    left.append(len(own) - np.arange(len(rare)))
                     rows.append(np.full(len(rare), row))
                     sides.append(np.full(len(rare), larger))
             at = pa.array(np.concatenate(rows))
             columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(at), batch.column("component").take(at), *(pa.array(np.concatenate(x)) for x in (sides, sizes, left))]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "component", "larger", "size", "left"])
 
-    shown = stored(sets.select("node", "component", "shingles").mapInArrow(run, "key long, node long, component long, larger boolean, size long, left long"), "rare")
+    shown = stored(sized.join(common, "node").mapInArrow(run, "key long, node long, component long, larger boolean, size long, left long"), "rare")
     parts = shown.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main")).where("components > 1")
     met = stored(shown.join(main.select("key", "main"), "key"), "met")
@@ -227,41 +225,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= MIN_SIMILARITY_PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Near-duplicate groups, one row per row of ``docs``.
-
-    ``docs`` needs an integer ``doc_id`` and ``text``; further columns are ignored. ``n_shingles`` is the size
-    of the text's shingle set, ``component_id`` the smallest ``doc_id`` that links lead to, itself
-    included, and ``kept`` marks that document of each group.
-
-    A text of fewer than five words has its whole word sequence as only shingle. A text that is
-    null or has no word is linked with nothing. Rows that repeat a ``doc_id`` share a component. An
-    empty table gives an empty result.
-    """
-    signed = map_slices(docs.withColumn("doc_id", F.col("doc_id").cast("long")), ["doc_id"], _signatures, "n_shingles long, print_a long, print_b long, signature binary")
-    signed = stored(signed, "signatures")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with ``text_key``, which tells rows of one ``doc_id`` apart by their text."""
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    signed = map_slices(keyed, ["doc_id", "text_key"], _signatures, "n_shingles long, print_a long, print_b long, signature binary")
+    signed = stored(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
 
     # Texts with equal sets are one node: the group is combined before the shuffle, however large it is.
-    nodes = signed.where("n_shingles > 0").groupBy("print_a", "print_b", "n_shingles").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    nodes = stored(nodes.select("print_a", "print_b", "n_shingles", F.col("first.doc_id").alias("node"), "first.signature"), "nodes")
+    content = ["print_a", "print_b", "n_shingles"]
+    nodes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*content).agg(F.min(F.struct("doc_id", "node", "signature")).alias("first"))
+    nodes = stored(nodes.select(*content, "first.*"), "nodes")
 
     placed = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
-    placed = placed.select("node", "turn", F.xxhash64("turn", _prefix(0, DEPTH)).alias("region"))
+    placed = placed.select("node", F.xxhash64("turn", _prefix(0, DEPTH)).alias("region"), _prefix(DEPTH, 8).alias("place"))
     shared = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = placed.join(shared, "region").join(nodes.select("node", "n_shingles", "signature"), "node")
-    place = _prefix(DEPTH, 8)
     # A region of few documents stays in one partition; a larger one is dealt by the rest of the order.
-    large = F.col("n") > NEIGHBOURS
-    crowded = crowded.select("region", "node", "n_shingles", "signature", place.alias("place"), F.when(large, place).alias("part"))
-    crowded = stored(crowded, "regions")
+    part = F.when(F.col("n") > NEIGHBOURS, F.col("place")).alias("part")
+    crowded = stored(placed.join(shared, "region").select("region", "node", "place", part), "regions")
 
-    wanted = stored(crowded.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+    wanted = stored(nodes.join(crowded.select("node").distinct(), "node", "left_semi").select("doc_id", "node", "print_a"), "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)  # the texts then stay where they are
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    sets = stored(map_slices(texts, ["doc_id"], _set_rows, "shingles array<bigint>").withColumnRenamed("doc_id", "node"), "sets")
+    texts = map_slices(keyed.drop("text_key").join(wanted, "doc_id"), ["node", "print_a"], _set_rows, "shingles array<bigint>, own_print long")
+    sets = stored(texts.where("print_a = own_print").select("node", "shingles"), "sets")
 
-    in_order = crowded.repartitionByRange("region", "part").sortWithinPartitions("region", "place", "node")
+    in_order = crowded.join(nodes.select("node", "n_shingles", "signature"), "node")
+    in_order = in_order.repartitionByRange("region", "part").sortWithinPartitions("region", "place", "node")
     links = stored(_confirmed(stored(_neighbour_pairs(in_order, FIRST_LINKS), "pairs"), sets), "links")
     groups = connected_components(links)
 
@@ -271,19 +260,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
-    member = nodes.join(groups, "node", "left").select("print_a", "print_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    found = signed.drop("signature").join(member, ["print_a", "print_b", "n_shingles"], "left")
+    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    named = groups.join(nodes.select("node", "doc_id"), "node")
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    member = nodes.join(groups.join(smallest, "component"), "node", "left").select(*content, F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = signed.drop("signature", "node").join(member, content, "left")
     component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Near-duplicate groups, one row per row of ``docs``.
+
+    ``docs`` needs an integer ``doc_id`` and ``text``; further columns are ignored. ``n_shingles`` is the size
+    of the text's shingle set, ``component_id`` the smallest ``doc_id`` that links lead to, itself
+    included, and ``kept`` marks that document of each group.
+
+    A text of fewer than five words has its whole word sequence as only shingle. A text that is
+    null or has no word is linked with nothing. Rows that repeat a ``doc_id`` are grouped each by its own text. An
+    empty table gives an empty result.
+    """
+    return _grouped(docs).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group.
 
-    Documents without words, and rows without a ``doc_id``, stay. Rows that repeat a ``doc_id`` stay or go together.
+    Documents without words, and rows without a ``doc_id``, stay. Rows that repeat both ``doc_id`` and text stay or go together.
     """
-    surplus = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(stored(surplus, "surplus"), "doc_id", "left_anti").select(*docs.columns)
+    surplus = stored(_grouped(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone"), "text_key").distinct(), "surplus")
+    return docs.join(surplus, (docs["doc_id"] == F.col("gone")) & (F.xxhash64(docs["text"]) == surplus["text_key"]), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -114,7 +114,10 @@ def frequent_words(docs: DataFrame, texts: int = DICTIONARY_TEXTS, most: int = D
 
 
 def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
-    """Every candidate of every text with its features, label (``known``) and a digest of the string."""
+    """Every candidate of every text with its features, label (``known``) and a digest of the string.
+
+    ``text_key`` tells rows of one ``doc_id`` apart by their text.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
@@ -129,11 +132,12 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
             names = ["start", "end", "digest", "known", *FEATURES]
             columns = list(zip(*found)) if found else [[] for _ in names]
             kinds = [pa.int32(), pa.int32(), pa.string(), *[pa.float64()] * (len(names) - 3)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=["doc_id", *names])
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(at), batch.column("text_key").take(at), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=["doc_id", "text_key", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start int, end int, digest string, " + ", ".join(f"{c} double" for c in ("known", *FEATURES))
-    return docs.select("doc_id", "text").where(F.col("text").rlike(_MAY_HOLD)).mapInArrow(run, schema)
+    schema = f"doc_id {kind}, text_key long, start int, end int, digest string, " + ", ".join(f"{c} double" for c in ("known", *FEATURES))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(F.col("text").rlike(_MAY_HOLD)).mapInArrow(run, schema)
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
@@ -159,6 +163,11 @@ def judge_findings(findings: DataFrame, labelled: DataFrame, most: int = TRAININ
     return judged.withColumn("score", score).withColumn("is_secret", F.col("score") >= 0.5).select(*findings.columns, "score", "is_secret")
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    findings = stored(find_candidates(docs, frequent_words(docs)), "findings")
+    return judge_findings(findings, findings)
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per candidate string: ``doc_id``, ``start``, ``end`` (code points), ``digest``, ``score``, ``is_secret``.
 
@@ -166,17 +175,17 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     not repeat secrets. Null and empty texts have no candidates, repeated rows are scanned one by one.
     An empty table gives an empty result.
     """
-    findings = stored(find_candidates(docs, frequent_words(docs)), "findings")
-    return judge_findings(findings, findings).select("doc_id", "start", "end", "digest", "score", "is_secret")
+    return _judged(docs).select("doc_id", "start", "end", "digest", "score", "is_secret")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a fixed mark, and ``n_chars``, if present, counted anew."""
-    secrets = scan_secrets(docs).where("is_secret").distinct()
+    secrets = _judged(docs).where("is_secret").select("doc_id", "text_key", "start", "end").distinct()
     spans = F.reverse(F.array_sort(F.collect_list(F.struct("start", "end"))))
-    cuts = stored(secrets.groupBy("doc_id").agg(spans.alias("spans")), "cuts")
+    cuts = stored(secrets.groupBy("doc_id", "text_key").agg(spans.alias("spans")), "cuts")
     mark = "_" * (1 + max(map(len, docs.columns)))
-    joined = docs.join(cuts.select(F.col("doc_id").alias(mark + "id"), F.col("spans").alias(mark + "spans")), F.col("doc_id") == F.col(mark + "id"), "left")
+    cuts = cuts.select(*(F.col(c).alias(mark + new) for c, new in (("doc_id", "id"), ("text_key", "key"), ("spans", "spans"))))
+    joined = docs.join(cuts, (F.col("doc_id") == F.col(mark + "id")) & (F.xxhash64("text") == F.col(mark + "key")), "left")
     clean = F.aggregate(mark + "spans", F.col("text"), lambda text, s: F.overlay(text, F.lit(REPLACEMENT), s["start"] + 1, s["end"] - s["start"]))
     changed = joined.withColumn("text", F.coalesce(clean, "text"))
     if "n_chars" in docs.columns:

@@ -91,6 +91,19 @@ def test_a_pair_whose_signatures_agree_less_than_its_sets(spark):
     assert [r.component_id for r in found] == [0, 0]
 
 
+def test_texts_that_share_an_id(spark):
+    """Neither duplicates nor secrets of one text touch another text with the same id; the password is made up."""
+    rng = random.Random(4)
+    copied, alone, clean = (" ".join(words(rng, 60, 10**6)) for _ in range(3))
+    rows = [(1, copied), (5, copied), (5, alone), (5, alone), (7, 'password = "kJ8s-dF2q-Lm4x-Zt7w" and more'), (7, clean), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect() if tuple(r) != (5, copied))
+    redacted = {r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert {copied, alone, clean, None} < redacted
+    assert not any("kJ8s" in (t or "") for t in redacted)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(500 + k, 300) for k in range(50)]
     found = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
