@@ -160,7 +160,7 @@ def _centre_source(index: Column, n_src: int, n_dst: Column) -> Column:
 def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
     """Stored mask files against label masks sampled down to each file's grid.
 
-    Per (image_id, class_id) with a usable file or a current defect; the side that is missing is an
+    Per usable file, and per current defect without one; the side that is missing is an
     empty mask, and ``in_files`` / ``in_labels`` tell which are there. Labels without a file are
     measured on the full raster. Given are: areas at file scale,
     shared pixels, mismatched pixels, Dice, and whether the two canonical RLE strings are
@@ -170,9 +170,10 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
     """
     files = mask_file_ingest(spark, root)
     labels = current(spark, root).where(F.col("has_defect")).select("image_id", "class_id", "encoded_pixels")
-    sizes = files.select("image_id", "class_id", F.col("height").alias("fh"), F.col("width").alias("fw"))
-    labelled = labels.join(sizes, ["image_id", "class_id"], "left").fillna({"fh": HEIGHT, "fw": WIDTH})
-    key = ["image_id", "class_id", "fh", "fw"]
+    sizes = files.select("image_id", "class_id", "origin", F.col("height").alias("fh"), F.col("width").alias("fw"))
+    labelled = labels.join(sizes, ["image_id", "class_id"], "left").fillna({"origin": "", "fh": HEIGHT, "fw": WIDTH})
+    own = ["image_id", "class_id", "origin"]
+    key = [*own, "fh", "fw"]
     runs = labelled.select(*key, F.inline(decoded_runs(F.col("encoded_pixels"))))
     segs = column_segments(merge_intervals(runs, key), key, HEIGHT)
     fx = F.ceil(F.col("x") * F.col("fw") / F.lit(WIDTH) - F.lit(0.5)).cast("int")
@@ -194,25 +195,25 @@ def mask_source_parity(spark: SparkSession, root: str) -> DataFrame:
         key,
     ).withColumn("side", F.lit("file"))
     both = label_small.unionByName(file_runs)
-    ov = overlap_by_sets(both, ["image_id", "class_id"], "side", ["file", "label"], [("file", "label")])
-    label_rle = collect_mask(label_small.drop("side"), key).select("image_id", "class_id", F.col("encoded_pixels").alias("label_rle"))
+    ov = overlap_by_sets(both, own, "side", ["file", "label"], [("file", "label")])
+    label_rle = collect_mask(label_small.drop("side"), key).select(*own, F.col("encoded_pixels").alias("label_rle"))
     present = labels.select("image_id", "class_id", F.lit(True).alias("in_labels"))
     pairs = files.join(present, ["image_id", "class_id"], "full_outer").select(
         "image_id",
         "class_id",
-        "origin",
+        F.coalesce("origin", F.lit("")).alias("origin"),
         F.coalesce("encoded_pixels", F.lit("")).alias("file_rle"),
         F.col("origin").isNotNull().alias("in_files"),
         F.coalesce("in_labels", F.lit(False)).alias("in_labels"),
     )
-    out = pairs.join(ov, ["image_id", "class_id"], "left").join(label_rle, ["image_id", "class_id"], "left")
+    out = pairs.join(ov, own, "left").join(label_rle, own, "left")
     a = F.coalesce("area_file", F.lit(0))
     b = F.coalesce("area_label", F.lit(0))
     o = F.coalesce("overlap_file_label", F.lit(0))
     return out.select(
         "image_id",
         "class_id",
-        "origin",
+        F.nullif("origin", F.lit("")).alias("origin"),
         a.cast("bigint").alias("file_area"),
         b.cast("bigint").alias("label_area"),
         o.cast("bigint").alias("overlap"),

@@ -17,7 +17,7 @@ from maskframe.operators.raster import bilinear_columns, predict_masks, probabil
 from maskframe.plans.labels import current
 from maskframe.plans.masks import canonical_of, connected_components, defect_labels
 from maskframe.plans.prediction import class_params, maps_with_params, segmentation_table
-from maskframe.scoring.metrics import KEY, dice_of_masks, dice_per_key, dice_summary, pixel_bce
+from maskframe.scoring.metrics import KEY, dice_of_masks, dice_per_key, dice_summary, image_losses, pixel_bce
 from maskframe.session import fresh_folder, ship_package, spread_for_python
 from maskframe.sources.logits import newest_valid_maps
 from maskframe.sources.tables import read_table
@@ -52,6 +52,11 @@ def submission_dice_by_class(spark: SparkSession, root: str) -> DataFrame:
     return domain.join(per_class, "class_id", "left").fillna(0, ["n_keys", "n_defect", "n_unlabelled"]).orderBy("class_id")
 
 
+def holdout_loss(spark: SparkSession, root: str) -> DataFrame:
+    """The training loss of every held-out image with a current label, to find those that the model handles badly."""
+    return image_losses(holdout_maps(spark, root), current(spark, root).select(*KEY, "encoded_pixels"))
+
+
 def relabel_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Held-out labels that share no pixel with the predicted mask, largest first."""
     rows = holdout_dice(spark, root).where("scored and overlap = 0 and truth_area + pred_area > 0")

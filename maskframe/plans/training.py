@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from maskframe.constants import CLASSES, SPLIT_FRACTION, SPLIT_SEED
 from maskframe.functions.draws import seeded_md5
 from maskframe.operators.labels import ingest_labels
 from maskframe.operators.ranking import with_global_row_number
-from maskframe.plans.labels import CURRENT_LABELS_CTE, current, raw_labels
+from maskframe.plans.labels import AS_OF_DEFAULT, CURRENT_LABELS_CTE, current, labels_as_of, raw_labels
 from maskframe.plans.masks import CANONICAL_MASKS_CTE, CLASS_PAIRS, canonical_of
 
 COUNTS = [1, 2, 3, 4]
 
+#: Hash digits by which images are counted to find the end of a split: at most 65,536 counts per stratum.
+PREFIX_DIGITS = 4
+
 
 def defect_counts(cur: DataFrame) -> DataFrame:
     """image_id and count (1..4) of classes with a current defect; defect-free images absent."""
@@ -77,20 +82,25 @@ def split_images(counts: DataFrame, fraction: float = SPLIT_FRACTION, seed: int
     """image_id, defect_count, split ('valid' or 'train'), exact per stratum; other columns of
     ``counts`` are carried along.
 
-    Images are sorted globally by (stratum, md5('<seed>:' || image_id), image_id); an image's
-    place inside its stratum is its global position minus the sizes of smaller strata. The
-    sorted rows are materialised once, and the quotas come from that same copy.
+    In each stratum the images with the smallest md5('<seed>:' || image_id) are for validation. To find where they end, images
+    are counted by the first digits of the hash, and only those of the one prefix in which the quota ends are
+    sorted. The last validation image of each stratum is then known, and every row decides for itself.
     """
     extra = [c for c in counts.columns if c not in ("image_id", "count")]
-    keyed = counts.select("image_id", "count", seeded_md5(F.col("image_id"), seed).alias("_h"), *extra)
-    ranked = with_global_row_number(keyed, ["count", "_h", "image_id"], "_rn")
-    quotas = stratum_quotas(ranked.select("image_id", "count"), fraction)
-    joined = ranked.join(F.broadcast(quotas.select("count", "quota", "offset")), "count")
-    inside = F.col("_rn") - F.col("offset")
-    return joined.select(
+    place = F.struct(seeded_md5(F.col("image_id"), seed).alias("hash"), "image_id")
+    keyed = counts.select("image_id", "count", place.alias("place"))
+    sizes = keyed.groupBy("count", F.substring("place.hash", 1, PREFIX_DIGITS).alias("prefix")).agg(F.count("*").alias("n"))
+    seats = sizes.join(F.broadcast(stratum_quotas(counts, fraction).select("count", "quota")), "count")
+    upto = F.sum("n").over(Window.partitionBy("count").orderBy("prefix"))
+    ends = seats.withColumn("before", upto - F.col("n")).where((F.col("before") < F.col("quota")) & (F.col("before") + F.col("n") >= F.col("quota")))
+    ends = ends.select("count", "prefix", (F.col("quota") - F.col("before")).alias("rest"))
+    border = keyed.join(F.broadcast(ends), "count").where(F.col("place.hash").startswith(F.col("prefix")))
+    rank = F.row_number().over(Window.partitionBy("count").orderBy("place"))
+    last = border.withColumn("rank", rank).where("rank = rest").select("count", F.col("place").alias("last"))
+    return counts.join(F.broadcast(last), "count", "left").select(
         "image_id",
         F.col("count").alias("defect_count"),
-        F.when(inside <= F.col("quota"), F.lit("valid")).otherwise(F.lit("train")).alias("split"),
+        F.when(place <= F.col("last"), F.lit("valid")).otherwise(F.lit("train")).alias("split"),
         *extra,
     )
 
@@ -160,17 +170,18 @@ def stack_masks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def defect_masks(cur: DataFrame) -> DataFrame:
+    """Per image with a defect the canonical RLE of each class, null where the class has none."""
+    canon = canonical_of(cur.where(F.col("has_defect")))
+    return canon.groupBy("image_id").agg(*[F.max(F.when(F.col("class_id") == c, F.col("encoded_pixels"))).alias(f"rle_{c}") for c in CLASSES])
+
+
 def training_table(cur: DataFrame) -> DataFrame:
     """One row per defective image: count, split, multi-hot label and the four class masks.
 
-    The per-image table (canonical mask of each class) is built once; the defect count is the
-    number of its non-null masks, and the masks travel through the split's sort.
+    The split is made from the counts alone; the masks join it afterwards.
     """
-    canon = canonical_of(cur.where(F.col("has_defect")))
-    per_image = canon.groupBy("image_id").agg(*[F.max(F.when(F.col("class_id") == c, F.col("encoded_pixels"))).alias(f"rle_{c}") for c in CLASSES])
-    n_defect = sum(F.col(f"rle_{c}").isNotNull().cast("int") for c in CLASSES)
-    counts = per_image.select("image_id", n_defect.alias("count"), *[F.col(f"rle_{c}") for c in CLASSES])
-    split = split_images(counts)
+    split = split_images(defect_counts(cur)).join(defect_masks(cur), "image_id")
     return split.select(
         "image_id",
         F.col("defect_count").cast("int").alias("defect_count"),
@@ -189,6 +200,17 @@ def write_training_table(table: DataFrame, path: str) -> None:
     table.write.partitionBy("split").parquet(path)
 
 
+def resume_split_check(spark: SparkSession, root: str, trained_as_of: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """Images whose side of the split has changed since a checkpoint was trained on the labels of ``trained_as_of``.
+
+    ``leaked`` marks validation images that the model has trained on. A split is null if the image was not in it.
+    """
+    old, new = (split_images(defect_counts(cur)).select("image_id", F.col("split").alias(name)) for cur, name in ((labels_as_of(spark, root, trained_as_of), "old_split"), (current(spark, root), "new_split")))
+    moved = old.join(new, "image_id", "full_outer").where(~F.col("old_split").eqNullSafe(F.col("new_split")))
+    leaked = F.coalesce((F.col("old_split") == "train") & (F.col("new_split") == "valid"), F.lit(False))
+    return moved.select("image_id", "old_split", "new_split", leaked.alias("leaked"))
+
+
 def annotations_of_split(spark: SparkSession, root: str, split_name: str = "valid") -> DataFrame:
     cur = current(spark, root)
     chosen = split_images(defect_counts(cur)).where(F.col("split") == split_name).select("image_id")

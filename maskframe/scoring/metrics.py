@@ -18,7 +18,7 @@ from maskframe.constants import CLASSES, DICE_SMOOTH, HEIGHT, WIDTH
 from maskframe.functions.keys import key_class_id, key_image_id
 from maskframe.functions.rle import blank_to_null
 from maskframe.operators.overlap import dice, overlap_by_sets
-from maskframe.operators.raster import bilinear
+from maskframe.operators.raster import bilinear, bilinear_columns
 from maskframe.operators.runs import explode_runs, merge_intervals
 from maskframe.session import ship_package, spread_for_python
 
@@ -101,6 +101,54 @@ def _bce(batches: Iterator[pd.DataFrame], out_h: int, out_w: int) -> Iterator[pd
         yield pd.DataFrame({"image_id": pdf["image_id"], "class_id": pdf["class_id"].astype("int32"), "bce_sum": sums, "n_pixels": counts})
 
 
+def _labelled_maps(maps: DataFrame, truth: DataFrame) -> DataFrame:
+    """Maps that have a label, with the canonical runs of its mask, spread for a stage in Python."""
+    ship_package(maps.sparkSession)
+    canon = merge_intervals(explode_runs(truth.where(F.col("encoded_pixels").isNotNull())))
+    runs = canon.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("start", "len"))).alias("runs"))
+    labelled = truth.select(*KEY).join(runs, KEY, "left")
+    paired = maps.select("image_id", (F.col("class_idx") + 1).alias("class_id"), "height", "width", "logits").join(labelled, KEY)
+    return spread_for_python(paired.select(*KEY, "height", "width", "logits", F.col("runs.start").alias("starts"), F.col("runs.len").alias("lens")), KEY)
+
+
+def loss_sums(x: np.ndarray, on: np.ndarray) -> tuple[float, float, float, int, int]:
+    """Sums over the finite logits ``x``: cross-entropy, probability, probability on the mask, mask, and their number."""
+    finite = np.isfinite(x)
+    if not finite.all():
+        x, on = x[finite], on[finite]
+    small = np.exp(-np.abs(x))
+    p = np.where(x >= 0, 1.0, small) / (1.0 + small)
+    wrong = np.where(on, -x, x)  # the loss of a pixel is log(1 + exp(wrong)), which this form never overflows
+    return float((np.maximum(wrong, 0) + np.log1p(small)).sum()), float(p.sum()), float(p[on].sum()), int(on.sum()), len(x)
+
+
+def _map_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in batches:
+        sums = []
+        for r in frame.itertuples(index=False):
+            logits = np.where(np.isfinite(r.logits), r.logits, np.nan)
+            edges = np.zeros(HEIGHT * WIDTH + 1, np.int8)
+            if r.starts is not None:
+                edges[np.asarray(r.starts) - 1] = 1
+                edges[np.asarray(r.starts) - 1 + np.asarray(r.lens)] = -1
+            on = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+            sums.append((r.image_id, *loss_sums(bilinear_columns(logits, r.height, r.width).ravel(), on)))
+        yield pd.DataFrame(sums, columns=["image_id", "bce", "p", "both", "t", "n"])
+
+
+def image_losses(maps: DataFrame, truth: DataFrame, smooth: float = DICE_SMOOTH) -> DataFrame:
+    """The training loss of each image over the pixels of all its labelled maps: cross-entropy plus Dice on probabilities.
+
+    ``maps`` and ``truth`` are as in ``pixel_bce``. Pixels without a finite logit count nowhere; an image with none has null losses.
+    """
+    sums = _labelled_maps(maps, truth).mapInPandas(_map_losses, "image_id string, bce double, p double, both double, t bigint, n bigint")
+    total = sums.groupBy("image_id").agg(F.count("*").cast("int").alias("n_keys"), *[F.sum(c).alias(c) for c in ("bce", "p", "both", "t", "n")])
+    some = F.col("n") > 0
+    bce = F.when(some, F.col("bce") / F.col("n"))
+    overlap = F.when(some, 1 - (2 * F.col("both") + smooth) / (F.col("p") + F.col("t") + smooth))
+    return total.select("image_id", "n_keys", bce.alias("bce"), overlap.alias("dice_loss"), (bce + overlap).alias("loss"))
+
+
 def pixel_bce(maps: DataFrame, truth: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH) -> DataFrame:
     """Mean binary cross-entropy per class of upsampled logits against label masks.
 
@@ -108,20 +156,7 @@ def pixel_bce(maps: DataFrame, truth: DataFrame, out_h: int = HEIGHT, out_w: int
     encoded_pixels. Only pairs present on both sides count; NaN cells are left out. The loss
     is the stable form max(x, 0) - x*y + log(1 + exp(-|x|)).
     """
-    ship_package(maps.sparkSession)
-    canon = merge_intervals(explode_runs(truth.where(F.col("encoded_pixels").isNotNull())))
-    runs = canon.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("start", "len"))).alias("runs"))
-    labelled = truth.select(*KEY).join(runs, KEY, "left")
-    paired = maps.select("image_id", (F.col("class_idx") + 1).alias("class_id"), "height", "width", "logits").join(labelled, KEY)
-    rows = paired.select(
-        *KEY,
-        "height",
-        "width",
-        "logits",
-        F.transform("runs", lambda r: r["start"]).alias("starts"),
-        F.transform("runs", lambda r: r["len"]).alias("lens"),
-    )
-    per_map = spread_for_python(rows, KEY).mapInPandas(
+    per_map = _labelled_maps(maps, truth).mapInPandas(
         lambda it: _bce(it, out_h, out_w), "image_id string, class_id int, bce_sum double, n_pixels bigint"
     )
     per_class = per_map.groupBy("class_id").agg(

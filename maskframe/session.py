@@ -34,19 +34,22 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting is required, because checkpoints and job state must live on
     storage every executor sees. In local mode an unset value is replaced by a fresh
-    temporary folder, which is then recorded in the session.
+    temporary folder, which this module remembers for as long as the application runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    application = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(application)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="maskframe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS[application] = tempfile.mkdtemp(prefix="maskframe-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

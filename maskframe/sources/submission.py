@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskframe.constants import SUBMISSION_COLUMNS
-from maskframe.operators.ranking import with_file_position
+from maskframe.operators.ranking import with_global_row_number
+from maskframe.sources.readers import CSV_OPTIONS, read_csv_rows
 from maskframe.sources.storage import delete_own_folder, file_system, hadoop_path, replace_file
 
 
@@ -21,7 +22,7 @@ def write_submission(submission: DataFrame, folder: str, file_name: str = "submi
     spark = submission.sparkSession
     name_col, rle_col = SUBMISSION_COLUMNS
     row = F.struct(F.col("image_class_id").alias(name_col), F.coalesce("encoded_pixels", F.lit("")).alias(rle_col))
-    as_written = {"emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    as_written = CSV_OPTIONS | {"emptyValue": "", "nullValue": ""}
     lines = submission.select("line_no", F.to_csv(row, as_written).alias("line"))
     header = spark.range(1).select(F.lit(None).cast("bigint").alias("line_no"), F.lit(f"{name_col},{rle_col}").alias("line"))
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -36,12 +37,6 @@ def write_submission(submission: DataFrame, folder: str, file_name: str = "submi
 
 
 def read_submission_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The file's data lines in file order: position, ImageId_ClassId, EncodedPixels ('' if blank)."""
-    lines = with_file_position(spark.read.text(path), "line")
-    data = lines.where(F.col("line") > 1)
-    name_col, rle_col = SUBMISSION_COLUMNS
-    return data.select(
-        (F.col("line") - 1).cast("bigint").alias("position"),
-        F.substring_index("value", ",", 1).alias(name_col),
-        F.expr("substr(value, instr(value, ',') + 1)").alias(rle_col),
-    )
+    """The file's data rows in file order: position, ImageId_ClassId, EncodedPixels ('' if blank)."""
+    rows = with_global_row_number(read_csv_rows(spark, path), ["block", "line"], "position")
+    return rows.select("position", *[F.coalesce(c, F.lit("")).alias(c) for c in SUBMISSION_COLUMNS])

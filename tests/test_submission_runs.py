@@ -65,7 +65,7 @@ def test_csv_keeps_order_and_odd_texts(spark, tmp_path):
     rows = [(n, k, None if n == 2 else f"{n} 1") for n, k in enumerate(keys * 100, 1)]
     table = spark.createDataFrame(rows, "line_no long, image_class_id string, encoded_pixels string").repartition(7)
     with open(write_submission(table, str(tmp_path)), newline="") as fh:
-        lines = list(csv.reader(fh, doublequote=False, escapechar="\\"))
+        lines = list(csv.reader(fh))
     assert lines == [["ImageId_ClassId", "EncodedPixels"], *([k, rle or ""] for _, k, rle in rows)]
 
 
