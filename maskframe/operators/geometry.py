@@ -42,8 +42,10 @@ def column_mask_to_segments(columns: np.ndarray):
 
     The columns are copied into a contiguous array padded with an off pixel at both ends of
     every column, so one scan of the row-to-row changes finds every segment start (+1) and end
-    (-1) in column, then row order; within a column they alternate.
+    (-1) in column, then row order; within a column they alternate. Empty columns are left out first.
     """
+    busy = np.flatnonzero(columns.any(axis=1))
+    columns = columns[busy]
     h = columns.shape[1]
     cols = np.zeros((columns.shape[0], h + 2), dtype=np.int8)
     cols[:, 1:-1] = columns
@@ -52,7 +54,7 @@ def column_mask_to_segments(columns: np.ndarray):
     kind = step.ravel()[changes]
     starts = changes[kind == 1]
     ends = changes[kind == -1]
-    return (starts // (h + 1)).astype(np.int64), (starts % (h + 1)).astype(np.int64), (ends % (h + 1) - 1).astype(np.int64)
+    return busy[starts // (h + 1)], (starts % (h + 1)).astype(np.int64), (ends % (h + 1) - 1).astype(np.int64)
 
 
 def component_roots(x: np.ndarray, y0: np.ndarray, y1: np.ndarray) -> np.ndarray:

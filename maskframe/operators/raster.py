@@ -130,6 +130,46 @@ def probability_on(values: np.ndarray, threshold: float) -> np.ndarray:
     return values >= _passing_logit(float(threshold))
 
 
+@lru_cache(maxsize=64)
+def _spans(n_src: int, n_dst: int) -> tuple[np.ndarray, np.ndarray]:
+    """First output index of each source cell on one axis, and how many there are."""
+    edges = np.searchsorted(_axis_weights(n_src, n_dst)[0], np.arange(n_src + 1))
+    return edges[:-1], np.diff(edges)
+
+
+def on_columns(values: np.ndarray, height: int, width: int, threshold: float, out_h: int = HEIGHT, out_w: int = WIDTH) -> np.ndarray:
+    """``probability_on`` of ``bilinear_columns``, without upsampling what the threshold does not cut.
+
+    An interpolated value lies between the four corners of its cell. Only cells with corners on both sides of the threshold,
+    or so near it that rounding could matter, need their values; in most maps these are few.
+    """
+    src = np.asarray(values, dtype=np.float64).reshape(-1)
+    if np.isnan(src).any():
+        return probability_on(bilinear_columns(src, height, width, out_h, out_w), threshold)
+    grid, least = src.reshape(height, width), _passing_logit(float(threshold))
+    below, beside = np.minimum(np.arange(height) + 1, height - 1), np.minimum(np.arange(width) + 1, width - 1)
+    corners = np.stack([grid, grid[below], grid[:, beside], grid[below][:, beside]])
+    low, high = corners.min(0), corners.max(0)
+    rounding = 1e-12 * np.maximum(np.abs(low), np.abs(high))
+    on = low - rounding >= least
+    cut = ~on & ~(high + rounding < least)
+
+    (y0, _, fy), (x0, _, fx) = _axis_weights(height, out_h), _axis_weights(width, out_w)
+    (top, tall), (left, wide) = _spans(height, out_h), _spans(width, out_w)
+    i, j = np.nonzero(cut)
+    sizes = tall[i] * wide[j]
+    if 4 * sizes.sum() > out_h * out_w:
+        return probability_on(bilinear_columns(src, height, width, out_h, out_w), threshold)
+    columns = on.T[x0][:, y0]
+    cell = np.repeat(np.arange(len(i)), sizes)
+    inside = np.arange(len(cell)) - (np.cumsum(sizes) - sizes)[cell]
+    x, y = left[j][cell] + inside // tall[i][cell], top[i][cell] + inside % tall[i][cell]
+    first, second, third, fourth = (corner[i, j][cell] for corner in corners)
+    near, far = first * (1 - fy)[y] + second * fy[y], third * (1 - fy)[y] + fourth * fy[y]
+    columns[x, y] = near * (1 - fx)[x] + far * fx[x] >= least
+    return columns
+
+
 def post_process(values: np.ndarray, threshold: float, min_size: int):
     """Threshold a full-size (height, width) map, keep 8-connected components larger than
     ``min_size``. Returns the canonical RLE of kept pixels and the counts of the filter."""
@@ -138,7 +178,11 @@ def post_process(values: np.ndarray, threshold: float, min_size: int):
 
 def post_process_columns(columns: np.ndarray, threshold: float, min_size: int):
     """``post_process`` of a map given column by column, shape (width, height)."""
-    on = probability_on(columns, threshold)
+    return kept_components(probability_on(columns, threshold), min_size)
+
+
+def kept_components(on: np.ndarray, min_size: int):
+    """The second part of ``post_process``, for on pixels given column by column."""
     height = on.shape[1]
     x, y0, y1 = column_mask_to_segments(on)
     on_area = int((y1 - y0 + 1).sum()) if x.size else 0
@@ -166,8 +210,8 @@ def _predict(batches: Iterator[pd.DataFrame], out_h: int, out_w: int) -> Iterato
     for pdf in batches:
         rows = []
         for rec in pdf.itertuples(index=False):
-            columns = bilinear_columns(rec.logits, rec.height, rec.width, out_h, out_w)
-            rle, n_comp, n_kept, on_area, kept_area = post_process_columns(columns, rec.threshold, rec.min_size)
+            on = on_columns(rec.logits, rec.height, rec.width, rec.threshold, out_h, out_w)
+            rle, n_comp, n_kept, on_area, kept_area = kept_components(on, rec.min_size)
             rows.append((rec.image_id, rec.class_idx, rle, n_comp, n_kept, on_area, kept_area))
         yield pd.DataFrame(
             rows, columns=["image_id", "class_idx", "encoded_pixels", "n_components", "n_kept", "on_area", "kept_area"]

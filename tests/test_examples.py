@@ -10,6 +10,7 @@ import pytest
 
 from maskframe.operators.augment import moved_pixels, moved_runs, source_grid
 from maskframe.operators.geometry import binary_to_runs, runs_text
+from maskframe.operators.raster import bilinear, bilinear_columns, on_columns, probability_on
 from maskframe.plans import examples, files, holdout, labels, masks, prediction, training
 from maskframe.scoring.metrics import image_losses, loss_sums
 
@@ -97,8 +98,6 @@ def test_loss_of_extreme_logits():
 def test_image_losses_equal_a_plain_version(spark, sf0001):
     truth = {(r.image_id, r.class_id): r.encoded_pixels for r in labels.current_labels(spark, sf0001).collect()}
     some = holdout.holdout_maps(spark, sf0001).limit(12).cache()
-    from maskframe.operators.raster import bilinear
-
     per_image = {}
     for r in some.collect():
         if (r.image_id, r.class_idx + 1) in truth:
@@ -131,3 +130,17 @@ def test_the_split_does_not_depend_on_how_hashes_are_counted(spark, sf001, monke
     usual = sorted(training.stratified_split(spark, sf001).collect())
     monkeypatch.setattr(training, "PREFIX_DIGITS", digits)
     assert sorted(training.stratified_split(spark, sf001).collect()) == usual
+
+
+def test_pixels_on_are_those_of_the_whole_upsampled_map():
+    """Also where corners equal the threshold, and for maps of one row, with infinite values, or cut everywhere."""
+    rng = np.random.default_rng(4)
+    for _ in range(400):
+        h, w = rng.integers(1, 9, 2)
+        values = np.round(rng.normal(rng.choice([-3, 0, 3]), rng.choice([0.1, 1, 5]), h * w), int(rng.integers(0, 3))).astype(np.float32)
+        if rng.random() < 0.2:
+            values[rng.integers(h * w)] = rng.choice([np.nan, np.inf, -np.inf, 0, 1e30])
+        threshold = float(rng.choice([0.5, 0.3, 0.0, 1.0, 0.95]))
+        with np.errstate(invalid="ignore"):
+            expected = probability_on(bilinear_columns(values, h, w, 37, 53), threshold)
+            assert (on_columns(values, h, w, threshold, 37, 53) == expected).all()
