@@ -62,6 +62,13 @@ def _image_reason() -> Column:
     )
 
 
+def unusable_members(images: DataFrame, masks: DataFrame) -> DataFrame:
+    """Members of image and mask archives that are set aside: ``archive``, ``origin`` (the member's name) and ``reason``."""
+    mask_reason = F.when(F.col("mode") == -1, F.lit("unreadable")).otherwise(_mask_reason())
+    found = [files.select("archive", "origin", reason.alias("reason")) for files, reason in ((images, _image_reason()), (masks, mask_reason))]
+    return found[0].unionByName(found[1]).where(F.col("reason").isNotNull() | F.col("origin").isNull()).fillna("unreadable", ["reason"])
+
+
 def image_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Image files set aside, with their origin and the reason."""
     files = read_table(spark, root, "image_files")
@@ -70,8 +77,12 @@ def image_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def usable_image_files(spark: SparkSession, root: str) -> DataFrame:
     """Image files that pass all checks, with their bytes as stored."""
-    ship_package(spark)
-    files = read_table(spark, root, "image_files").where(_image_reason().isNull())
+    return usable_images(read_table(spark, root, "image_files"))
+
+
+def usable_images(files: DataFrame) -> DataFrame:
+    ship_package(files.sparkSession)
+    files = files.where(_image_reason().isNull())
     image = file_name(F.col("origin")).alias("image_id")
     return files.select("origin", image, split_of(F.col("origin")).alias("split"), "height", "width", "n_channels", "data")
 
@@ -126,8 +137,13 @@ def mask_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    ship_package(spark)
-    files = read_table(spark, root, "mask_files").where(_mask_reason().isNull())
+    return ingest_mask_files(read_table(spark, root, "mask_files"))
+
+
+def ingest_mask_files(files: DataFrame) -> DataFrame:
+    """Usable mask files as canonical RLE at their own size; only bytes of 255 are on."""
+    ship_package(files.sparkSession)
+    files = files.where(_mask_reason().isNull())
     name = file_name(F.col("origin"))
     out = files.select(
         "origin",
