@@ -64,9 +64,9 @@ def _image_reason() -> Column:
 
 def unusable_members(images: DataFrame, masks: DataFrame) -> DataFrame:
     """Members of image and mask archives that are set aside: ``archive``, ``origin`` (the member's name) and ``reason``."""
-    mask_reason = F.when(F.col("mode") == -1, F.lit("unreadable")).otherwise(_mask_reason())
-    found = [files.select("archive", "origin", reason.alias("reason")) for files, reason in ((images, _image_reason()), (masks, mask_reason))]
-    return found[0].unionByName(found[1]).where(F.col("reason").isNotNull() | F.col("origin").isNull()).fillna("unreadable", ["reason"])
+    unreadable = F.when(F.col("mode") == -1, F.lit("unreadable"))
+    found = [files.select("archive", "origin", unreadable.otherwise(reason).alias("reason")) for files, reason in ((images, _image_reason()), (masks, _mask_reason()))]
+    return found[0].unionByName(found[1]).where(F.col("reason").isNotNull())
 
 
 def image_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
