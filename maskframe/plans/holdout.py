@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from maskframe.constants import CLASSES, DEFAULT_MIN_SIZES, DEFAULT_SEG_THRESHOLD, DICE_SMOOTH, HEIGHT, N_PIXELS, WIDTH
 from maskframe.functions.rle import blank_to_null
-from maskframe.operators.geometry import column_mask_to_segments, component_table
+from maskframe.operators.geometry import column_mask_to_segments, component_table, runs_to_segments
 from maskframe.operators.ranking import with_global_row_number
 from maskframe.operators.raster import bilinear_columns, predict_masks, probability_on
 from maskframe.plans.labels import current
@@ -52,6 +52,65 @@ def submission_dice_by_class(spark: SparkSession, root: str) -> DataFrame:
     return domain.join(per_class, "class_id", "left").fillna(0, ["n_keys", "n_defect", "n_unlabelled"]).orderBy("class_id")
 
 
+def _pixels_before(runs: np.ndarray) -> np.ndarray:
+    """Number of on pixels before each flat position, from canonical runs (columns start and length)."""
+    edges = np.zeros(N_PIXELS + 1, np.int8)
+    edges[runs[:, 0] - 1] = 1
+    edges[runs[:, 0] - 1 + runs[:, 1]] = -1
+    return np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1], dtype=np.int8), dtype=np.int64)])
+
+
+def _matched_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Components of each labelled and each predicted mask, and whether they share a pixel with the other mask."""
+    for frame in batches:
+        for r in frame.itertuples(index=False):
+            sides = {side: np.array((rle or "").split(), np.int64).reshape(-1, 2) for side, rle in (("label", r.truth), ("predicted", r.predicted))}
+            for side, other in (("label", "predicted"), ("predicted", "label")):
+                if len(sides[side]):
+                    x, y0, y1 = runs_to_segments(*sides[side].T, HEIGHT)
+                    parts, before = component_table(x, y0, y1, HEIGHT), _pixels_before(sides[other])
+                    shared = np.bincount(parts["inverse"], weights=before[x * HEIGHT + y1 + 1] - before[x * HEIGHT + y0])
+                    found = {"image_id": r.image_id, "class_id": np.int32(r.class_id), "side": side, "matched": shared > 0}
+                    yield pd.DataFrame(found | {name: parts[name] for name in ("size", "x_min", "x_max", "y_min", "y_max")})
+
+
+def matched_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled defect (``side`` label) and detection (predicted) of the held-out keys, with its bounding box.
+
+    ``matched`` tells whether it shares a pixel with the other mask of its image and class.
+    """
+    maps = holdout_maps(spark, root).join(F.broadcast(class_params(spark, root)), "class_idx")
+    predicted = predict_masks(maps).select("image_id", (F.col("class_idx") + 1).alias("class_id"), F.col("encoded_pixels").alias("predicted"))
+    labels = current(spark, root)
+    truth = labels.select(*KEY).join(canonical_of(labels.where("has_defect")).select(*KEY, F.col("encoded_pixels").alias("truth")), KEY, "left")
+    schema = "image_id string, class_id int, side string, matched boolean, size bigint, x_min bigint, x_max bigint, y_min bigint, y_max bigint"
+    return predicted.join(truth, KEY).mapInPandas(_matched_components, schema)
+
+
+def defect_detection_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per class the labelled defects that the segmentation finds, and its false alarms; both lists of errors go to ``folder``."""
+    folder = folder or fresh_folder(spark, "detections")
+    found = matched_components(spark, root)
+    found.write.parquet(f"{folder}/components")
+    parts = spark.read.schema(found.schema).parquet(f"{folder}/components")
+    for side, name in (("label", "missed_defects"), ("predicted", "false_alarms")):
+        parts.where((F.col("side") == side) & ~F.col("matched")).drop("side", "matched").write.parquet(f"{folder}/{name}")
+    label, wrong = F.col("side") == "label", ~F.col("matched")
+    counts = parts.groupBy("class_id").agg(
+        F.count_if(label).alias("n_defects"),
+        F.count_if(label & ~wrong).alias("n_found"),
+        F.count_if(~label).alias("n_detections"),
+        F.count_if(~label & wrong).alias("n_false_alarms"),
+        F.sum(F.when(label & wrong, F.col("size"))).alias("missed_area"),
+        F.sum(F.when(~label & wrong, F.col("size"))).alias("false_area"),
+    )
+    domain = spark.createDataFrame([(c,) for c in CLASSES], "class_id int")
+    table = domain.join(counts, "class_id", "left").fillna(0)
+    recall = F.try_divide(F.col("n_found"), F.col("n_defects")).alias("recall")
+    precision = (1 - F.try_divide(F.col("n_false_alarms"), F.col("n_detections"))).alias("precision")
+    return table.select("*", recall, precision).orderBy("class_id")
+
+
 def holdout_loss(spark: SparkSession, root: str) -> DataFrame:
     """The training loss of every held-out image with a current label, to find those that the model handles badly."""
     return image_losses(holdout_maps(spark, root), current(spark, root).select(*KEY, "encoded_pixels"))

@@ -16,8 +16,8 @@ from maskframe.plans.masks import CANONICAL_MASKS_CTE, CLASS_PAIRS, canonical_of
 
 COUNTS = [1, 2, 3, 4]
 
-#: Hash digits by which images are counted to find the end of a split: at most 65,536 counts per stratum.
-PREFIX_DIGITS = 4
+#: Hash digits by which images are counted to find the end of a split: at most 4,096 counts per stratum.
+PREFIX_DIGITS = 3
 
 
 def defect_counts(cur: DataFrame) -> DataFrame:

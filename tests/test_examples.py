@@ -10,7 +10,7 @@ import pytest
 
 from maskframe.operators.augment import moved_pixels, moved_runs, source_grid
 from maskframe.operators.geometry import binary_to_runs, runs_text
-from maskframe.operators.raster import bilinear, bilinear_columns, on_columns, probability_on
+from maskframe.operators.raster import bilinear, bilinear_columns, on_columns, predict_masks, probability_on
 from maskframe.plans import examples, files, holdout, labels, masks, prediction, training
 from maskframe.scoring.metrics import image_losses, loss_sums
 
@@ -144,3 +144,38 @@ def test_pixels_on_are_those_of_the_whole_upsampled_map():
         with np.errstate(invalid="ignore"):
             expected = probability_on(bilinear_columns(values, h, w, 37, 53), threshold)
             assert (on_columns(values, h, w, threshold, 37, 53) == expected).all()
+
+
+def test_found_defects_and_false_alarms(spark, sf0001):
+    """Components by flood fill over whole rasters, compared pixel by pixel with the other mask."""
+    truth = {(r.image_id, r.class_id): r.encoded_pixels for r in labels.current_labels(spark, sf0001).collect()}
+    maps = holdout.holdout_maps(spark, sf0001).join(prediction.class_params(spark, sf0001), "class_idx")
+    expected = {c: [0] * 6 for c in range(1, 5)}
+    for r in predict_masks(maps).collect():
+        key = (r.image_id, r.class_idx + 1)
+        if key not in truth:
+            continue
+        sides = []
+        for rle in (truth[key], r.encoded_pixels):
+            runs = [int(v) for v in (rle or "").split()]
+            sides.append({p for start, length in zip(runs[::2], runs[1::2]) for p in range(start - 1, min(start - 1 + length, 409600))})
+        for side, other, at in ((sides[0], sides[1], 0), (sides[1], sides[0], 2)):
+            left = set(side)
+            while left:
+                part, todo = set(), [left.pop()]
+                while todo:
+                    p = todo.pop()
+                    part.add(p)
+                    x, y = divmod(p, 256)
+                    near = {(x + dx) * 256 + y + dy for dx in (-1, 0, 1) for dy in (-1, 0, 1) if 0 <= y + dy < 256} & left
+                    left -= near
+                    todo += near
+                hit, counts = bool(part & other), expected[key[1]]
+                counts[at] += 1
+                counts[at + 1] += hit if at == 0 else not hit
+                counts[4 + at // 2] += 0 if hit else len(part)
+    got = holdout.defect_detection_report(spark, sf0001).collect()
+    assert {r.class_id: list(r)[1:7] for r in got} == expected
+    for r in got:
+        assert r.recall == (r.n_found / r.n_defects if r.n_defects else None)
+        assert r.precision == (1 - r.n_false_alarms / r.n_detections if r.n_detections else None)
