@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maskframe.constants import HEIGHT, WIDTH
 from maskframe.operators.geometry import (
@@ -226,6 +227,13 @@ def predict_masks(maps: DataFrame, out_h: int = HEIGHT, out_w: int = WIDTH) -> D
     return cols.mapInPandas(lambda it: _predict(it, out_h, out_w), PREDICTED_MASK_SCHEMA)
 
 
+@F.pandas_udf(T.LongType())
+def kept_area(logits: pd.Series, height: pd.Series, width: pd.Series, threshold: pd.Series, min_size: pd.Series) -> pd.Series:
+    """Pixels of the components that ``predict_masks`` keeps of a map; 0 for a blank mask."""
+    maps = zip(logits, height, width, threshold, min_size)
+    return pd.Series([kept_components(on_columns(own, h, w, t), least)[4] for own, h, w, t, least in maps], dtype="int64")
+
+
 RESIZED_SCHEMA = "image_id string, class_idx int, values array<double>"
 
 

@@ -11,7 +11,8 @@ from maskframe.operators.images import channel_first, mask_file_rle, model_input
 from maskframe.operators.overlap import dice, overlap_by_sets
 from maskframe.operators.runs import collect_mask, column_segments, merge_intervals
 from maskframe.plans.labels import CURRENT_LABELS_CTE, current
-from maskframe.session import ship_package
+from maskframe.session import fresh_folder, ship_package
+from maskframe.sources.mask_folder import read_mask_files, write_mask_files
 from maskframe.sources.tables import read_table
 
 
@@ -168,6 +169,13 @@ def mask_file_orphans(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("origin", "image_id", "class_id", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def mask_files_write(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Current masks written as greyscale image files, so that training need not decode label strings, and read back."""
+    folder = folder or fresh_folder(spark, "mask-files")
+    write_mask_files(current(spark, root), folder)
+    return read_mask_files(spark, folder)
+
+
 def _centre_source(index: Column, n_src: int, n_dst: Column) -> Column:
     # Source cell of destination cell i under centre sampling: floor((i + 0.5) * n_src / n_dst).
     return F.floor((index + F.lit(0.5)) * F.lit(n_src) / n_dst)

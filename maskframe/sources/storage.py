@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +51,8 @@ def read_small_text(spark: SparkSession, path: str):
         return reader.readLine()
     finally:
         stream.close()
+
+
+def task_store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path for a task that opens files itself; ``path`` is absolute or a URI."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))

@@ -7,6 +7,7 @@ from maskframe.plans import labels, prediction
 from maskframe.sources.tables import read_table
 from maskframe.streaming.labels import label_feed, run_daily_label_counts, run_label_upsert
 from maskframe.streaming.predictions import map_feed, run_map_upsert
+from maskframe.streaming.verdicts import run_image_verdicts, score_feed
 
 
 def rows(df):
@@ -76,3 +77,36 @@ def test_snapshot_merge_skips_a_replayed_batch(spark, tmp_path):
     table.merge(spark.createDataFrame([("a", 3)], schema), 2)
     assert rows(table.read()) == [("a", 3), ("b", 2), ("c", 2)]
     assert sorted(p.name[-1] for p in (tmp_path / "t").glob("snapshot-*")) == ["1", "2"]
+
+
+def test_image_verdicts_equal_the_batch_tables(spark, sf0001, odd, tmp_path):
+    for name, root in (("small", sf0001), ("odd", odd)):
+        feeds = {}
+        for table in ("seg_logits", "cls_logits"):
+            feeds[table] = str(tmp_path / name / table)
+            write_in_pieces(read_table(spark, root, table), feeds[table], 3)
+        out, params = str(tmp_path / name / "out"), prediction.class_params(spark, root)
+
+        def run(scores):
+            maps = map_feed(spark, feeds["seg_logits"], glob="*.parquet", files_per_batch=2)
+            return run_image_verdicts(maps, score_feed(spark, scores, glob="*.parquet", files_per_batch=1), params, out)
+
+        table = run(feeds["cls_logits"])
+        expected = {}
+        for r in prediction.component_counts(spark, root).collect():
+            expected.setdefault(r.image_id, {}).setdefault(r.class_idx, {})["area"] = r.kept_area
+        for r in prediction.classify_logits(spark, root).where("class_idx between 0 and 3").collect():
+            expected.setdefault(r.image_id, {}).setdefault(r.class_idx, {})["flag"] = r.flag
+        ready = {image: {c: v for c, v in own.items() if len(v) == 2} for image, own in expected.items()}
+        confirmed = {image: {c: v["area"] for c, v in own.items() if v["flag"] and v["area"]} for image, own in ready.items()}
+        assert any(confirmed.values())
+        assert rows(table.read()) == sorted((i, len(ready[i]), [c + 1 for c in sorted(d)], sum(d.values())) for i, d in confirmed.items())
+
+        # A later logit far below the threshold withdraws a defect, after a restart.
+        image, defects = next((i, d) for i, d in sorted(confirmed.items()) if d)
+        late = spark.createDataFrame([(image, min(defects))], "image_id string, class_idx int")
+        late = late.withColumn("logit", F.lit(-50.0)).withColumn("produced_at", F.timestamp_seconds(F.lit(4_000_000_000)))
+        schema = read_table(spark, root, "cls_logits").schema
+        late.select(*(F.col(f.name).cast(f.dataType) if f.name in late.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).write.mode("append").parquet(feeds["cls_logits"])
+        after = {r.image_id: r.defects for r in run(feeds["cls_logits"]).read().collect()}
+        assert after[image] == [c + 1 for c in sorted(defects)][1:] and len(after) == len(expected)
