@@ -1,9 +1,12 @@
 """Language identification by known words, with character n-grams for all others.
 
-A text's score for a language is the mean, over its words, of the log probability that the
+A text's score for a language is the sum, over its words, of the log probability that the
 language gives the word. Words that the model knows are scored by their frequency per language.
 An unseen word is scored from its characters: each character is predicted from the longest known
 context, falling back to shorter n-grams step by step.
+
+A text in none of the known languages still scores best in one of them. It is told by its mean score a
+character, which lies far below that of texts in the language.
 """
 
 from __future__ import annotations
@@ -19,13 +22,15 @@ from pyspark.sql import functions as F
 from maskframe.llm.words import TextSlice, hash_segments, map_slices, slices
 from maskframe.session import ship_package, table_path
 
-#: About so many labelled rows are drawn to fit the model, and so many of the most frequent words and n-grams are kept.
-MAX_TRAINING_ROWS = 20_000
+#: About so many labelled rows are drawn of each language to fit the model, so that rare languages are learned as well as
+#: frequent ones, and so many of the most frequent words and n-grams are kept.
+ROWS_PER_LANGUAGE = 5_000
 MAX_ENTRIES = 600_000
 MIN_COUNT = 3
 
-#: n-grams are counted in UTF-8 bytes; each step to a shorter one costs this much.
-LONGEST_GRAM = 6
+#: Characters in the longest n-gram, each held in 16 bits; each step to a shorter one costs this much.
+LONGEST_GRAM = 4
+CHARACTER_BITS = np.uint64(16)
 BACKOFF = float(np.log(0.4))
 FLOOR = float(np.log(1e-4))
 
@@ -34,6 +39,12 @@ NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 
 UNDETERMINED = "und"
 
+#: A text of at least so many words whose mean score a character is so many times the usual one is in no known language.
+#: Texts in a known language stay below 1.6 times, or near 3 times if hardly any of their words is known.
+TELLING_WORDS = 20
+FARTHEST = 3.5
+TYPICAL_ROWS = 500
+
 
 @dataclass
 class Table:
@@ -67,7 +78,7 @@ class LanguageModel:
         return scores
 
     def _score_characters(self, text: np.ndarray, first: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """Score of each word as the sum over its bytes, each by the longest known n-gram that ends there."""
+        """Score of each word as the sum over its characters, each by the longest known n-gram that ends there."""
         total = np.full((len(text), len(self.languages)), FLOOR + LONGEST_GRAM * BACKOFF)
         keys, open_ = gram_keys(text), np.flatnonzero(inside > 0)
         for step, n in enumerate(range(LONGEST_GRAM, 0, -1)):
@@ -79,22 +90,37 @@ class LanguageModel:
         return np.add.reduceat(total, first, axis=0)
 
 
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, and the offset at which each begins."""
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    lead = data[begins].astype(np.uint64)
+    length = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+    points = lead & np.array([0, 0x7F, 0x1F, 0x0F, 0x07], np.uint64)[length]
+    for k in range(1, 4):
+        longer = np.flatnonzero(length > k)
+        points[longer] = points[longer] << np.uint64(6) | (data[begins[longer] + k] & 0x3F)
+    return points, begins
+
+
 def padded_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' bytes with a space on either side; where each word begins; each byte's place in its word."""
+    """The words' characters with a space on either side; where each word begins; each character's place in its word."""
     sizes = ends - starts + 2
     first = np.cumsum(sizes) - sizes
     inside = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    text = data[np.clip(np.repeat(starts - 1, sizes) + inside, 0, len(data) - 1)].astype(np.uint64)
+    text = data[np.clip(np.repeat(starts - 1, sizes) + inside, 0, len(data) - 1)]
     text[first] = text[first + sizes - 1] = 0x20
-    return text, first, inside
+    points, begins = characters(text)
+    first = np.searchsorted(begins, first)
+    return points, first, np.arange(len(points)) - np.repeat(first, np.diff(np.append(first, len(points))))
 
 
 def gram_keys(text: np.ndarray) -> dict[int, np.ndarray]:
-    """For each n, the n bytes that end at each position as one number, the last byte lowest."""
+    """For each n, the n characters that end at each position as one number, the last one lowest."""
     keys, value = {}, np.zeros(len(text), np.uint64)
+    text = text & np.uint64(0xFFFF)
     for n in range(1, LONGEST_GRAM + 1):
         value = value.copy()
-        value[n - 1 :] |= text[: len(text) - n + 1] << np.uint64(8 * (n - 1))
+        value[n - 1 :] |= text[: len(text) - n + 1] << (CHARACTER_BITS * np.uint64(n - 1))
         keys[n] = value
     return keys
 
@@ -114,8 +140,8 @@ def _count_entries(rows: DataFrame) -> DataFrame:
                 lang = codes[part.first_row + part.text_of(starts)]
                 text, first, inside = padded_words(part.data, starts, ends)
                 found = [(0, hash_segments(part.data, starts, ends), lang)]
-                of_byte = np.repeat(lang, ends - starts + 2)
-                found += [(n, keys[inside >= n - 1], of_byte[inside >= n - 1]) for n, keys in gram_keys(text).items()]
+                of_character = np.repeat(lang, np.diff(np.append(first, len(text))))
+                found += [(n, keys[inside >= n - 1], of_character[inside >= n - 1]) for n, keys in gram_keys(text).items()]
                 for n, keys, lang in found:
                     for code in np.unique(lang):
                         values, counts = np.unique(keys[lang == code], return_counts=True)
@@ -127,15 +153,22 @@ def _count_entries(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "n int, key long, lang string, count long").groupBy("n", "key", "lang").agg(F.sum("count").alias("count"))
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_entries: int = MAX_ENTRIES) -> LanguageModel:
+def _drawn_by_language(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """``lang`` and lower-case ``text`` of about ``rows_per_language`` rows of each language, chosen by a hash of ``doc_id``."""
+    usable = labelled.select("doc_id", F.lower("text").alias("text"), "lang").where("text is not null and lang is not null")
+    # The model holds a column of scores for each language, so a row for each is no more.
+    sizes = usable.groupBy("lang").count().collect()
+    shares = [(r["lang"], int(min(1.0, rows_per_language / r["count"]) * (1 << 30))) for r in sizes]
+    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share long")
+    return usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share")).select("doc_id", "text", "lang")
+
+
+def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, max_entries: int = MAX_ENTRIES) -> LanguageModel:
     """Fit the model on rows of ``doc_id``, ``text`` and ``lang``; rows without text or language are left out.
 
-    About ``max_rows`` rows are drawn by a hash of ``doc_id``, so the same rows give the same model.
+    About ``rows_per_language`` rows of each language are drawn by a hash of ``doc_id``, so the same rows give the same model.
     """
-    usable = labelled.select("doc_id", F.lower("text").alias("text"), "lang").where("text is not null and lang is not null")
-    n = usable.select("lang").count()
-    share = min(1.0, max_rows / max(n, 1))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = _drawn_by_language(labelled, rows_per_language)
     counts = _count_entries(drawn)
     entries = (
         counts.groupBy("n", "key")
@@ -160,24 +193,34 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_en
         given = np.tile(counts.sum(0), (len(keys), 1))
         if kind > 1:  # how often the gram's context was used
             shorter, used = seen[kind - 1]
-            place = np.minimum(np.searchsorted(shorter, keys >> np.uint64(8)), max(len(shorter) - 1, 0))
+            place = np.minimum(np.searchsorted(shorter, keys >> CHARACTER_BITS), max(len(shorter) - 1, 0))
             given = np.maximum(used[place], counts)
         tables[kind] = Table(keys, np.log((counts + 0.05) / (given + 0.05 * max(len(keys), 1) if kind < 2 else given + 5)))
     return LanguageModel([str(x) for x in languages], tables)
 
 
 def _best_languages(model: LanguageModel, part: TextSlice) -> dict[str, np.ndarray | list]:
+    """Per text: best language, its probability among all, the mean log score a character and the number of words."""
     if not model.languages:
-        return {"lang": [UNDETERMINED] * part.n_texts, "score": np.zeros(part.n_texts)}
+        nothing = np.zeros(part.n_texts)
+        return {"lang": [UNDETERMINED] * part.n_texts, "score": nothing, "mean": nothing, "n_words": nothing.astype(np.int64)}
     starts, ends = part.words(NOT_LETTERS)
     total = np.zeros((part.n_texts, len(model.languages)))
     if len(starts):
         _, once, again = np.unique(hashes := hash_segments(part.data, starts, ends), return_index=True, return_inverse=True)
         scores, text = model.score_words(hashes[once], part.data, starts[once], ends[once])[again], part.text_of(starts)
         total = np.stack([np.bincount(text, weights=s, minlength=part.n_texts) for s in scores.T], axis=1)
-    best = total.argmax(1)
-    odds = np.exp(total - total.max(1, keepdims=True))
-    return {"lang": [model.languages[k] for k in best], "score": 1 / odds.sum(1)}
+    best, most = total.argmax(1), total.max(1)
+    odds = np.exp(total - most[:, None])
+    text = part.text_of(starts)
+    begun = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])
+    n_characters = np.bincount(text, weights=begun[ends] - begun[starts], minlength=part.n_texts)
+    return {
+        "lang": [model.languages[k] for k in best],
+        "score": 1 / odds.sum(1),
+        "mean": most / np.maximum(n_characters, 1),
+        "n_words": np.bincount(text, minlength=part.n_texts),
+    }
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -199,17 +242,30 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+def typical_scores(labelled: DataFrame, model: LanguageModel, rows_per_language: int = TYPICAL_ROWS) -> dict[str, float]:
+    """The median of the mean log score a character in each language, over about ``rows_per_language`` labelled texts."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    drawn = _drawn_by_language(labelled, rows_per_language)
+    scored = map_slices(drawn, ["lang"], lambda part: _best_languages(shared.value, part), "mean double, n_words long")
+    return dict(scored.where(F.col("n_words") >= TELLING_WORDS).groupBy("lang").agg(F.median("mean")).toPandas().itertuples(index=False, name=None))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, typical: dict[str, float], least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in a known language with at least ``least_score``; columns stay as they are.
 
-    Rows without text or without any letter go; so do all rows if the model knows no language.
+    Rows without text or without any letter go; so do all rows if the model knows no language. A text in an unknown
+    language goes if it has ``TELLING_WORDS``, as its characters are far less likely than is ``typical``. Shorter ones can't be told.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> pa.Array:
-        found = [_best_languages(shared.value, part)["score"] for part in slices(texts)]
-        return pa.array(np.concatenate(found) if found else [], pa.float64())
+        found = [np.zeros(0)]
+        for part in slices(texts):
+            best = _best_languages(shared.value, part)
+            lowest = np.array([FARTHEST * typical.get(lang, -np.inf) for lang in best["lang"]])
+            found.append(np.where((best["n_words"] >= TELLING_WORDS) & (best["mean"] < lowest), 0.0, best["score"]))
+        return pa.array(np.concatenate(found), pa.float64())
 
     lettered = docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return lettered.where(F.arrow_udf(scores, "double")(F.lower("text")) >= least_score)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskframe.llm.graph import stored
@@ -22,7 +22,9 @@ from maskframe.session import table_path
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-BLOCKS = 1024
+#: Every source has at least ``2 ** LEAST_BLOCK_BITS`` blocks, and so many for each shard of the mix.
+LEAST_BLOCK_BITS = 10
+BLOCKS_PER_SHARD = 16
 SHARD_WORDS = 50_000_000
 SEED = 17
 
@@ -35,10 +37,14 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _with_place(docs: DataFrame, seed: int) -> DataFrame:
-    """``place`` in [0, 2**62) is where the permutation of its source puts a document; ``block`` are its leading bits."""
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 62))
-    return docs.withColumn("place", place).withColumn("block", F.floor(F.col("place") / F.lit((1 << 62) // BLOCKS)).cast("int"))
+def _place(seed: int) -> Column:
+    """Where the permutation of its source puts a document, in [0, 2**62)."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 62))
+
+
+def _block(place: Column, bits: int) -> Column:
+    """The leading bits of a place: a source has ``2 ** bits`` blocks."""
+    return F.shiftright(place, 62 - bits).cast("int")
 
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -60,7 +66,7 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
     return table.select("source", "source_size", "weight", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
-def plan_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
+def plan_sources(sized: DataFrame, bits: int, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """One row per source: target, whole ``passes``, and up to which ``place`` the last pass goes (``cut``)."""
     blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
@@ -79,17 +85,20 @@ def plan_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_re
     before = F.sum("size").over(Window.partitionBy("own").orderBy("place", "doc_id")) - F.col("size")
     taken = edge.withColumn("before", before).where(F.col("before") + F.col("size") / 2 <= F.col("left"))
     reached = taken.groupBy("own").agg(F.max("place").alias("reached"))
-    width = (1 << 62) // BLOCKS
+    width = 1 << (62 - bits)
     cuts = ends.join(reached.withColumnRenamed("own", "of"), F.col("own").eqNullSafe(F.col("of")), "left")
     cuts = cuts.select("own", F.coalesce("reached", F.col("last") * F.lit(width) - 1).alias("cut"))
     planned = targets.join(cuts, F.col("source").eqNullSafe(F.col("own")), "left")
     return stored(planned.select("source", "source_size", "target", "passes", F.coalesce("cut", F.lit(-1)).alias("cut")), "plan")
 
 
-def sized_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words, and the document's place in its source's permutation."""
+def sized_documents(docs: DataFrame, shard_words: int = SHARD_WORDS, seed: int = SEED) -> tuple[DataFrame, int]:
+    """``doc_id``, ``source``, ``size`` in words, ``place`` and ``block``; and the bits that number the blocks of a source."""
     words = map_slices(docs, ["doc_id", "source"], lambda part: {"size": np.bincount(part.text_of(part.words()[0]), minlength=part.n_texts)}, "size long")
-    return stored(_with_place(words, seed), "sizes")
+    sized = stored(words.withColumn("place", _place(seed)), "sizes")
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    bits = min(30, max(LEAST_BLOCK_BITS, (BLOCKS_PER_SHARD * total // shard_words).bit_length()))
+    return sized.withColumn("block", _block(F.col("place"), bits)), bits
 
 
 def mix_sources(
@@ -104,8 +113,8 @@ def mix_sources(
     A null text has size 0 and gives nothing. Null is a source of its own. Rows that repeat a
     ``doc_id`` are taken together. An empty table gives an empty result.
     """
-    sized = sized_documents(docs, seed)
-    plan = plan_sources(sized, weights, most_repeats)
+    sized, bits = sized_documents(docs, shard_words, seed)
+    plan = plan_sources(sized, bits, weights, most_repeats)
     dealt = _deal_blocks(sized.where("size > 0"), plan, shard_words, seed)
     dealt = _small(dealt.groupBy("unit_source", "unit_block").agg(F.collect_list("pass").alias("dealt")))
     found = sized.join(_small(plan.withColumnRenamed("source", "own")), F.col("source").eqNullSafe(F.col("own")))
@@ -160,17 +169,15 @@ def mixed_documents(
 
     Columns are those of ``docs``. Documents without words are not part of a mix.
     """
-    sized = sized_documents(docs, seed)
-    plan = plan_sources(sized, weights, most_repeats)
+    sized, bits = sized_documents(docs, shard_words, seed)
+    plan = plan_sources(sized, bits, weights, most_repeats)
     filled = sized.where("size > 0")
     units = _small(_deal_blocks(filled, plan, shard_words, seed))
     # Working columns get names that no column of the input has.
     mark = "_" * (1 + max(map(len, docs.columns)))
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 62))
-    block = F.floor(place / F.lit((1 << 62) // BLOCKS)).cast("int")
     chosen = _small(plan.select(F.col("source").alias(mark + "own"), F.col("passes").alias(mark + "passes"), F.col("cut").alias(mark + "cut")))
     units = units.select(*(F.col(c).alias(mark + c) for c in units.columns))
-    placed = docs.where(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).withColumn(mark + "place", place).withColumn(mark + "block", block)
+    placed = docs.where(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).withColumn(mark + "place", _place(seed)).withColumn(mark + "block", _block(F.col(mark + "place"), bits))
     taken = placed.join(chosen, placed["source"].eqNullSafe(F.col(mark + "own")))
     taken = taken.join(units, taken["source"].eqNullSafe(F.col(mark + "unit_source")) & (F.col(mark + "block") == F.col(mark + "unit_block")))
     taken = taken.where((F.col(mark + "pass") <= F.col(mark + "passes")) | (F.col(mark + "place") <= F.col(mark + "cut")))

@@ -20,6 +20,9 @@ from maskframe.session import ship_package, table_path
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 GROUP_PIECES = 50_000
 
+#: So many copies of a document never meet in one sequence.
+APART = 4
+
 #: Cost of a sequence: its tokens, plus attention, which costs as much again at this length.
 EQUAL_COST_LENGTH = 16_384
 
@@ -82,6 +85,15 @@ def pack_sizes(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[n
     return bins, offsets, allowed[np.searchsorted(allowed, used)] if used else allowed[:0]
 
 
+def pack_apart(sizes: np.ndarray, turn: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``pack_sizes`` for the pieces of each turn on their own, so that no sequence holds pieces of two turns."""
+    bins, offsets, final = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), np.zeros(0, np.int64)
+    for own in (np.flatnonzero(turn == k) for k in np.unique(turn)):
+        packed, offsets[own], made = pack_sizes(sizes[own], lengths)
+        bins[own], final = packed + len(final), np.concatenate([final, made])
+    return bins, offsets, final
+
+
 def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Where every part of every document goes, from ``doc_id`` and ``n_tokens``.
 
@@ -90,6 +102,8 @@ def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group
     result), ``offset`` in it and ``sequence_length``. Groups of about ``group_pieces`` parts, dealt by
     hash, are packed side by side.
 
+    Up to ``APART`` rows with one ``doc_id``, such as the repeats of a mix, come into different sequences.
+
     A document without tokens (or with a null count) gives one row with a null sequence. Rows that repeat a
     ``doc_id`` are packed one by one. An empty table gives an empty result.
     """
@@ -106,7 +120,8 @@ def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "part", "n_tokens"], kind="stable").reset_index(drop=True)
         full = frame["n_tokens"].to_numpy() > 0
-        bins, offsets, final = pack_sizes(frame["n_tokens"].to_numpy()[full], lengths)
+        turn = (frame.groupby(["doc_id", "part"], dropna=False).cumcount() % APART).to_numpy()[full]
+        bins, offsets, final = pack_apart(frame["n_tokens"].to_numpy()[full], turn, lengths)
         names = pd.Series(pd.NA, index=frame.index, dtype="Int64")
         places, sizes = names.copy(), names.copy()
         names[full], places[full], sizes[full] = bins * groups + int(frame["bucket"].iloc[0]), offsets, final[bins]

@@ -25,8 +25,9 @@ KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 N_LABELS = OTHER + 1
 
-#: About so many texts with digits or an @ are drawn to fit the random field.
+#: About so many texts with digits or an @, none longer than this, are drawn to fit the random field.
 SAMPLE_TEXTS = 4_000
+SAMPLE_CHARACTERS = 50_000
 #: A token becomes a mention only with at least this belief.
 LEAST_BELIEF = 0.95
 ROUNDS = 10
@@ -235,7 +236,8 @@ def find_personal_data(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Dat
     told = docs.select("doc_id", F.when(F.col("text").rlike("[0-9@]"), F.col("text")).alias("text"))
     holding = told.where("text is not null")
     share = min(1.0, sample_texts / max(holding.count(), 1))
-    sample = [r[0] for r in holding.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text").toLocalIterator()]
+    drawn = holding.where((F.length("text") <= SAMPLE_CHARACTERS) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
+    sample = drawn.select("text").toArrow()["text"].to_pylist()
     field = fit_field(token_graph(sample, [base_spans(t) for t in sample]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

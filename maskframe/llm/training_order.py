@@ -8,7 +8,6 @@ stopped at a slot goes on at a known byte.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -22,13 +21,17 @@ from pyspark.sql import functions as F
 
 from maskframe.llm.graph import stored
 from maskframe.llm.token_counts import default_vocabulary, encode_by_chunks, load_encoder
-from maskframe.session import ship_package, table_path
+from maskframe.session import fresh_folder, ship_package, spread_for_python, table_path
+from maskframe.sources.storage import task_store
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 16_384
 KEY = 20_240_601
 FEISTEL_ROUNDS = 6
 
+#: Sequences that are read from a shard at a time.
+READ_SEQUENCES = 256
+
 
 def permuted(numbers: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
     """A keyed permutation of 0..n-1, computed for each number on its own.
@@ -91,10 +94,10 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOK
     return docs.select("text").mapInArrow(run, "part int, place long, tokens binary")
 
 
-def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
-    """All sequences of a corpus in training order: ``slot``, ``shard``, ``place`` in the shard, ``tokens``.
+def numbered_sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+    """All sequences of a corpus with their place in training order: ``slot``, ``shard``, ``place`` in the shard, ``tokens``.
 
-    Slots run from 0 without gaps and rows lie in slot order. ``docs`` needs ``text``; further columns are ignored.
+    Slots run from 0 without gaps; rows come in any order. ``docs`` needs ``text``; further columns are ignored.
     Null and empty texts give no tokens, repeated rows count each. An empty table gives an empty result.
     """
     made = stored(token_sequences(docs, vocabulary, length), "sequences")
@@ -109,22 +112,26 @@ def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKE
 
     numbered = made.join(offsets.hint("broadcast") if offsets.count() <= 1_000_000 else offsets, F.col("part") == F.col("own"))
     placed = numbered.select(slot(F.col("before") + F.col("place")).alias("slot"), "tokens")
-    placed = placed.repartitionByRange("slot").sortWithinPartitions("slot")
     return placed.select("slot", F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard"), (F.col("slot") % shard_sequences).alias("place"), "tokens")
 
 
+def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+    """``numbered_sequences`` with rows in slot order."""
+    return numbered_sequences(docs, vocabulary, length, shard_sequences, key).repartitionByRange("slot").sortWithinPartitions("slot")
+
+
 def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def write_shards(numbered: DataFrame, folder: str) -> DataFrame:
     """Write one file per shard: the sequences' bytes in slot order, nothing else. Returns a row per file.
 
-    ``folder`` is a path or URI on storage that all executors share. A file appears under its name when it is
+    ``folder`` is an absolute path or a URI on storage that all executors share. A file appears under its name when it is
     complete; a task that runs again replaces it with the same bytes.
     """
-    ship_package(ordered.sparkSession)
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), os.path.abspath(folder))
+    ship_package(numbered.sparkSession)
+    store, path = task_store(folder)
     store.create_dir(path, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +154,13 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
         if out:
             yield finish()
 
-    whole = ordered.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("slot")
+    whole = numbered.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("slot")
     return stored(whole.mapInArrow(run, "shard int, first_slot long, n_sequences long, n_bytes long"), "shards")
 
 
 def read_sequences(folder: str, slot: int, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, kind: str = "<u2") -> Iterator[np.ndarray]:
     """Sequences from ``slot`` on, in training order, as a training run reads them."""
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), os.path.abspath(folder))
+    store, path = task_store(folder)
     stride = length * np.dtype(kind).itemsize
     shard, skip = divmod(slot, shard_sequences)
     while store.get_file_info(name := f"{path}/{shard_name(shard)}").type == fs.FileType.File:
@@ -164,6 +171,28 @@ def read_sequences(folder: str, slot: int, length: int = SEQUENCE_TOKENS, shard_
         shard, skip = shard + 1, 0
 
 
+def read_shards(files: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``numbered_sequences`` from the shards that ``write_shards`` wrote to ``folder`` and listed in ``files``."""
+    ship_package(files.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = task_store(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                stride = row["n_bytes"] // row["n_sequences"]
+                with store.open_input_file(f"{path}/{shard_name(row['shard'])}") as file:
+                    for place in range(0, row["n_sequences"], READ_SEQUENCES):
+                        data = file.read(stride * READ_SEQUENCES)
+                        tokens = [data[at : at + stride] for at in range(0, len(data), stride)]
+                        places = np.arange(place, place + len(tokens))
+                        shards = pa.array(np.full(len(tokens), row["shard"], np.int32))
+                        yield pa.RecordBatch.from_arrays([pa.array(row["first_slot"] + places), shards, pa.array(places), pa.array(tokens, pa.binary())], names=["slot", "shard", "place", "tokens"])
+
+    return spread_for_python(files, ["shard"]).mapInArrow(run, "slot long, shard int, place long, tokens binary")
+
+
 def document_training_order(spark: SparkSession, root: str) -> DataFrame:
-    """All texts of the documents table as token sequences in training order."""
-    return training_order(spark.read.parquet(table_path(root, "documents")), default_vocabulary())
+    """All texts of the documents table as token sequences in training order, written as shards and read from them."""
+    folder = fresh_folder(spark, "training-order")
+    numbered = numbered_sequences(spark.read.parquet(table_path(root, "documents")), default_vocabulary())
+    return read_shards(write_shards(numbered, folder), folder)

@@ -286,10 +286,49 @@ def test_languages_on_held_out_texts(spark, nothing):
     model = language.fit_languages(truth.join(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), "doc_id"))
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 7 …"), (4, "the of and")], "doc_id long, text string")
     assert [(r.lang_pred, r.score > 0) for r in language.predict_language(odd, model).orderBy("doc_id").collect()] == [("und", False)] * 3 + [("en", True)]
-    assert [r.doc_id for r in language.keep_identified(odd, model).collect()] == [4]
+    assert [r.doc_id for r in language.keep_identified(odd, model, {}).collect()] == [4]
     assert language.predict_language(odd, language.fit_languages(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_in_unknown_languages_go(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    model = language.fit_languages(docs)
+    typical = language.typical_scores(docs, model)
+    assert set(typical) == set(model.languages)
+    foreign = [
+        "Il governo ha deciso ieri di aumentare le tasse sulla benzina, ma molti cittadini non sono contenti di questa scelta e protestano nelle strade",
+        "Hallitus päätti eilen korottaa bensiinin veroa, mutta monet kansalaiset eivät ole tyytyväisiä tähän päätökseen ja osoittavat mieltään kaduilla pääkaupungissa tänään",
+        "Правительство вчера решило повысить налог на бензин, но многие граждане недовольны этим решением и протестуют на улицах столицы уже два дня",
+    ]
+    made = spark.createDataFrame([(-1 - k, text) for k, text in enumerate(foreign)], "doc_id long, text string")
+    assert language.keep_identified(made, model, typical).count() == 0
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert language.keep_identified(docs, model, typical).count() >= 0.995 * lettered.count()
+
+
+def test_characters_of_all_lengths():
+    text = "aé漢😀 z"
+    points, begins = language.characters(np.frombuffer(text.encode(), np.uint8))
+    assert points.tolist() == [ord(c) for c in text] and begins.tolist() == [0, 1, 3, 6, 10, 11]
+
+
+def test_copies_of_a_document_come_into_different_sequences(spark):
+    sizes = [(k % 300, 40 + k % 300) for k in range(900)] + [(1000, 5)] * 50
+    found = packing.pack_documents(spark.createDataFrame(sizes, "doc_id long, n_tokens long")).toPandas()
+    assert len(found) == 950 and found["n_tokens"].sum() == sum(n for _, n in sizes)
+    repeats = found[found["doc_id"] < 1000]
+    assert not repeats.duplicated(["doc_id", "sequence"]).any()
+    assert found[found["doc_id"] == 1000]["sequence"].nunique() >= packing.APART
+
+
+def test_blocks_grow_with_the_mix(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'one two three' AS text", "'a' AS source")
+    sized, bits = mixing.sized_documents(docs, shard_words=50)
+    assert bits == 12 and sized.where("block < 0 or block >= 4096").count() == 0
+    assert mixing.mix_sources(docs, shard_words=50).agg(F.sum("taken")).first()[0] == 12_000
+
+
 def test_packing_keeps_every_token(spark):
     rng = random.Random(6)
     sizes = [None, 0, 1, 8192, 8193, 20_000] + [rng.randrange(1, 3000) for _ in range(2000)]
@@ -309,11 +348,14 @@ def test_permutation_is_one(n):
     assert sorted(training_order.permuted(np.arange(n), n).tolist()) == list(range(n))
 
 
-def test_training_order_round_trip(docs, rows, nothing, tmp_path):
+def test_training_order_round_trip(spark, docs, rows, nothing, tmp_path):
     ordered = training_order.training_order(docs, VOCABULARY, length=64, shard_sequences=100)
     files = training_order.write_shards(ordered, str(tmp_path)).toPandas().sort_values("shard")
     slots = [bytes(r.tokens) for r in ordered.orderBy("slot").collect()]
     assert files["n_sequences"].sum() == len(slots) and (files["n_bytes"] == 128 * files["n_sequences"]).all()
+    listed = spark.createDataFrame(files)
+    again = training_order.read_shards(listed, str(tmp_path))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, ordered.collect()))
     for start in (0, 137):
         assert [row.tobytes() for row in training_order.read_sequences(str(tmp_path), start, 64, 100)] == slots[start:]
     # Put back in the order in which they were made, the sequences give every text.
