@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskframe.llm.graph import stored
@@ -94,13 +94,16 @@ def pack_apart(sizes: np.ndarray, turn: np.ndarray, lengths: tuple[int, ...] = L
     return bins, offsets, final
 
 
-def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_pieces: int = GROUP_PIECES, position: str | None = None) -> DataFrame:
     """Where every part of every document goes, from ``doc_id`` and ``n_tokens``.
 
     A document longer than the longest permitted length is cut into parts of that length and a rest. One row
     per part: ``doc_id``, ``part`` (from 0), ``first_token``, ``n_tokens``, ``sequence`` (a name that is unique in the
-    result), ``offset`` in it and ``sequence_length``. Groups of about ``group_pieces`` parts, dealt by
-    hash, are packed side by side.
+    result), ``offset`` in it and ``sequence_length``. Groups of about ``group_pieces`` parts are packed side by side.
+
+    ``position`` names a column with the place of every row in a wanted order, from 0 without gaps. Then a group
+    holds neighbours, and the names of sequences ascend with the first of their documents within a group and
+    from group to group. Without it, documents are dealt and ordered by hash.
 
     Up to ``APART`` rows with one ``doc_id``, such as the repeats of a mix, come into different sequences.
 
@@ -111,26 +114,50 @@ def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group
     lengths = tuple(sorted(lengths))
     most = lengths[-1]
     tokens = F.greatest(F.coalesce(F.col("n_tokens"), F.lit(0)), F.lit(0)).cast("long")
-    rows = counted.select(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("total"))
-    rows = rows.select("doc_id", "total", F.posexplode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(most).cast("long"))).alias("part", "first_token"))
+    place = F.col(position).cast("long") if position else F.lit(None).cast("long")
+    rows = counted.select(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("total"), place.alias("place"))
+    rows = rows.select("doc_id", "place", "total", F.posexplode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(most).cast("long"))).alias("part", "first_token"))
     rows = rows.withColumn("n_tokens", F.least(F.col("total") - F.col("first_token"), F.lit(most)).cast("long")).drop("total")
     rows = stored(rows, "parts")
-    groups = max(1, -(-rows.count() // group_pieces))
+    parts, last = rows.agg(F.count("*"), F.max("place")).first()
+    groups = max(1, -(-parts // group_pieces))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "part", "n_tokens"], kind="stable").reset_index(drop=True)
+        frame = frame.sort_values(["doc_id", "part", "n_tokens", "place"], kind="stable").reset_index(drop=True)
         full = frame["n_tokens"].to_numpy() > 0
         turn = (frame.groupby(["doc_id", "part"], dropna=False).cumcount() % APART).to_numpy()[full]
         bins, offsets, final = pack_apart(frame["n_tokens"].to_numpy()[full], turn, lengths)
+        first = np.full(len(final), np.iinfo(np.int64).max)
+        np.minimum.at(first, bins, frame["place"].to_numpy(np.int64)[full])
+        number = np.empty(len(final), np.int64)
+        number[np.argsort(first, kind="stable")] = np.arange(len(final))
         names = pd.Series(pd.NA, index=frame.index, dtype="Int64")
-        places, sizes = names.copy(), names.copy()
-        names[full], places[full], sizes[full] = bins * groups + int(frame["bucket"].iloc[0]), offsets, final[bins]
-        return frame.drop(columns="bucket").assign(sequence=names, offset=places, sequence_length=sizes)
-
-    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "part"), F.lit(groups)))
+        offset, sizes = names.copy(), names.copy()
+        names[full], offset[full], sizes[full] = (int(frame["bucket"].iloc[0]) << 32) + number[bins], offsets, final[bins]
+        return frame.drop(columns=["bucket", "place"]).assign(sequence=names, offset=offset, sequence_length=sizes)
+
+    if position:
+        dealt = rows.withColumn("bucket", F.floor(F.col("place") / F.lit(-(-((last or 0) + 1) // groups))))
+    else:
+        dealt = rows.withColumn("place", F.xxhash64("doc_id", "part")).withColumn("bucket", F.pmod("place", F.lit(groups)))
     return dealt.groupBy("bucket").applyInPandas(pack, "doc_id long, part int, first_token long, n_tokens long, sequence long, offset long, sequence_length long")
 
 
+def pack_in_file_order(docs: DataFrame, vocabulary: str, lengths: tuple[int, ...] = LENGTHS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``pack_documents`` for texts read from files whose order matters, such as the shards of a mix.
+
+    A row's position is the number of rows in earlier files plus its number in its own file, so nothing is sorted.
+    """
+    name = F.col("_metadata.file_name")
+    files = docs.groupBy(name.alias("of")).count()
+    # One row per file; part numbers of more than five digits sort after shorter ones.
+    earlier = Window.orderBy(F.length("of"), "of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("of", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    marked = docs.select("doc_id", "text", name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    counted = count_tokens(marked, vocabulary, keep=("file", "row")).join(starts, F.col("file") == F.col("of"))
+    return pack_documents(counted.withColumn("position", F.col("start") + F.col("row")), lengths, group_pieces, "position")
+
+
 def document_packing(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences for every text of the documents table, measured in tokens of the 50k vocabulary."""
     return pack_documents(count_tokens(spark.read.parquet(table_path(root, "documents")), default_vocabulary()))

@@ -24,9 +24,10 @@ from maskframe.session import ship_package, table_path
 
 #: The forest is fitted on about so many known secrets, and as many other findings, at most.
 TRAINING_FINDINGS = 10_000
-#: Bounds of what the dictionary is made from.
-DICTIONARY_TEXTS = 2_000
-DICTIONARY_WORDS = 20_000
+#: The dictionary holds every word that makes up at least one in so many of all words, so it never has more words than this.
+DICTIONARY_SHARE = 200_000
+#: Dictionary words have so many letters.
+WORD_LETTERS = (3, 12)
 TREES = 30
 DEPTH = 6
 REPLACEMENT = "[SECRET]"
@@ -50,10 +51,10 @@ def _char_class(c: str) -> int:
 
 
 def _covered(value: str, words: frozenset[str]) -> float:
-    """Share of the characters that dictionary words of three letters or more cover, longest first."""
+    """Share of the characters that dictionary words cover, longest first."""
     low, at, covered = value.lower(), 0, 0
     while at < len(low):
-        size = next((n for n in range(min(12, len(low) - at), 2, -1) if low[at : at + n] in words), 0)
+        size = next((n for n in range(min(WORD_LETTERS[1], len(low) - at), WORD_LETTERS[0] - 1, -1) if low[at : at + n] in words), 0)
         covered += size
         at += size or 1
     return covered / len(low)
@@ -104,13 +105,12 @@ def known_secret(text: str, start: int, end: int) -> bool:
     return before[-1] in "\"'" or digit and (len(value) >= 12 or any(c.isalpha() for c in value))
 
 
-def frequent_words(docs: DataFrame, texts: int = DICTIONARY_TEXTS, most: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The most frequent words of three letters or more in about ``texts`` documents drawn by hash."""
-    share = min(1.0, texts / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    words = drawn.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 3)
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return frozenset(r[0] for r in top.collect())
+def frequent_words(docs: DataFrame, share: int = DICTIONARY_SHARE) -> frozenset[str]:
+    """The words that make up at least one in ``share`` of all words of ``WORD_LETTERS`` letters in all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(*WORD_LETTERS))
+    counts = stored(words.groupBy("word").count(), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return frozenset(r[0] for r in counts.where(F.col("count") * share >= total).select("word").collect())
 
 
 def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:

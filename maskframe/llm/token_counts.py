@@ -126,10 +126,10 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, chunk: int = CHUNK_CHARS) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, chunk: int = CHUNK_CHARS, keep: tuple[str, ...] = ()) -> DataFrame:
     """UTF-8 size and token count of every text; one row per row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored. ``vocabulary`` is a
+    ``docs`` needs ``doc_id`` and ``text``; of further columns, those in ``keep`` stay. ``vocabulary`` is a
     file path that every executor can read. ``over_limit`` says whether a text has more than ``limit``
     tokens. A null text counts as empty: 0 bytes, 0 tokens. An empty table gives an empty result.
     """
@@ -139,11 +139,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, chu
         encoder = load_encoder(vocabulary)
         for batch in batches:
             counts = [sum(len(ids) for ids in encode_by_chunks(encoder, t.as_py() or "", chunk)) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), batch.column("n_bytes"), pa.array(counts, pa.int64())], names=[*kept, "n_bytes", "n_tokens"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    source = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
-    counted = source.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long")
+    kept = ["doc_id", *keep]
+    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
+    source = docs.select(*kept, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = source.mapInArrow(run, f"{kinds}, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

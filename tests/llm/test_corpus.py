@@ -365,3 +365,28 @@ def test_training_order_round_trip(spark, docs, rows, nothing, tmp_path):
     texts = [t for t in encoder.encoding.decode(ids).split("<|endoftext|>") if t]
     assert sorted(texts) == sorted(r[1] for r in rows if r[1])
     assert training_order.training_order(nothing, VOCABULARY).count() == 0
+
+
+def test_dictionary_counts_all_texts(spark):
+    """A word of one rare topic counts as often as it occurs, wherever it stands."""
+    texts = ["common words here"] * 3000 + ["zymurgy Zymurgy"] * 2 + ["quokka", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert secret_scan.frequent_words(docs, 5000) == {"common", "words", "here", "zymurgy"}
+    assert secret_scan.frequent_words(docs) == {"common", "words", "here", "zymurgy", "quokka"}
+
+
+def test_sequences_follow_the_order_of_files(spark, tmp_path):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, rng.randrange(1, 60))) for _ in range(900)]
+    made = spark.createDataFrame([(i % 700, t, i) for i, t in enumerate(texts)], "doc_id long, text string, file long")
+    made.repartitionByRange(4, "file").sortWithinPartitions("file").write.parquet(f"{tmp_path}/mix")
+    found = packing.pack_in_file_order(spark.read.parquet(f"{tmp_path}/mix"), VOCABULARY, group_pieces=100).toPandas()
+    at = {text: i for i, text in enumerate(texts)}
+    assert len(at) == len(found) == 900
+    found["group"] = found["sequence"] // 2**32
+    assert found.groupby("group").size().tolist() == [100] * 9
+    for group, own in found.groupby("group"):
+        assert sorted(own["doc_id"]) == sorted(i % 700 for i in range(100 * group, 100 * group + 100))
+    once = found[found["doc_id"].between(200, 699)]
+    firsts = once[once["group"].between(2, 6)].groupby("sequence")["doc_id"].min()
+    assert firsts.is_monotonic_increasing
