@@ -1,21 +1,25 @@
-"""8-connected components of label masks, one mask per Arrow row."""
+"""8-connected components of label masks: a mask at a time, or tile by tile for masks that no task can hold."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskframe.constants import HEIGHT
-from maskframe.operators.geometry import component_table, runs_to_segments
+from maskframe.operators.geometry import component_roots, component_table, runs_to_segments
+from maskframe.operators.graph import connected_components, stored
 from maskframe.session import ship_package, spread_for_python
 
 COMPONENT_SCHEMA = (
     "image_id string, class_id int, component_id int, size bigint, "
     "x_min int, x_max int, y_min int, y_max int"
 )
+#: Tiles have so many columns.
+TILE_COLUMNS = 4096
 
 
 def _components(batches: Iterator[pd.DataFrame], height: int) -> Iterator[pd.DataFrame]:
@@ -54,3 +58,56 @@ def mask_components(masks: DataFrame, height: int = HEIGHT) -> DataFrame:
     rows = spread_for_python(rows, ["image_id", "class_id"])
     return rows.mapInPandas(lambda it: _components(it, height), COMPONENT_SCHEMA)
 
+
+
+def _tile_pieces(intervals: DataFrame, tile_pixels: int) -> DataFrame:
+    """Intervals cut at tile borders, with the number of their tile."""
+    tile_of = lambda position: F.floor((position - 1) / F.lit(tile_pixels))
+    cut = intervals.select("image_id", "class_id", "start", "end", F.explode(F.sequence(tile_of(F.col("start")), tile_of(F.col("end")))).alias("tile"))
+    first = F.greatest(F.col("start"), F.col("tile") * tile_pixels + 1)
+    last = F.least(F.col("end"), (F.col("tile") + 1) * tile_pixels)
+    return cut.select("image_id", "class_id", "tile", first.alias("start"), (last - first + 1).alias("len"))
+
+
+def tiled_components(intervals: DataFrame, height: int = HEIGHT, tile_columns: int = TILE_COLUMNS) -> DataFrame:
+    """``mask_components`` for masks of any width, from one row per canonical run (``start``, ``end``); ids are long here.
+
+    Each tile of ``tile_columns`` columns is labelled by itself. Where two tiles meet, the outermost columns on both
+    sides tell which of their components touch, and components that are linked that way, over any number of tiles, become one.
+    A task holds the runs of one tile, or of two columns. Keys are not null; an empty table gives an empty result.
+    """
+    ship_package(intervals.sparkSession)
+
+    def label(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("start")
+        x, y0, y1 = runs_to_segments(frame["start"], frame["len"], height)
+        table = component_table(x, y0, y1, height)
+        inverse = table.pop("inverse")
+        tile = int(frame["tile"].iloc[0])
+        found = [pd.DataFrame(table)]
+        for border, column in ((tile, tile * tile_columns), (tile + 1, (tile + 1) * tile_columns - 1)):
+            at = np.flatnonzero(x == column)
+            found.append(pd.DataFrame({"component_id": table["component_id"][inverse[at]], "x_min": column, "y_min": y0[at], "y_max": y1[at], "border": border}))
+        key = {"image_id": frame["image_id"].iloc[0], "class_id": frame["class_id"].iloc[0]}
+        return pd.concat(found, ignore_index=True).astype("Int64").assign(**key)[columns]
+
+    def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["x_min", "y_min"], ignore_index=True)
+        roots = component_roots(*(frame[c].to_numpy(np.int64) for c in ("x_min", "y_min", "y_max")))
+        links = frame[["image_id", "class_id", "component_id"]].assign(other=frame["component_id"].to_numpy()[roots])
+        return links[links["component_id"] != links["other"]].drop_duplicates()
+
+    columns = ["image_id", "class_id", "component_id", "size", "x_min", "x_max", "y_min", "y_max", "border"]
+    schema = "image_id string, class_id int, " + ", ".join(f"{c} long" for c in columns[2:])
+    # Rows with a border are segments beside it; the others are components.
+    labelled = _tile_pieces(intervals, tile_columns * height).groupBy("image_id", "class_id", "tile").applyInPandas(label, schema)
+    labelled = stored(labelled, "tiles")
+    beside = labelled.where("border is not null").groupBy("image_id", "class_id", "border")
+    links = beside.applyInPandas(meet, "image_id string, class_id int, component_id long, other long")
+    node = lambda c: F.struct("image_id", "class_id", F.col(c).alias("id"))
+    whole = connected_components(links.select(node("component_id").alias("a"), node("other").alias("b")))
+    parts = labelled.where("border is null").withColumn("node", node("component_id")).join(whole, "node", "left")
+    parts = parts.withColumn("component_id", F.coalesce("component.id", "component_id"))
+    return parts.groupBy("image_id", "class_id", "component_id").agg(
+        F.sum("size").alias("size"), *(f(c).cast("int").alias(c) for c, f in (("x_min", F.min), ("x_max", F.max), ("y_min", F.min), ("y_max", F.max)))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maskframe.constants import CLASSES, HEIGHT, N_PIXELS, WIDTH
 from maskframe.functions.draws import image_draw
 from maskframe.functions.rle import decoded_runs, tokens
-from maskframe.operators.components import mask_components
+from maskframe.operators.components import mask_components, tiled_components
 from maskframe.operators.overlap import dice, overlap_by_sets
 from maskframe.operators.runs import (
     MASK_KEY,
@@ -87,6 +87,11 @@ def connected_components(spark: SparkSession, root: str) -> DataFrame:
     return mask_components(canonical_of(defect_labels(spark, root)))
 
 
+def wide_mask_components(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``connected_components`` found tile by tile: no task needs a whole mask."""
+    return tiled_components(merge_intervals(explode_runs(defect_labels(spark, root))), HEIGHT, WIDTH // 4)
+
+
 def flipped_masks(masks: DataFrame, key=MASK_KEY, height: int = HEIGHT, width: int = WIDTH) -> DataFrame:
     """Mirror masks left to right on runs: split at column borders, move columns, re-merge."""
     segs = column_segments(merge_intervals(explode_runs(masks, key), key), key, height)

@@ -5,7 +5,7 @@ from collections import deque
 import numpy as np
 from pyspark.sql import functions as F
 
-from maskframe.operators.components import mask_components
+from maskframe.operators.components import mask_components, tiled_components
 from maskframe.operators.geometry import binary_to_runs, runs_text
 from maskframe.operators.raster import predict_masks
 from maskframe.operators.ranking import with_global_row_number
@@ -65,6 +65,27 @@ def test_components_match_flood_fill(spark):
         assert got == flood_components(m)
 
 
+def test_components_across_tiles_match_flood_fill(spark):
+    """A spiral, a comb, a line through all tiles, diagonal contacts at borders, and noise."""
+    rng = np.random.default_rng(11)
+    spiral = np.zeros((16, 40), dtype=bool)
+    spiral[0, :] = spiral[:, 39] = spiral[15, 2:] = spiral[4:, 2] = spiral[4, 2:36] = True
+    comb = np.zeros((16, 40), dtype=bool)
+    comb[::2, 1:] = comb[:, 39] = True
+    corners = np.zeros((16, 40), dtype=bool)
+    corners[3, 6] = corners[4, 7] = corners[9, 6] = corners[11, 7] = corners[15, 13] = corners[0, 14] = True
+    masks = [spiral, comb, corners, np.ones((16, 40), dtype=bool), *(rng.random((16, 40)) < d for d in (0.2, 0.35, 0.5))]
+    rows = []
+    for i, mask in enumerate(masks):
+        starts, lens = binary_to_runs(mask.T.ravel())
+        rows += [(f"img{i // 2}", i % 2, int(s), int(s + n - 1)) for s, n in zip(starts, lens)]
+    found = tiled_components(spark.createDataFrame(rows, "image_id string, class_id int, start long, end long"), 16, 7).toPandas()
+    for i, mask in enumerate(masks):
+        own = found[(found["image_id"] == f"img{i // 2}") & (found["class_id"] == i % 2)]
+        assert dict(zip(own["component_id"], own["size"])) == flood_components(mask)
+        assert own["x_max"].max() == np.flatnonzero(mask.any(axis=0)).max()
+
+
 def naive_upsample(src, h, w):
     out = np.empty((H, W))
     for Y in range(H):

@@ -157,3 +157,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == tokyo
+
+
+def test_tiled_components_equal_whole_masks(spark, sf0001):
+    columns = ["image_id", "class_id", "component_id", "size", "x_min", "x_max", "y_min", "y_max"]
+    rows = lambda df: sorted(map(tuple, df.select(*columns).collect()))
+    assert rows(masks.wide_mask_components(spark, sf0001)) == rows(masks.connected_components(spark, sf0001))
