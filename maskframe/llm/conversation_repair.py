@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
 from maskframe.llm.words import mix
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package, table_path
 
 #: Digests that one shard holds on average, and new ones that one task looks up there: some megabytes each.

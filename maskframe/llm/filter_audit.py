@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package, table_path
 
 #: Few words; repetitive words; many capitals; markup characters; a text that an earlier document has.

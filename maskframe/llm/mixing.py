@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
 from maskframe.llm.words import map_slices
+from maskframe.operators.graph import stored
 from maskframe.session import table_path
 
 WEIGHTS = (5.0, 2.0, 1.0)

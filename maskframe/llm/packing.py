@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
 from maskframe.llm.token_counts import count_tokens, default_vocabulary
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package, table_path
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package, table_path
 
 #: The forest is fitted on about so many known secrets, and as many other findings, at most.

@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
 from maskframe.llm.token_counts import default_vocabulary, encode_by_chunks, load_encoder
+from maskframe.operators.graph import stored
 from maskframe.session import fresh_folder, ship_package, spread_for_python, table_path
 from maskframe.sources.storage import task_store
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskframe.llm.graph import stored
+from maskframe.operators.graph import stored
 from maskframe.session import ship_package, table_path
 
 #: The codes are learned on about so many vectors, with so many rotations of one bit per component each.

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from maskframe.llm import graph, language, mixing, near_duplicates, packing, personal_data, repetition, secret_scan, token_counts, training_order, vector_search
+from maskframe.llm import language, mixing, near_duplicates, packing, personal_data, repetition, secret_scan, token_counts, training_order, vector_search
+from maskframe.operators import graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = token_counts.default_vocabulary()
