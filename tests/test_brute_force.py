@@ -3,15 +3,18 @@
 from collections import deque
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from maskframe.operators.components import mask_components, tiled_components
 from maskframe.operators.geometry import binary_to_runs, runs_text
 from maskframe.operators.raster import predict_masks
 from maskframe.operators.ranking import with_global_row_number
-from maskframe.operators.runs import collect_mask, explode_runs, merge_intervals
+from maskframe.operators.runs import collect_mask, explode_runs, flat_runs, merge_intervals, union_of_runs
+from maskframe.plans import masks as plans
 
 H, W = 256, 1600
+RUNS = pa.list_(pa.struct([("start", pa.int32()), ("len", pa.int32())]))
 
 
 def flood_components(mask):
@@ -86,6 +89,18 @@ def test_components_across_tiles_match_flood_fill(spark):
         assert own["x_max"].max() == np.flatnonzero(mask.any(axis=0)).max()
 
 
+def test_masks_are_merged_without_sorting_the_runs_of_a_partition(spark, sf0001):
+    for job in (plans.merge_runs, plans.canonical_rle, plans.flip_masks, plans.class_overlap):
+        assert "Window" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    rng = np.random.default_rng(3)
+    runs = [[{"start": int(s), "len": int(n)} for s, n in zip(rng.integers(1, 200, k), rng.integers(1, 9, k))] for k in (0, 1, 7, 40)]
+    found = union_of_runs(len(runs), *flat_runs(pa.array(runs, RUNS))).to_pylist()
+    for own, merged in zip(runs, found):
+        pixels = {p for r in own for p in range(r["start"], r["start"] + r["len"])}
+        assert [p for r in merged for p in range(r["start"], r["start"] + r["len"])] == sorted(pixels)
+        assert all(a["start"] + a["len"] < b["start"] for a, b in zip(merged, merged[1:]))
+
+
 def naive_upsample(src, h, w):
     out = np.empty((H, W))
     for Y in range(H):
