@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from maskframe.operators.components import mask_components, tiled_components
+from maskframe.operators.components import _side_by_side, mask_components, tiled_components
 from maskframe.operators.geometry import binary_to_runs, runs_text
 from maskframe.operators.raster import predict_masks
 from maskframe.operators.ranking import with_global_row_number
@@ -89,6 +89,16 @@ def test_components_across_tiles_match_flood_fill(spark):
         assert own["x_max"].max() == np.flatnonzero(mask.any(axis=0)).max()
 
 
+def test_many_masks_are_labelled_in_one_pass():
+    rng = np.random.default_rng(5)
+    masks = [rng.random((16, 12)) < 0.4 for _ in range(30)] + [np.zeros((16, 12), dtype=bool)]
+    runs = [[{"start": int(s), "len": int(n)} for s, n in zip(*binary_to_runs(m.T.ravel()))] for m in masks]
+    table, _ = _side_by_side(pa.array(runs, RUNS), np.zeros(len(masks), np.int64), 16)
+    for i, mask in enumerate(masks):
+        own = table["row"] == i
+        assert dict(zip(table["component_id"][own], table["size"][own])) == flood_components(mask)
+
+
 def test_masks_are_merged_without_sorting_the_runs_of_a_partition(spark, sf0001):
     for job in (plans.merge_runs, plans.canonical_rle, plans.flip_masks, plans.class_overlap):
         assert "Window" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
