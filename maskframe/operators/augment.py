@@ -6,6 +6,8 @@ stays a list of runs. Both use the same whole-number arithmetic, so they cannot
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 from maskframe.constants import HEIGHT, SPLIT_SEED, WIDTH
 from maskframe.functions.draws import image_draw, seeded_md5
 from maskframe.operators.geometry import runs_text, runs_to_segments, segments_to_runs
-from maskframe.operators.images import Encoder
+from maskframe.operators.images import Encoder, pieces
 
 MOVED_TYPE = T.StructType([T.StructField("pixels", T.ArrayType(T.FloatType())), T.StructField("masks", T.ArrayType(T.StringType()))])
 
@@ -80,14 +82,15 @@ def moved_example(data: Column, channels: Column, height: Column, width: Column,
     """Model input of the moved image, and its moved masks (canonical RLE on the full raster, '' if nothing is on)."""
 
     @F.pandas_udf(MOVED_TYPE)
-    def move(data: pd.Series, channels: pd.Series, height: pd.Series, width: pd.Series, draw: pd.DataFrame, masks: pd.Series) -> pd.DataFrame:
-        pixels, moved = [], []
-        for raw, c, h, w, drawn, own in zip(data, channels, height, width, draw.itertuples(index=False), masks):
-            image = np.frombuffer(raw, np.uint8).reshape(h, w, c)
-            pixels.append(encoder.planes(moved_pixels(image, *source_grid(h, w, *drawn)).tobytes(), c))
-            grid = source_grid(HEIGHT, WIDTH, *drawn)
-            runs = [np.array((rle or "").split(), np.int64).reshape(-1, 2).T for rle in own]
-            moved.append([runs_text(*moved_runs(*r, *grid)) for r in runs])
-        return pd.DataFrame({"pixels": pixels, "masks": moved})
+    def move(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for data, channels, height, width, draw, masks in pieces(batches):
+            pixels, moved = [], []
+            for raw, c, h, w, drawn, own in zip(data, channels, height, width, draw.itertuples(index=False), masks):
+                image = np.frombuffer(raw, np.uint8).reshape(h, w, c)
+                pixels.append(encoder.planes(moved_pixels(image, *source_grid(h, w, *drawn)).tobytes(), c))
+                grid = source_grid(HEIGHT, WIDTH, *drawn)
+                runs = [np.array((rle or "").split(), np.int64).reshape(-1, 2).T for rle in own]
+                moved.append([runs_text(*moved_runs(*r, *grid)) for r in runs])
+            yield pd.DataFrame({"pixels": pixels, "masks": moved})
 
     return move(data, channels, height, width, draw, masks)

@@ -6,8 +6,10 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from maskframe.operators import images
 from maskframe.operators.augment import moved_pixels, moved_runs, source_grid
 from maskframe.operators.geometry import binary_to_runs, runs_text
 from maskframe.operators.raster import bilinear, bilinear_columns, on_columns, predict_masks, probability_on
@@ -179,3 +181,11 @@ def test_found_defects_and_false_alarms(spark, sf0001):
     for r in got:
         assert r.recall == (r.n_found / r.n_defects if r.n_defects else None)
         assert r.precision == (1 - r.n_false_alarms / r.n_detections if r.n_detections else None)
+
+
+def test_images_are_converted_in_pieces_of_bounded_size():
+    sizes = [3 << 20, 3 << 20, 0, 5 << 20, *[1 << 19] * 20]
+    data = pd.Series([None, *map(bytes, sizes)])
+    cut = list(images.pieces([(data, pd.Series(range(len(data))))]))
+    assert [k for _, place in cut for k in place] == list(range(len(data)))
+    assert max(sum(len(raw or b"") for raw in own) for own, _ in cut) <= images.PIECE_BYTES + max(sizes)
