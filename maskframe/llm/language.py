@@ -43,7 +43,6 @@ UNDETERMINED = "und"
 #: Texts in a known language stay below 1.6 times, or near 3 times if hardly any of their words is known.
 TELLING_WORDS = 20
 FARTHEST = 3.5
-TYPICAL_ROWS = 500
 
 
 @dataclass
@@ -242,12 +241,14 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def typical_scores(labelled: DataFrame, model: LanguageModel, rows_per_language: int = TYPICAL_ROWS) -> dict[str, float]:
-    """The median of the mean log score a character in each language, over about ``rows_per_language`` labelled texts."""
+def typical_scores(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """The median of the mean log score a character in each language, over all labelled texts of ``TELLING_WORDS`` or more."""
     shared = labelled.sparkSession.sparkContext.broadcast(model)
-    drawn = _drawn_by_language(labelled, rows_per_language)
-    scored = map_slices(drawn, ["lang"], lambda part: _best_languages(shared.value, part), "mean double, n_words long")
-    return dict(scored.where(F.col("n_words") >= TELLING_WORDS).groupBy("lang").agg(F.median("mean")).toPandas().itertuples(index=False, name=None))
+    texts = labelled.select("lang", F.lower("text").alias("text")).where("text is not null and lang is not null")
+    scored = map_slices(texts, ["lang"], lambda part: _best_languages(shared.value, part), "mean double, n_words long")
+    # Texts with the same rounded score are counted first, so no task holds a score for every text.
+    counted = scored.where(F.col("n_words") >= TELLING_WORDS).groupBy("lang", F.round("mean", 4).alias("mean")).count()
+    return dict(counted.groupBy("lang").agg(F.percentile("mean", 0.5, F.col("count"))).toPandas().itertuples(index=False, name=None))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, typical: dict[str, float], least_score: float = 0.5) -> DataFrame:

@@ -308,6 +308,15 @@ def test_texts_in_unknown_languages_go(spark):
     assert language.keep_identified(docs, model, typical).count() >= 0.995 * lettered.count()
 
 
+def test_typical_scores_come_from_all_labelled_texts(spark):
+    """Made-up texts: 2,000 are one word again and again, 2,001 another one, so every text counts for the median."""
+    docs = spark.range(4001).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, F.repeat(F.lit("stone "), 30)).otherwise(F.repeat(F.lit("of "), 30)).alias("text"), F.lit("en").alias("lang"))
+    model = language.fit_languages(docs)
+    alone = language.typical_scores(docs.where("doc_id >= 2000"), model)
+    assert language.typical_scores(docs, model) == alone
+    assert language.typical_scores(docs.where("doc_id < 4000"), model) != alone
+
+
 def test_characters_of_all_lengths():
     text = "aé漢😀 z"
     points, begins = language.characters(np.frombuffer(text.encode(), np.uint8))
