@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maskframe.llm.token_counts import default_vocabulary, encode_by_chunks, load_encoder
 from maskframe.operators.graph import stored
@@ -100,7 +101,7 @@ def numbered_sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_
     Slots run from 0 without gaps; rows come in any order. ``docs`` needs ``text``; further columns are ignored.
     Null and empty texts give no tokens, repeated rows count each. An empty table gives an empty result.
     """
-    made = stored(token_sequences(docs, vocabulary, length), "sequences")
+    made = stored(token_sequences(docs, vocabulary, length), "sequences", "zstd")
     parts = made.groupBy("part").agg(F.count("*").alias("n"))
     # One row per input partition, whatever the number of sequences.
     offsets = stored(parts.select(F.col("part").alias("own"), (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"), "n"), "offsets")
@@ -120,6 +121,13 @@ def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKE
     return numbered_sequences(docs, vocabulary, length, shard_sequences, key).repartitionByRange("slot").sortWithinPartitions("slot")
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(tokens: pa.Array) -> pa.Array:
+    """Compressed sequences, which take less disk on their way to a shard."""
+    codec = pa.Codec("zstd", 3)
+    return pa.array([codec.compress(row.as_buffer(), asbytes=True) for row in tokens], pa.binary())
+
+
 def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
@@ -137,6 +145,7 @@ def write_shards(numbered: DataFrame, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, out, rows, size, first = None, None, 0, 0, 0
         draft = f"{path}/.{uuid.uuid4().hex}"
+        codec = pa.Codec("zstd")
 
         def finish() -> pa.RecordBatch:
             out.close()
@@ -144,17 +153,17 @@ def write_shards(numbered: DataFrame, folder: str) -> DataFrame:
             return pa.RecordBatch.from_pydict({"shard": pa.array([now], pa.int32()), "first_slot": [first], "n_sequences": [rows], "n_bytes": [size]})
 
         for batch in batches:
-            for shard, slot, tokens in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "tokens"))):
+            for shard, slot, length, tokens in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "length", "packed"))):
                 if shard != now:
                     if out:
                         yield finish()
                     now, out, rows, size, first = shard, store.open_output_stream(draft), 0, 0, slot
-                out.write(tokens)
-                rows, size = rows + 1, size + len(tokens)
+                out.write(codec.decompress(tokens, length))
+                rows, size = rows + 1, size + length
         if out:
             yield finish()
 
-    whole = numbered.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("slot")
+    whole = numbered.select("shard", "slot", F.octet_length("tokens").alias("length"), packed("tokens").alias("packed")).repartitionByRange("shard").sortWithinPartitions("slot")
     return stored(whole.mapInArrow(run, "shard int, first_slot long, n_sequences long, n_bytes long"), "shards")
 
 

@@ -9,18 +9,18 @@ from maskframe.session import fresh_folder
 from maskframe.sources.storage import delete_own_folder
 
 
-def _written(df: DataFrame, purpose: str) -> tuple[str, DataFrame]:
+def _written(df: DataFrame, purpose: str, compression: str = "snappy") -> tuple[str, DataFrame]:
     folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return folder, df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     What follows no longer depends on executors that hold parts of its inputs.
     """
-    return _written(df, purpose)[1]
+    return _written(df, purpose, compression)[1]
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:

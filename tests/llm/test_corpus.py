@@ -385,6 +385,11 @@ def test_dictionary_counts_all_texts(spark):
     assert secret_scan.frequent_words(docs) == {"common", "words", "here", "zymurgy", "quokka"}
 
 
+def test_sequences_are_compressed_on_their_way_to_a_shard(spark):
+    rows = spark.createDataFrame([(bytearray(b"\x07\x00\x19\x01" * 1024),)], "tokens binary")
+    assert rows.select(F.octet_length(training_order.packed("tokens"))).first()[0] < 200
+
+
 def test_sequences_follow_the_order_of_files(spark, tmp_path):
     rng = random.Random(12)
     texts = [" ".join(words(rng, rng.randrange(1, 60))) for _ in range(900)]
