@@ -79,7 +79,7 @@ class LanguageModel:
     def _score_characters(self, text: np.ndarray, first: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """Score of each word as the sum over its characters, each by the longest known n-gram that ends there."""
         total = np.full((len(text), len(self.languages)), FLOOR + LONGEST_GRAM * BACKOFF)
-        keys, open_ = gram_keys(text), np.flatnonzero(inside > 0)
+        keys, open_ = dict(gram_keys(text)), np.flatnonzero(inside > 0)
         for step, n in enumerate(range(LONGEST_GRAM, 0, -1)):
             found, at = self.tables[n].find(keys[n][open_])
             hit = found & (inside[open_] >= n - 1)
@@ -113,15 +113,31 @@ def padded_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return points, first, np.arange(len(points)) - np.repeat(first, np.diff(np.append(first, len(points))))
 
 
-def gram_keys(text: np.ndarray) -> dict[int, np.ndarray]:
+def gram_keys(text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each n, the n characters that end at each position as one number, the last one lowest."""
-    keys, value = {}, np.zeros(len(text), np.uint64)
+    value = np.zeros(len(text), np.uint64)
     text = text & np.uint64(0xFFFF)
     for n in range(1, LONGEST_GRAM + 1):
         value = value.copy()
         value[n - 1 :] |= text[: len(text) - n + 1] << (CHARACTER_BITS * np.uint64(n - 1))
-        keys[n] = value
-    return keys
+        yield n, value
+
+
+def entries_of(part: TextSlice, lang: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Keys of all words (n = 0), then of all n-grams, each with its text's number in ``lang``.
+
+    They come one n at a time, as the keys of each take ten times the memory of the texts.
+    """
+    starts, ends = part.words(NOT_LETTERS)
+    if not len(starts):
+        return
+    lang = lang[part.text_of(starts)]
+    yield 0, hash_segments(part.data, starts, ends), lang
+    text, first, inside = padded_words(part.data, starts, ends)
+    lang = np.repeat(lang, np.diff(np.append(first, len(text))))
+    for n, keys in gram_keys(text):
+        whole = inside >= n - 1
+        yield n, keys[whole], lang[whole]
 
 
 def _count_entries(rows: DataFrame) -> DataFrame:
@@ -133,15 +149,7 @@ def _count_entries(rows: DataFrame) -> DataFrame:
             langs = batch.column("lang").dictionary_encode()
             codes = langs.indices.to_numpy()
             for part in slices(batch.column("text")):
-                starts, ends = part.words(NOT_LETTERS)
-                if not len(starts):
-                    continue
-                lang = codes[part.first_row + part.text_of(starts)]
-                text, first, inside = padded_words(part.data, starts, ends)
-                found = [(0, hash_segments(part.data, starts, ends), lang)]
-                of_character = np.repeat(lang, np.diff(np.append(first, len(text))))
-                found += [(n, keys[inside >= n - 1], of_character[inside >= n - 1]) for n, keys in gram_keys(text).items()]
-                for n, keys, lang in found:
+                for n, keys, lang in entries_of(part, codes[part.first_row : part.first_row + part.n_texts]):
                     for code in np.unique(lang):
                         values, counts = np.unique(keys[lang == code], return_counts=True)
                         yield pa.RecordBatch.from_arrays(
@@ -155,10 +163,9 @@ def _count_entries(rows: DataFrame) -> DataFrame:
 def _drawn_by_language(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """``lang`` and lower-case ``text`` of about ``rows_per_language`` rows of each language, chosen by a hash of ``doc_id``."""
     usable = labelled.select("doc_id", F.lower("text").alias("text"), "lang").where("text is not null and lang is not null")
+    share = F.floor(F.least(F.lit(1.0), F.lit(rows_per_language) / F.col("count")) * (1 << 30)).alias("share")
     # The model holds a column of scores for each language, so a row for each is no more.
-    sizes = usable.groupBy("lang").count().collect()
-    shares = [(r["lang"], int(min(1.0, rows_per_language / r["count"]) * (1 << 30))) for r in sizes]
-    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share long")
+    shares = usable.groupBy("lang").count().select("lang", share)
     return usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share")).select("doc_id", "text", "lang")
 
 

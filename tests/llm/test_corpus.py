@@ -6,6 +6,7 @@ All texts, names, numbers and credentials here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from maskframe.llm import language, mixing, near_duplicates, packing, personal_data, repetition, secret_scan, token_counts, training_order, vector_search
+from maskframe.llm.words import TextSlice
 from maskframe.operators import graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -405,3 +407,15 @@ def test_sequences_follow_the_order_of_files(spark, tmp_path):
     once = found[found["doc_id"].between(200, 699)]
     firsts = once[once["group"].between(2, 6)].groupby("sequence")["doc_id"].min()
     assert firsts.is_monotonic_increasing
+
+
+def test_language_entries_take_bounded_memory():
+    texts = ["some words of usual length " * 4000] * 10
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    part = TextSlice(0, data, np.arange(11) * len(texts[0]))
+    tracemalloc.start()
+    kinds = [n for n, keys, lang in language.entries_of(part, np.zeros(10, np.int32)) if len(keys) == len(lang) > 0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kinds == [0, 1, 2, 3, 4]
+    assert peak < 95 * len(data)  # the keys of all n together would take 113
